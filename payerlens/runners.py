@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import reports
+from payerlens.plans import model, reports
 from payerlens.sources.tables import Tables
 
 # Parameters of the stored runs: the trailing-year reports look back from
@@ -67,3 +67,54 @@ def monthly_utilizers_approx(spark: SparkSession, base: str) -> DataFrame:
 def row_count_audit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reports.row_count_audit(t.members, t.medical_claims, t.pharmacy_claims, t.providers)
+
+
+def measure_totals(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.measure_totals(t.members, t.medical_claims, t.pharmacy_claims, t.providers)
+
+
+def cost_by_plan_type(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.cost_by_plan_type(t.members, t.medical_claims, t.pharmacy_claims)
+
+
+def member_360(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.member_360(t.members, t.medical_claims, t.pharmacy_claims)
+
+
+def claim_detail_view(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.claim_detail_view(t.medical_claims, t.members, t.providers)
+
+
+def fill_detail_view(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.fill_detail_view(t.pharmacy_claims, t.members, t.providers, t.formulary)
+
+
+def members_without_claims(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.members_without_claims(t.members, t.medical_claims, t.pharmacy_claims)
+
+
+def active_member_roster(spark: SparkSession, base: str) -> DataFrame:
+    return model.active_member_roster(Tables(spark, base).members)
+
+
+def key_violations(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return model.key_violations(t.members, t.providers, t.medical_claims, t.pharmacy_claims)
+
+
+def metric_query(spark: SparkSession, base: str) -> DataFrame:
+    """Approved medical cost next to pharmacy spend and members by plan type and chronic condition."""
+    t = Tables(spark, base)
+    tables = {"members": t.members, "medical_claims": t.medical_claims, "pharmacy_claims": t.pharmacy_claims, "providers": t.providers}
+    return model.metric_query(
+        tables,
+        ["member_count", "total_paid_amount", "claim_count", "avg_paid_per_claim", "total_pharmacy_spend", "rx_count"],
+        ["plan_type", "chronic_condition"],
+        order=[("total_paid_amount", True), ("plan_type", False), ("chronic_condition", False)],
+    )
