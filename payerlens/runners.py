@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import model, reports
+from payerlens.plans import enrollment, model, reports
 from payerlens.sources.tables import Tables
 
 # Parameters of the stored runs: the trailing-year reports look back from
@@ -118,3 +118,17 @@ def metric_query(spark: SparkSession, base: str) -> DataFrame:
         ["plan_type", "chronic_condition"],
         order=[("total_paid_amount", True), ("plan_type", False), ("chronic_condition", False)],
     )
+
+
+def measure_eligibility(spark: SparkSession, base: str) -> DataFrame:
+    return enrollment.measure_eligibility(Tables(spark, base).members, YEAR)
+
+
+def claims_outside_enrollment(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return enrollment.claims_outside_enrollment(t.members, t.medical_claims, t.pharmacy_claims)
+
+
+def plan_pmpm_cost(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return enrollment.plan_pmpm_cost(t.members, t.medical_claims, t.pharmacy_claims)
