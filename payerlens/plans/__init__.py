@@ -11,6 +11,14 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str | None:
-    """The SQL statement stored beside the job ``name``, or None when it has none."""
+    """The SQL statement stored beside the job ``name``, or None when it has none.
+
+    Statements live in ``<name>.sql`` files, or as upper-case constants of the
+    ``*_sql`` modules when they share fragments.
+    """
     path = resources.files(__package__).joinpath(f"{name}.sql")
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    if path.is_file():
+        return path.read_text(encoding="utf-8")
+    from payerlens.plans import quality_sql
+
+    return getattr(quality_sql, name.upper(), None)

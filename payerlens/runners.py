@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import enrollment, model, reports
+from payerlens.plans import enrollment, model, quality, reports
+from payerlens.session import output_dir
 from payerlens.sources.tables import Tables
 
 # Parameters of the stored runs: the trailing-year reports look back from
@@ -132,3 +133,83 @@ def claims_outside_enrollment(spark: SparkSession, base: str) -> DataFrame:
 def plan_pmpm_cost(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return enrollment.plan_pmpm_cost(t.members, t.medical_claims, t.pharmacy_claims)
+
+
+def _results(t: Tables) -> DataFrame:
+    return quality.all_measures(t.members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, YEAR)
+
+
+def member_pdc(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.member_pdc(t.pharmacy_claims, t.code_sets, YEAR).drop("days_in_year")
+
+
+def colorectal_screening(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.colorectal_screening(t.members, t.medical_claims, t.code_sets, YEAR)
+
+
+def diabetes_eye_exam(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.diabetes_eye_exam(t.members, t.medical_claims, t.providers, t.code_sets, YEAR)
+
+
+def hba1c_poor_control(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.hba1c_poor_control(t.members, t.medical_claims, t.labs, t.code_sets, YEAR)
+
+
+def diabetes_adherence(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = quality.diabetes_adherence(t.members, t.pharmacy_claims, t.code_sets, YEAR)
+    return out.select("member_id", "measure", "year", "pdc", "in_numerator", "open_gap")
+
+
+def hypertension_adherence(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = quality.hypertension_adherence(t.members, t.medical_claims, t.pharmacy_claims, t.code_sets, YEAR)
+    return out.select("member_id", "measure", "year", "pdc", "in_numerator", "open_gap")
+
+
+def breast_screening(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.breast_screening(t.members, t.medical_claims, t.code_sets, YEAR)
+
+
+def statin_use(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.statin_use(t.members, t.medical_claims, t.pharmacy_claims, t.code_sets, YEAR)
+
+
+def quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.quality_scorecard(_results(t), t.members)
+
+
+def care_gap_worklist(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.care_gap_worklist(_results(t), t.members)
+
+
+def adherence_outreach(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    mad = quality.diabetes_adherence(t.members, t.pharmacy_claims, t.code_sets, YEAR)
+    mah = quality.hypertension_adherence(t.members, t.medical_claims, t.pharmacy_claims, t.code_sets, YEAR)
+    return quality.adherence_outreach(mad.unionByName(mah))
+
+
+def gap_closure_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.gap_closure_by_cohort(_results(t), t.members, YEAR)
+
+
+def star_bands(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.star_bands(quality.quality_scorecard(_results(t), t.members))
+
+
+def quality_measure_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run the seven measures for the year, store per-member results and the plan scorecard, report per measure."""
+    t = Tables(spark, base)
+    return quality.run_and_store(spark, t.members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, YEAR,
+                                 f"{output_dir(spark)}/quality")
