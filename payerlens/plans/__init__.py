@@ -19,6 +19,10 @@ def reference_sql(name: str) -> str | None:
     path = resources.files(__package__).joinpath(f"{name}.sql")
     if path.is_file():
         return path.read_text(encoding="utf-8")
-    from payerlens.plans import quality_sql
+    from payerlens.plans import benefits_sql, formulary_sql, quality_sql, search_sql
 
-    return getattr(quality_sql, name.upper(), None)
+    for module in (quality_sql, formulary_sql, benefits_sql, search_sql):
+        sql = getattr(module, name.upper(), None)
+        if sql is not None:
+            return sql
+    return None

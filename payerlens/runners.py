@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import enrollment, model, quality, reports
+from payerlens.plans import enrollment, formulary, model, quality, reports
 from payerlens.session import output_dir
 from payerlens.sources.tables import Tables
 
@@ -213,3 +213,42 @@ def quality_measure_run(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return quality.run_and_store(spark, t.members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, YEAR,
                                  f"{output_dir(spark)}/quality")
+
+
+def pharmacy_cost_share(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.pharmacy_cost_share(t.pharmacy_claims, t.formulary)
+
+
+def prior_auth_flags(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.prior_auth_flags(t.pharmacy_claims, t.formulary, t.prior_auths)
+
+
+def step_therapy_violations(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.step_therapy_violations(t.pharmacy_claims, t.formulary)
+
+
+def channel_violations(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.channel_violations(t.pharmacy_claims, t.formulary)
+
+
+def pharmacy_claim_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Audit every fill against the four pharmacy rules and store the audit table, replacing the previous run."""
+    t = Tables(spark, base)
+    audit = formulary.pharmacy_claim_audit(t.pharmacy_claims, t.formulary, t.prior_auths)
+    return _store(spark, audit, "pharmacy_claim_audit")
+
+
+def glp1_criteria(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.glp1_criteria(t.pharmacy_claims, t.medical_claims, t.labs, t.formulary, t.code_sets)
+
+
+def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` under the output folder, replacing the previous run, and read it back."""
+    path = f"{output_dir(spark)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
