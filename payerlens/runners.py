@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import enrollment, formulary, model, quality, reports
+from payerlens.plans import benefits, enrollment, formulary, model, quality, reports
 from payerlens.session import output_dir
 from payerlens.sources.tables import Tables
 
@@ -252,3 +252,35 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{output_dir(spark)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def medical_cost_share(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return benefits.medical_cost_share(t.medical_claims, t.providers, t.code_sets, t.benefit_schedule)
+
+
+def out_of_pocket(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return benefits.out_of_pocket(t.medical_claims, t.providers, t.code_sets, t.benefit_schedule)
+
+
+def therapy_visit_accumulator(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return benefits.therapy_visit_accumulator(t.medical_claims, t.providers, t.code_sets)
+
+
+def preventive_frequency(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return benefits.preventive_frequency(t.medical_claims, t.members, t.code_sets)
+
+
+def referral_and_auth_flags(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return benefits.referral_and_auth_flags(t.medical_claims, t.members, t.providers, t.code_sets)
+
+
+def medical_claim_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Audit every claim line against the benefit rules and store the audit table, replacing the previous run."""
+    t = Tables(spark, base)
+    audit = benefits.medical_claim_audit(t.medical_claims, t.members, t.providers, t.code_sets, t.benefit_schedule)
+    return _store(spark, audit, "medical_claim_audit")
