@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import benefits, enrollment, formulary, model, quality, reports
+from payerlens.plans import benefits, enrollment, formulary, model, quality, reports, search
 from payerlens.session import output_dir
 from payerlens.sources.tables import Tables
 
@@ -284,3 +284,27 @@ def medical_claim_audit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     audit = benefits.medical_claim_audit(t.medical_claims, t.members, t.providers, t.code_sets, t.benefit_schedule)
     return _store(spark, audit, "medical_claim_audit")
+
+
+def chunk_policy_documents(spark: SparkSession, base: str) -> DataFrame:
+    return search.chunk_policy_documents(Tables(spark, base).policy_lines)
+
+
+def index_policy_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Build the passage and posting tables of the policy documents and store both."""
+    passages, postings = search.build_index(Tables(spark, base).policy_lines)
+    _store(spark, passages, "policy_index/passages")
+    return _store(spark, postings, "policy_index/postings")
+
+
+def answer_policy_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Answer every question with its best policy passages and store the answers."""
+    t = Tables(spark, base)
+    passages, postings = search.build_index(t.policy_lines)
+    passages = _store(spark, passages, "policy_answers/passages")
+    postings = _store(spark, postings, "policy_answers/postings")
+    return _store(spark, search.answer_questions(t.questions, passages, postings), "policy_answers/answers")
+
+
+def tag_question_terms(spark: SparkSession, base: str) -> DataFrame:
+    return search.tag_question_terms(Tables(spark, base).questions)
