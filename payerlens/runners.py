@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import benefits, enrollment, formulary, model, quality, reports, search
+from payerlens.plans import benefits, enrollment, formulary, loading, model, quality, reports, search
+from payerlens.sources.csv_feed import rejected_lines
 from payerlens.session import output_dir
 from payerlens.sources.tables import Tables
 
@@ -308,3 +309,27 @@ def answer_policy_questions(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_question_terms(spark: SparkSession, base: str) -> DataFrame:
     return search.tag_question_terms(Tables(spark, base).questions)
+
+
+def _store_for(spark: SparkSession, job: str, base: str) -> str:
+    """A store folder for ``job`` fed from ``base``; different sources never share a ledger."""
+    import hashlib
+
+    tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_dir(spark)}/{job}/{tag}"
+
+
+def load_payer_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Load the raw CSV extract lines into the typed tables; files already loaded are skipped."""
+    return loading.load_feed(spark, Tables(spark, base).feed_lines, _store_for(spark, "payer_load", base))
+
+
+def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return rejected_lines(Tables(spark, base).feed_lines)
+
+
+def export_payer_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Export the four payer tables as CSV, one folder per table, replacing earlier output."""
+    t = Tables(spark, base)
+    tables = {n: getattr(t, n) for n in ("members", "providers", "medical_claims", "pharmacy_claims")}
+    return loading.export_csv(spark, tables, _store_for(spark, "payer_export", base))
