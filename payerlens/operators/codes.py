@@ -69,30 +69,41 @@ def match_codes(claims: DataFrame, code_sets: DataFrame, names: list[str], keep:
     return matched.select(*keep, "code_set", "lookback_years")
 
 
-def evidence(
-    medical_claims: DataFrame,
-    code_sets: DataFrame,
-    names: list[str],
-    year: int,
-    lookback: int | None = None,
-) -> DataFrame:
-    """Distinct (member_id, code_set) with approved claim evidence of the named sets.
+def coded_claims(medical_claims: DataFrame, code_sets: DataFrame, names: list[str], year: int) -> DataFrame:
+    """Approved claims dated up to 31 December of ``year`` matched to the named code sets.
 
-    A claim counts when its status is exactly 'Approved', it is dated no later
-    than 31 December of ``year``, and it lies inside the set's lookback:
-    0 means the year only, 99 any earlier date, and n the n calendar years
-    ending with ``year``.  ``lookback`` overrides the code set's own value.
+    Returns distinct (member_id, service_date, code_set, lookback_years); build
+    it once and derive each set's evidence from it with :func:`evidence_from`.
     """
     claims = medical_claims.where(
         (F.col("claim_status") == "Approved")
         & F.col("member_id").isNotNull()
         & (F.col("service_date") <= year_end(year))
     )
-    matched = match_codes(claims, code_sets, names, ["member_id", "service_date"])
+    return match_codes(claims, code_sets, names, ["member_id", "service_date"]).distinct()
+
+
+def evidence_from(coded: DataFrame, names: list[str], year: int, lookback: int | None = None) -> DataFrame:
+    """Distinct member_id with evidence of any named set inside its lookback.
+
+    0 means the year only, 99 any earlier date, and n the n calendar years
+    ending with ``year``; ``lookback`` overrides the code set's own value.
+    """
     lb = F.lit(lookback) if lookback is not None else F.col("lookback_years")
     first_year = F.when(lb == 0, F.lit(year)).when(lb >= 99, F.lit(None)).otherwise(F.lit(year) - lb + 1)
     inside = first_year.isNull() | (F.col("service_date") >= F.make_date(first_year, F.lit(1), F.lit(1)))
-    return matched.where(inside).select("member_id", "code_set").distinct()
+    return coded.where(F.col("code_set").isin(list(names)) & inside).select("member_id").distinct()
+
+
+def evidence(
+    medical_claims: DataFrame,
+    code_sets: DataFrame,
+    names: list[str],
+    year: int,
+    lookback: int | None = None,
+) -> DataFrame:
+    """Distinct member_id with approved claim evidence of the named sets (see :func:`evidence_from`)."""
+    return evidence_from(coded_claims(medical_claims, code_sets, names, year), names, year, lookback)
 
 
 def ndc_groups(code_sets: DataFrame, names: list[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlens.functions.columns import ndc_key, year_end, year_start
-from payerlens.operators.codes import evidence, ndc_groups
+from payerlens.operators.codes import coded_claims, evidence_from, ndc_groups
 from payerlens.operators.coverage import covered_days
 from payerlens.operators.joins import one_row_per_key
 from payerlens.plans.enrollment import measure_eligibility
@@ -44,40 +44,114 @@ def _has(df: DataFrame, members_with: DataFrame, flag: str) -> DataFrame:
     return df.join(marks, "member_id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def colorectal_screening(members: DataFrame, medical_claims: DataFrame, code_sets: DataFrame, year: int) -> DataFrame:
+# Claim-field code sets the seven measures read as evidence or exclusions.
+EVIDENCE_SETS = (
+    "colorectal_cancer",
+    "colectomy",
+    "colonoscopy",
+    "sigmoidoscopy",
+    "ct_colonography",
+    "stool_dna",
+    "fobt_fit",
+    "diabetes",
+    "eye_exam",
+    "hypertension",
+    "bilateral_mastectomy",
+    "mammogram",
+    "vascular_disease",
+)
+
+
+class MeasureInputs:
+    """Inputs the seven measures share for one year, each built once on first use.
+
+    Eligibility, coded claim evidence and days-covered results are single
+    DataFrames reused by every measure, so a run of all measures reads and
+    shuffles each of them once (Spark reuses the identical exchanges).
+    """
+
+    def __init__(self, members, medical_claims, pharmacy_claims, providers, labs, code_sets, year: int):
+        self.members = members
+        self.medical_claims = medical_claims
+        self.pharmacy_claims = pharmacy_claims
+        self.providers = providers
+        self.labs = labs
+        self.code_sets = code_sets
+        self.year = year
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, key: str, build) -> DataFrame:
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
+    @property
+    def eligibility(self) -> DataFrame:
+        return self._get("elig", lambda: measure_eligibility(self.members, self.year))
+
+    @property
+    def coded(self) -> DataFrame:
+        return self._get("coded", lambda: coded_claims(self.medical_claims, self.code_sets, list(EVIDENCE_SETS), self.year))
+
+    @property
+    def pdc(self) -> DataFrame:
+        return self._get(
+            "pdc", lambda: member_pdc(self.pharmacy_claims, self.code_sets, self.year, ["oral_diabetes_drug", "ace_arb"])
+        )
+
+    def evidence(self, names: list[str], lookback: int | None = None) -> DataFrame:
+        return evidence_from(self.coded, names, self.year, lookback)
+
+
+def _inputs(inputs, members, medical_claims, pharmacy_claims, providers, labs, code_sets, year) -> MeasureInputs:
+    return inputs if inputs is not None else MeasureInputs(members, medical_claims, pharmacy_claims, providers, labs, code_sets, year)
+
+
+def colorectal_screening(
+    members: DataFrame, medical_claims: DataFrame, code_sets: DataFrame, year: int, inputs: MeasureInputs | None = None
+) -> DataFrame:
     """COL: ages 45-75, enrolled all year, no colorectal cancer or colectomy; any screening inside its lookback."""
-    elig = measure_eligibility(members, year).where(F.col("age").between(45, 75) & (F.col("months_enrolled") == 12))
-    excluded = evidence(medical_claims, code_sets, ["colorectal_cancer", "colectomy"], year, lookback=99)
-    elig = elig.join(excluded.select("member_id"), "member_id", "left_anti")
-    screens = evidence(medical_claims, code_sets, ["colonoscopy", "sigmoidoscopy", "ct_colonography", "stool_dna", "fobt_fit"], year)
+    inp = _inputs(inputs, members, medical_claims, None, None, None, code_sets, year)
+    elig = inp.eligibility.where(F.col("age").between(45, 75) & (F.col("months_enrolled") == 12))
+    elig = elig.join(inp.evidence(["colorectal_cancer", "colectomy"], lookback=99), "member_id", "left_anti")
+    screens = inp.evidence(["colonoscopy", "sigmoidoscopy", "ct_colonography", "stool_dna", "fobt_fit"])
     return _result(_has(elig, screens, "_hit"), "COL", year, F.col("_hit"))
 
 
 def diabetes_eye_exam(
-    members: DataFrame, medical_claims: DataFrame, providers: DataFrame, code_sets: DataFrame, year: int
+    members: DataFrame,
+    medical_claims: DataFrame,
+    providers: DataFrame,
+    code_sets: DataFrame,
+    year: int,
+    inputs: MeasureInputs | None = None,
 ) -> DataFrame:
     """EED: diabetes evidence in the year, ages 18-75, 11+ months enrolled; an ophthalmology or eye-exam claim."""
-    diabetic = evidence(medical_claims, code_sets, ["diabetes"], year, lookback=0)
+    inp = _inputs(inputs, members, medical_claims, None, providers, None, code_sets, year)
     elig = (
-        measure_eligibility(members, year)
-        .where(F.col("age").between(18, 75) & (F.col("months_enrolled") >= 11))
-        .join(diabetic.select("member_id"), "member_id", "left_semi")
+        inp.eligibility.where(F.col("age").between(18, 75) & (F.col("months_enrolled") >= 11))
+        .join(inp.evidence(["diabetes"], lookback=0), "member_id", "left_semi")
     )
-    eye_doctors = providers.where(F.col("specialty") == "Ophthalmology").select("provider_id").distinct()
-    in_year = medical_claims.where(
+    eye_doctors = inp.providers.where(F.col("specialty") == "Ophthalmology").select("provider_id").distinct()
+    in_year = inp.medical_claims.where(
         (F.col("claim_status") == "Approved") & F.col("service_date").between(year_start(year), year_end(year))
     )
     by_specialty = in_year.join(eye_doctors, "provider_id", "left_semi").select("member_id")
-    by_code = evidence(medical_claims, code_sets, ["eye_exam"], year, lookback=0).select("member_id")
+    by_code = inp.evidence(["eye_exam"], lookback=0)
     return _result(_has(elig, by_specialty.unionByName(by_code), "_hit"), "EED", year, F.col("_hit"))
 
 
 def hba1c_poor_control(
-    members: DataFrame, medical_claims: DataFrame, labs: DataFrame, code_sets: DataFrame, year: int
+    members: DataFrame,
+    medical_claims: DataFrame,
+    labs: DataFrame,
+    code_sets: DataFrame,
+    year: int,
+    inputs: MeasureInputs | None = None,
 ) -> DataFrame:
     """HBD: diabetic members aged 18-75 with an HbA1c result in the year; poor control when the latest exceeds 9.0."""
-    diabetic = evidence(medical_claims, code_sets, ["diabetes"], year, lookback=0)
-    results = labs.where(
+    inp = _inputs(inputs, members, medical_claims, None, None, labs, code_sets, year)
+    results = inp.labs.where(
         (F.upper(F.trim("test")) == "HBA1C")
         & F.col("result_value").isNotNull()
         & F.col("result_date").between(year_start(year), year_end(year))
@@ -86,9 +160,8 @@ def hba1c_poor_control(
         F.max(F.struct("result_date", "lab_id", "result_value")).getField("result_value").alias("latest_value")
     )
     elig = (
-        measure_eligibility(members, year)
-        .where(F.col("age").between(18, 75))
-        .join(diabetic.select("member_id"), "member_id", "left_semi")
+        inp.eligibility.where(F.col("age").between(18, 75))
+        .join(inp.evidence(["diabetes"], lookback=0), "member_id", "left_semi")
         .join(latest, "member_id", "inner")
     )
     return _result(elig, "HBD", year, F.col("latest_value") > F.lit(9.0).cast("decimal(5,1)"), [F.col("latest_value")])
@@ -126,61 +199,71 @@ def member_pdc(pharmacy_claims: DataFrame, code_sets: DataFrame, year: int, grou
     )
 
 
-def _adherence(elig: DataFrame, pdc: DataFrame, code: str, year: int) -> DataFrame:
-    rows = elig.join(pdc.where(F.col("fills") >= 2), "member_id", "inner")
+def _adherence(elig: DataFrame, pdc: DataFrame, group: str, code: str, year: int) -> DataFrame:
+    rows = elig.join(pdc.where((F.col("drug_group") == group) & (F.col("fills") >= 2)), "member_id", "inner")
     return _result(rows, code, year, F.col("adherent"), [F.col("pdc"), F.col("covered_days"), F.col("days_in_year")])
 
 
-def diabetes_adherence(members: DataFrame, pharmacy_claims: DataFrame, code_sets: DataFrame, year: int) -> DataFrame:
+def diabetes_adherence(
+    members: DataFrame, pharmacy_claims: DataFrame, code_sets: DataFrame, year: int, inputs: MeasureInputs | None = None
+) -> DataFrame:
     """MAD: ages 18-75 with two or more oral diabetes fills; adherent at a PDC of 0.80.
 
     Carries ``covered_days`` and ``days_in_year`` for the outreach report.
     """
-    elig = measure_eligibility(members, year).where(F.col("age").between(18, 75)).select("member_id")
-    pdc = member_pdc(pharmacy_claims, code_sets, year, ["oral_diabetes_drug"])
-    return _adherence(elig, pdc, "MAD", year)
+    inp = _inputs(inputs, members, None, pharmacy_claims, None, None, code_sets, year)
+    elig = inp.eligibility.where(F.col("age").between(18, 75)).select("member_id")
+    return _adherence(elig, inp.pdc, "oral_diabetes_drug", "MAD", year)
 
 
 def hypertension_adherence(
-    members: DataFrame, medical_claims: DataFrame, pharmacy_claims: DataFrame, code_sets: DataFrame, year: int
+    members: DataFrame,
+    medical_claims: DataFrame,
+    pharmacy_claims: DataFrame,
+    code_sets: DataFrame,
+    year: int,
+    inputs: MeasureInputs | None = None,
 ) -> DataFrame:
     """MAH: ages 18-85 with hypertension evidence and two or more ACE inhibitor or ARB fills; adherent at 0.80."""
-    hypertensive = evidence(medical_claims, code_sets, ["hypertension"], year, lookback=0)
+    inp = _inputs(inputs, members, medical_claims, pharmacy_claims, None, None, code_sets, year)
     elig = (
-        measure_eligibility(members, year)
-        .where(F.col("age").between(18, 85))
-        .join(hypertensive.select("member_id"), "member_id", "left_semi")
+        inp.eligibility.where(F.col("age").between(18, 85))
+        .join(inp.evidence(["hypertension"], lookback=0), "member_id", "left_semi")
         .select("member_id")
     )
-    pdc = member_pdc(pharmacy_claims, code_sets, year, ["ace_arb"])
-    return _adherence(elig, pdc, "MAH", year)
+    return _adherence(elig, inp.pdc, "ace_arb", "MAH", year)
 
 
-def breast_screening(members: DataFrame, medical_claims: DataFrame, code_sets: DataFrame, year: int) -> DataFrame:
+def breast_screening(
+    members: DataFrame, medical_claims: DataFrame, code_sets: DataFrame, year: int, inputs: MeasureInputs | None = None
+) -> DataFrame:
     """BCS: women 50-74 enrolled all year without bilateral mastectomy; a mammogram in the two-year lookback."""
-    elig = measure_eligibility(members, year).where(
+    inp = _inputs(inputs, members, medical_claims, None, None, None, code_sets, year)
+    elig = inp.eligibility.where(
         (F.col("gender") == "F") & F.col("age").between(50, 74) & (F.col("months_enrolled") == 12)
     )
-    excluded = evidence(medical_claims, code_sets, ["bilateral_mastectomy"], year, lookback=99)
-    elig = elig.join(excluded.select("member_id"), "member_id", "left_anti")
-    screens = evidence(medical_claims, code_sets, ["mammogram"], year)
-    return _result(_has(elig, screens, "_hit"), "BCS", year, F.col("_hit"))
+    elig = elig.join(inp.evidence(["bilateral_mastectomy"], lookback=99), "member_id", "left_anti")
+    return _result(_has(elig, inp.evidence(["mammogram"]), "_hit"), "BCS", year, F.col("_hit"))
 
 
 def statin_use(
-    members: DataFrame, medical_claims: DataFrame, pharmacy_claims: DataFrame, code_sets: DataFrame, year: int
+    members: DataFrame,
+    medical_claims: DataFrame,
+    pharmacy_claims: DataFrame,
+    code_sets: DataFrame,
+    year: int,
+    inputs: MeasureInputs | None = None,
 ) -> DataFrame:
     """SPC: cardiovascular disease evidence in the year, ages 21-75, enrolled all year; a statin fill in the year."""
-    vascular = evidence(medical_claims, code_sets, ["vascular_disease"], year, lookback=0)
+    inp = _inputs(inputs, members, medical_claims, pharmacy_claims, None, None, code_sets, year)
     elig = (
-        measure_eligibility(members, year)
-        .where(F.col("age").between(21, 75) & (F.col("months_enrolled") == 12))
-        .join(vascular.select("member_id"), "member_id", "left_semi")
+        inp.eligibility.where(F.col("age").between(21, 75) & (F.col("months_enrolled") == 12))
+        .join(inp.evidence(["vascular_disease"], lookback=0), "member_id", "left_semi")
     )
     statin_fills = (
-        pharmacy_claims.where(F.col("fill_date").between(year_start(year), year_end(year)))
+        inp.pharmacy_claims.where(F.col("fill_date").between(year_start(year), year_end(year)))
         .select("member_id", ndc_key("ndc_code").alias("_ndc"))
-        .join(ndc_groups(code_sets, ["statin"]), "_ndc", "left_semi")
+        .join(ndc_groups(inp.code_sets, ["statin"]), "_ndc", "left_semi")
     )
     return _result(_has(elig, statin_fills, "_hit"), "SPC", year, F.col("_hit"))
 
@@ -198,14 +281,15 @@ def all_measures(
     year: int,
 ) -> DataFrame:
     """Per-member results of the seven measures in one table (``RESULT_COLUMNS``)."""
+    inp = MeasureInputs(members, medical_claims, pharmacy_claims, providers, labs, code_sets, year)
     parts = [
-        colorectal_screening(members, medical_claims, code_sets, year),
-        diabetes_eye_exam(members, medical_claims, providers, code_sets, year),
-        hba1c_poor_control(members, medical_claims, labs, code_sets, year),
-        diabetes_adherence(members, pharmacy_claims, code_sets, year),
-        hypertension_adherence(members, medical_claims, pharmacy_claims, code_sets, year),
-        breast_screening(members, medical_claims, code_sets, year),
-        statin_use(members, medical_claims, pharmacy_claims, code_sets, year),
+        colorectal_screening(members, medical_claims, code_sets, year, inp),
+        diabetes_eye_exam(members, medical_claims, providers, code_sets, year, inp),
+        hba1c_poor_control(members, medical_claims, labs, code_sets, year, inp),
+        diabetes_adherence(members, pharmacy_claims, code_sets, year, inp),
+        hypertension_adherence(members, medical_claims, pharmacy_claims, code_sets, year, inp),
+        breast_screening(members, medical_claims, code_sets, year, inp),
+        statin_use(members, medical_claims, pharmacy_claims, code_sets, year, inp),
     ]
     out = None
     for p in parts:

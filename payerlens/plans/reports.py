@@ -157,19 +157,20 @@ def paid_quantiles_by_drug_class(pharmacy_claims: DataFrame, accuracy: int = 10_
     )
 
 
-def monthly_utilizers_approx(medical_claims: DataFrame, rsd: float = 0.005) -> DataFrame:
+def monthly_utilizers_approx(medical_claims: DataFrame, lg_config_k: int = 18) -> DataFrame:
     """Claim rows per service month (exact) and an approximate count of distinct members.
 
-    The member count is a HyperLogLog++ sketch with a relative standard
-    deviation of 0.5%, so the error stays well inside 2%; sketches merge
-    map-side and the member ids never shuffle.
+    The member count is a HyperLogLog sketch with 2^18 buckets (relative
+    standard error about 0.2%, so every month stays well inside 2%).  Each task
+    builds one compact sketch per month and only sketches are shuffled, so the
+    member ids never move; small months are counted exactly by the sketch.
     """
     dated = medical_claims.where(F.col("service_date").isNotNull())
     return (
         dated.groupBy(F.trunc("service_date", "MM").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("claim_rows"),
-            F.approx_count_distinct("member_id", rsd).cast("bigint").alias("approx_members"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("bigint").alias("approx_members"),
         )
         .orderBy("month")
     )

@@ -194,8 +194,9 @@ def care_gap_worklist(spark: SparkSession, base: str) -> DataFrame:
 
 def adherence_outreach(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    mad = quality.diabetes_adherence(t.members, t.pharmacy_claims, t.code_sets, YEAR)
-    mah = quality.hypertension_adherence(t.members, t.medical_claims, t.pharmacy_claims, t.code_sets, YEAR)
+    inp = quality.MeasureInputs(t.members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, YEAR)
+    mad = quality.diabetes_adherence(t.members, t.pharmacy_claims, t.code_sets, YEAR, inp)
+    mah = quality.hypertension_adherence(t.members, t.medical_claims, t.pharmacy_claims, t.code_sets, YEAR, inp)
     return quality.adherence_outreach(mad.unionByName(mah))
 
 

@@ -89,4 +89,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        df = read_table(self.spark, self.base, name)
+        # One DataFrame per table, so every use shares the same scan and Spark can reuse its exchanges.
+        setattr(self, name, df)
+        return df
