@@ -1,23 +1,28 @@
 """Loading raw CSV extracts into the typed payer tables, and exporting the tables as CSV.
 
-The load is idempotent per file: typed rows and rejects are written
-partitioned by source file with dynamic partition overwrite, so a file that
-is loaded again replaces its own rows instead of adding to them, and a ledger
-of loaded files (written last) makes a rerun skip files already loaded.
+Each load run appends its typed rows and rejects under a fresh ``load_id``
+partition, then commits by appending its files to a ledger.  Readers see only
+rows of committed load ids, so a run that stops before its commit leaves
+nothing visible, and a rerun skips every file the ledger already holds: no
+file is ever loaded twice.  Appends write one file per task, never one per
+source file, and a large extract file is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from payerlens.sources.csv_feed import classified_lines, file_counts
+from payerlens.sources.csv_feed import classify, data_lines, file_counts, target_table
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES
 
 LEDGER = "_loaded_files"
 REJECTS = "_rejects"
-LEDGER_SCHEMA = "file_name string, tbl string, rows_loaded bigint, rows_rejected bigint, loaded_at timestamp"
+LEDGER_SCHEMA = "file_name string, tbl string, rows_loaded bigint, rows_rejected bigint, loaded_at timestamp, load_id string"
+REJECT_SCHEMA = "file_name string, line_no int, tbl string, reason string, line string, load_id string"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -32,52 +37,56 @@ def loaded_files(spark: SparkSession, target: str) -> DataFrame:
     return _read_or_empty(spark, f"{target}/{LEDGER}", LEDGER_SCHEMA)
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(path)
-    )
+def _append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy("load_id").parquet(path)
 
 
 def load_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> DataFrame:
     """Load every file of ``feed_lines`` not yet in the ledger of ``target``; report per file.
 
-    Typed rows go to ``<target>/<table>``, rejected lines with their reason to
-    ``<target>/_rejects``, both partitioned by ``source_file``.  The report
-    lists every file of the input with the counts recorded when it was
-    loaded, so a rerun reports the same numbers without loading twice.
+    Typed rows go to ``<target>/<table>`` (with their ``source_file``), rejected
+    lines with their reason to ``<target>/_rejects``, both under this run's
+    ``load_id``; the ledger entry written last makes them visible.  The report
+    lists every file of the input with the counts recorded when it was loaded,
+    so a rerun reports the same numbers without loading twice.
     """
+    load_id = uuid.uuid4().hex
     done = loaded_files(spark, target).select("file_name")
     fresh = feed_lines.join(done, "file_name", "left_anti")
-    classified = {t: df.persist() for t, df in classified_lines(fresh).items()}
+    # The de-duplicated data lines feed five writes and the counts; keep them for the duration of the load.
+    lines = data_lines(fresh).persist()
     try:
         rejects = None
-        for table, df in classified.items():
+        counts = None
+        for table in PAYER_TABLES:
+            df = classify(lines, table).withColumn("load_id", F.lit(load_id))
             good = df.where(F.col("reason").isNull()).select(
-                *[name for name, _, _ in PAYER_COLUMNS[table]], F.col("file_name").alias("source_file")
-            )
-            _write_by_file(good, f"{target}/{table}")
-            bad = df.where(F.col("reason").isNotNull()).select(
-                "file_name", "line_no", "tbl", "reason", "line", F.col("file_name").alias("source_file")
+                *[name for name, _, _ in PAYER_COLUMNS[table]], F.col("file_name").alias("source_file"), "load_id"
             )
+            _append(good, f"{target}/{table}")
+            bad = df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "tbl", "reason", "line", "load_id")
             rejects = bad if rejects is None else rejects.unionByName(bad)
-        _write_by_file(rejects, f"{target}/{REJECTS}")
-        counts = None
-        for table, df in classified.items():
-            c = df.groupBy("file_name", "tbl").agg(
+            c = df.groupBy("file_name").agg(
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"),
                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
             )
             counts = c if counts is None else counts.unionByName(c)
-        counts.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{target}/{LEDGER}")
+        _append(rejects, f"{target}/{REJECTS}")
+        files = fresh.select("file_name").distinct().withColumn("tbl", target_table(F.col("file_name")))
+        entries = files.join(counts, "file_name", "left").select(
+            "file_name",
+            "tbl",
+            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+            F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+            F.current_timestamp().alias("loaded_at"),
+            F.lit(load_id).alias("load_id"),
+        )
+        entries.write.mode("append").parquet(f"{target}/{LEDGER}")
     finally:
-        for df in classified.values():
-            df.unpersist()
+        lines.unpersist()
     ledger = loaded_files(spark, target)
     names = feed_lines.select("file_name").distinct()
-    latest = ledger.groupBy("file_name").agg(F.max(F.struct("loaded_at", "tbl", "rows_loaded", "rows_rejected")).alias("_l"))
+    latest = ledger.groupBy("file_name").agg(F.min(F.struct("loaded_at", "tbl", "rows_loaded", "rows_rejected")).alias("_l"))
     return latest.join(names, "file_name", "left_semi").select(
         "file_name",
         F.col("_l.tbl").alias("tbl"),
@@ -86,12 +95,27 @@ def load_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> DataFr
     )
 
 
+def _committed(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
+    ids = loaded_files(spark, target).select("load_id").distinct()
+    return df.join(ids, "load_id", "left_semi")
+
+
+def typed_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The committed rows of one typed table under ``target`` (columns in file order plus source_file)."""
+    schema = ", ".join(f"{n} {k}" for n, k, _ in PAYER_COLUMNS[table]) + ", source_file string, load_id string"
+    return _committed(spark, target, _read_or_empty(spark, f"{target}/{table}", schema)).drop("load_id")
+
+
+def rejects(spark: SparkSession, target: str) -> DataFrame:
+    """Committed rejected lines with their reasons."""
+    return _committed(spark, target, _read_or_empty(spark, f"{target}/{REJECTS}", REJECT_SCHEMA)).drop("load_id")
+
+
 def table_row_counts(spark: SparkSession, target: str) -> DataFrame:
     """Row counts of the four typed tables under ``target`` after loading."""
     parts = []
     for table in PAYER_TABLES:
-        schema = ", ".join(f"{n} {k}" for n, k, _ in PAYER_COLUMNS[table]) + ", source_file string"
-        df = _read_or_empty(spark, f"{target}/{table}", schema)
+        df = typed_table(spark, target, table)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("tbl"), "row_count"))
     out = parts[0]
     for p in parts[1:]:

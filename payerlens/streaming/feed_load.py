@@ -42,7 +42,7 @@ def start_feed_load(
 def feed_load_summary(spark: SparkSession, target: str) -> DataFrame:
     """Per target table: distinct files loaded and the loaded and rejected lines summed over them."""
     ledger = loading.loaded_files(spark, target)
-    per_file = ledger.groupBy("file_name").agg(F.max(F.struct("loaded_at", "tbl", "rows_loaded", "rows_rejected")).alias("_l"))
+    per_file = ledger.groupBy("file_name").agg(F.min(F.struct("loaded_at", "tbl", "rows_loaded", "rows_rejected")).alias("_l"))
     per_table = per_file.groupBy(F.col("_l.tbl").alias("tbl")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("_l.rows_loaded").alias("rows_loaded"),
