@@ -1,0 +1,59 @@
+import tempfile
+
+from pyspark.sql import functions as F
+
+from payerlens.sources import generate
+from payerlens.sources.tables import Tables
+
+
+def _counts(df, col):
+    return {r[0]: r[1] for r in df.groupBy(col).count().collect()}
+
+
+def test_default_sizes_and_distributions(spark):
+    t = generate.generate_payer_tables(spark)
+    members = t["members"]
+    assert members.count() == 10000 and t["providers"].count() == 2000
+    assert t["medical_claims"].count() == 80000 and t["pharmacy_claims"].count() == 35000
+    assert _counts(members, "chronic_condition") == {"None": 4000, "Hypertension": 2500, "Diabetes": 2000, "Heart Disease": 800, "COPD": 700}
+    assert _counts(members, "gender") == {"M": 4900, "F": 4900, "Other": 200}
+    assert _counts(members, "plan_type") == {"HMO": 4000, "PPO": 3000, "HDHP": 2000, "EPO": 1000}
+    claims = t["medical_claims"]
+    assert _counts(claims, "claim_status") == {"Approved": 68000, "Denied": 8000, "Pending": 4000}
+    assert _counts(claims, "service_type") == {"Office Visit": 24000, "ER": 8000, "Outpatient": 16000, "Inpatient": 16000, "Preventive": 16000}
+    assert set(_counts(claims, "member_id").values()) == {8}
+    fills_per_member = _counts(t["pharmacy_claims"], "member_id")
+    assert sorted(set(fills_per_member.values())) == [3, 4]
+    assert t["pharmacy_claims"].agg(F.avg("days_supply")).first()[0] == 48
+    assert claims.where(~((F.col("billed_amt") > F.col("allowed_amt")) & (F.col("allowed_amt") > F.col("paid_amt")) & (F.col("paid_amt") >= 0))).count() == 0
+    assert claims.where((F.col("claim_status") == "Denied") & (F.col("paid_amt") != 0)).count() == 0
+    assert members.select("member_id").distinct().count() == 10000
+    end_null = members.where(F.col("enrollment_end").isNull()).count()
+    assert 7600 < end_null < 8400
+
+
+def test_same_rows_at_any_partitioning(spark):
+    a = generate.generate_medical_claims(spark, 5000, 500, 50)
+    b = generate.generate_medical_claims(spark, 5000, 500, 50).repartition(7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_independent_slots_break_member_uniformity(spark):
+    claims = generate.generate_medical_claims(spark, 20000, 1000, 100, independent=True)
+    per_member = claims.groupBy("member_id").agg(F.count_distinct("icd10_code").alias("k"))
+    assert per_member.where(F.col("k") > 1).count() > 900
+
+
+def test_ids_widen_with_row_count(spark):
+    ids = generate.generate_providers(spark, 1_200_000).select("provider_id")
+    assert ids.distinct().count() == 1_200_000
+
+
+def test_saved_tables_feed_the_jobs(spark):
+    target = tempfile.mkdtemp(prefix="payerlens-gen-")
+    generate.save_tables(generate.generate_payer_tables(spark, 300, 40, 2400, 1050), target)
+    from payerlens import runners
+
+    out = runners.top_conditions_by_cost(spark, target).collect()
+    assert len(out) == 5
+    assert Tables(spark, target).members.count() == 300
