@@ -15,3 +15,29 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     """Keep the first ``k`` rows of each group by ``order``, numbered 1..k without ties."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def balanced_row_number(df: DataFrame, group: list[str], order: list[Column], out: str) -> DataFrame:
+    """``row_number()`` over ``group`` ordered by ``order``, without putting a large group in one task.
+
+    Rows are range-partitioned on (group, order), so a group holding a large
+    share of the rows is spread over many balanced partitions.  Each partition
+    numbers its rows per group; a small table of per-(partition, group)
+    counts gives every partition the number of rows of its group that sort
+    before it.  ``order`` must order the rows of a group totally (end it with
+    a unique column).  The range bounds are fixed for the shuffle, so a
+    recomputed partition gets the same rows and the same numbers.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group]
+    staged = df.repartitionByRange(parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))
+    staged = staged.withColumn("_local", local)
+    counts = staged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = offsets.select("_pid", *[F.col(g).alias(f"_o_{g}") for g in group], "_off")
+    cond = [staged["_pid"] == offsets["_pid"]] + [staged[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group]
+    joined = staged.join(offsets, cond, "inner")
+    return joined.select(*[staged[c] for c in df.columns], (F.col("_local") + F.col("_off")).cast("int").alias(out))

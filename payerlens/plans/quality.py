@@ -18,6 +18,7 @@ from payerlens.functions.columns import ndc_key, year_end, year_start
 from payerlens.operators.codes import coded_claims, evidence_from, ndc_groups
 from payerlens.operators.coverage import covered_days
 from payerlens.operators.joins import one_row_per_key
+from payerlens.operators.ranking import balanced_row_number
 from payerlens.plans.enrollment import measure_eligibility
 
 MEASURE_CODES = ("COL", "EED", "HBD", "MAD", "MAH", "BCS", "SPC")
@@ -366,12 +367,19 @@ def care_gap_worklist(results: DataFrame, members: DataFrame) -> DataFrame:
         .withColumn("gap_count", F.size("open_gaps").cast("int"))
     )
     pcp = one_row_per_key(members, "member_id", ["pcp"])
-    w = Window.partitionBy("pcp").orderBy(F.col("gap_count").desc(), F.col("member_id").asc())
-    return (
-        gaps.join(pcp, "member_id", "left")
-        .withColumn("rank_in_pcp", F.row_number().over(w).cast("int"))
-        .select("member_id", "pcp", "gap_count", "open_gaps", "rank_in_pcp")
-    )
+    listed = gaps.join(pcp, "member_id", "left").select("member_id", "pcp", "gap_count", "open_gaps")
+    return rank_worklist(listed)
+
+
+def rank_worklist(worklist: DataFrame) -> DataFrame:
+    """Add ``rank_in_pcp``: members numbered within each PCP by gap count (most first), then member id.
+
+    A PCP panel (and the group of members without a PCP) can be large, so the
+    numbering is spread over balanced range partitions instead of one window task.
+    """
+    order = [F.col("gap_count").desc(), F.col("member_id").asc()]
+    ranked = balanced_row_number(worklist, ["pcp"], order, "rank_in_pcp")
+    return ranked.select("member_id", "pcp", "gap_count", "open_gaps", "rank_in_pcp")
 
 
 def adherence_outreach(adherence_results: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ claims still show their open gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -157,9 +157,4 @@ def start_rolling_care_gaps(
 def current_worklist(spark: SparkSession, target: str) -> DataFrame:
     """The latest worklist version, ranked within each PCP by gap count then member id."""
     latest = max(_versions(spark, target))
-    w = Window.partitionBy("pcp").orderBy(F.col("gap_count").desc(), F.col("member_id").asc())
-    return (
-        _state(spark, target, latest)
-        .withColumn("rank_in_pcp", F.row_number().over(w).cast("int"))
-        .select("member_id", "pcp", "gap_count", "open_gaps", "rank_in_pcp")
-    )
+    return quality.rank_worklist(_state(spark, target, latest))

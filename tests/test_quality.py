@@ -111,3 +111,17 @@ def test_hba1c_latest_result_decides(spark):
     )
     got = {r["member_id"]: (float(r["latest_value"]), r["in_numerator"]) for r in quality.hba1c_poor_control(members, claims, labs, code_sets, 2024).collect()}
     assert got == {"M1": (9.0, False), "M2": (9.1, True)}
+
+
+def test_balanced_row_number_equals_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from payerlens.operators.ranking import balanced_row_number
+
+    # One group (NULL) holds most rows; the numbering must still match a plain window.
+    rows = [(None if i % 3 else f"P{i % 7}", i % 5, f"M{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "pcp string, gap_count int, member_id string")
+    order = [F.col("gap_count").desc(), F.col("member_id").asc()]
+    got = balanced_row_number(df, ["pcp"], order, "rn")
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("pcp").orderBy(*order)).cast("int"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
