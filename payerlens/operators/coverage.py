@@ -14,23 +14,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+
 def covered_days(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
     """Per key: number of fills and days of ``year`` covered.
 
     ``fills`` has ``fill_date`` (inside the year), ``days_supply`` (> 0) and
     ``rx_id``; each row is one distinct fill.  Days past 31 December are lost.
+
+    The running sum C and the running maximum of ``d - C + s`` are computed
+    per (key, fill month) chunk, so one key with very many fills is spread
+    over up to twelve tasks: inside a chunk both run locally, and a small
+    table of per-chunk totals and maxima carries the earlier months' sum and
+    maximum forward.
     """
     jan1 = F.make_date(F.lit(year), F.lit(1), F.lit(1))
     leap = year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)
     n = F.lit(366 if leap else 365).cast("long")
-    w = Window.partitionBy(*keys).orderBy("fill_date", "rx_id", "days_supply").rowsBetween(Window.unboundedPreceding, 0)
-    d = F.datediff("fill_date", jan1).cast("long")
-    s = F.col("days_supply").cast("long")
-    staged = fills.withColumn("_d", d).withColumn("_s", s).withColumn("_c", F.sum("_s").over(w))
-    staged = staged.withColumn("_e", F.col("_c") + F.max(F.col("_d") - F.col("_c") + F.col("_s")).over(w))
-    cover = F.greatest(F.lit(0).cast("long"), F.least(F.col("_e"), n) - (F.col("_e") - F.col("_s")))
-    return staged.groupBy(*keys).agg(
+    order = [F.col("fill_date"), F.col("rx_id"), F.col("days_supply")]
+    staged = (
+        fills.withColumn("_d", F.datediff("fill_date", jan1).cast("long"))
+        .withColumn("_s", F.col("days_supply").cast("long"))
+        .withColumn("_b", F.month("fill_date"))
+    )
+    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_lc", F.sum("_s").over(w))
+    staged = staged.withColumn("_lm", F.max(F.col("_d") - F.col("_lc") + F.col("_s")).over(w))
+    parts = staged.groupBy(*keys, "_b").agg(F.sum("_s").alias("_ts"), F.max(F.col("_d") - F.col("_lc") + F.col("_s")).alias("_tm"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_off_c", F.coalesce(F.sum("_ts").over(before), F.lit(0).cast("long")))
+    parts = parts.withColumn("_off_m", F.max(F.col("_tm") - F.col("_off_c")).over(before)).drop("_ts", "_tm")
+    parts = parts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_b").alias("_ob"), "_off_c", "_off_m")
+    cond = [staged[k].eqNullSafe(parts[f"_o_{k}"]) for k in keys] + [staged["_b"] == parts["_ob"]]
+    joined = staged.join(parts, cond, "inner")
+    c = F.col("_lc") + F.col("_off_c")
+    m = F.greatest(F.col("_off_m"), F.col("_lm") - F.col("_off_c"))
+    e = c + m
+    cover = F.greatest(F.lit(0).cast("long"), F.least(e, n) - (e - F.col("_s")))
+    return joined.groupBy(*[staged[k] for k in keys]).agg(
         F.count(F.lit(1)).alias("fills"),
         F.sum(cover).cast("int").alias("covered_days"),
-        n.cast("int").alias("days_in_year"),
+        F.first(n).cast("int").alias("days_in_year"),
     )

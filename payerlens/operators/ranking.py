@@ -17,27 +17,45 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def balanced_row_number(df: DataFrame, group: list[str], order: list[Column], out: str) -> DataFrame:
+def _chunk_cols(bucket: list[Column]) -> list[Column]:
+    return [b.alias(f"_b{i}") for i, b in enumerate(bucket)]
+
+
+def _with_offsets(
+    df: DataFrame, group: list[str], bucket: list[Column], order: list[Column], value: Column, out: str
+) -> DataFrame:
+    """Running sum of ``value`` per group, computed per (group, bucket) chunk plus earlier chunks' totals."""
+    chunked = df.select("*", *_chunk_cols(bucket), value.alias("_v"))
+    chunk = [f"_b{i}" for i in range(len(bucket))]
+    local = F.sum("_v").over(Window.partitionBy(*group, *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    staged = chunked.withColumn("_local", local)
+    totals = chunked.groupBy(*group, *chunk).agg(F.sum("_v").alias("_t"))
+    before = Window.partitionBy(*group).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
+    offsets = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], *[F.col(c).alias(f"_o{c}") for c in chunk], "_off")
+    cond = [staged[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group] + [staged[c].eqNullSafe(offsets[f"_o{c}"]) for c in chunk]
+    joined = staged.join(offsets, cond, "inner")
+    total = F.when(F.col("_off").isNull(), F.col("_local")).otherwise(F.col("_local") + F.col("_off"))
+    return joined.select(*[staged[c] for c in df.columns], total.alias(out))
+
+
+def balanced_row_number(df: DataFrame, group: list[str], order: list[Column], out: str, bucket: list[Column]) -> DataFrame:
     """``row_number()`` over ``group`` ordered by ``order``, without putting a large group in one task.
 
-    Rows are range-partitioned on (group, order), so a group holding a large
-    share of the rows is spread over many balanced partitions.  Each partition
-    numbers its rows per group; a small table of per-(partition, group)
-    counts gives every partition the number of rows of its group that sort
-    before it.  ``order`` must order the rows of a group totally (end it with
-    a unique column).  The range bounds are fixed for the shuffle, so a
-    recomputed partition gets the same rows and the same numbers.
+    ``bucket`` is a coarse key computed from the row that never decreases
+    along ``order`` within a group (for example the month of the ordering
+    date, or a fixed-length prefix of an ordering id).  Rows are numbered
+    inside each (group, bucket) chunk, and the sizes of the group's earlier
+    chunks, taken from a small per-chunk count table, are added.  A group
+    holding a large share of the rows is thus spread over its chunks, and
+    every step is a deterministic function of the rows, so recomputed tasks
+    agree.  ``order`` must order the rows of a group totally.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in group]
-    staged = df.repartitionByRange(parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))
-    staged = staged.withColumn("_local", local)
-    counts = staged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    offsets = offsets.select("_pid", *[F.col(g).alias(f"_o_{g}") for g in group], "_off")
-    cond = [staged["_pid"] == offsets["_pid"]] + [staged[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group]
-    joined = staged.join(offsets, cond, "inner")
-    return joined.select(*[staged[c] for c in df.columns], (F.col("_local") + F.col("_off")).cast("int").alias(out))
+    return _with_offsets(df, group, bucket, order, F.lit(1).cast("long"), out).withColumn(out, F.col(out).cast("int"))
+
+
+def balanced_running_sum(
+    df: DataFrame, group: list[str], order: list[Column], value: Column, out: str, bucket: list[Column]
+) -> DataFrame:
+    """Running sum of ``value`` within ``group`` in ``order`` (this row included), chunked like :func:`balanced_row_number`."""
+    return _with_offsets(df, group, bucket, order, value, out)

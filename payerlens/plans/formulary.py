@@ -17,6 +17,7 @@ from payerlens.functions.columns import ndc_key
 from payerlens.operators.asof import asof_latest
 from payerlens.operators.codes import match_codes, ndc_groups
 from payerlens.operators.joins import bounded_broadcast, one_row_per_key
+from payerlens.operators.ranking import balanced_row_number
 
 # Tier copays per 30-day unit for tiers 1-4; tier 5 is 25% coinsurance capped per unit.
 TIER_COPAY = {1: 10, 2: 25, 3: 50, 4: 90}
@@ -140,12 +141,13 @@ def with_channel(df: DataFrame) -> DataFrame:
         F.col("days_supply").isNull() | (F.col("days_supply") != MAIL_DAYS)
     )
     staged = df.withColumn("_scope", in_scope).withColumn("_retail", retail_maint)
-    w = Window.partitionBy("member_id", "_ndc", "_retail").orderBy(
-        "fill_date", "rx_id", "days_supply", "paid_amt", "drug_name", "ndc_code", "drug_class", "prescriber_id"
+    order = [F.col(c) for c in ("fill_date", "rx_id", "days_supply", "paid_amt", "drug_name", "ndc_code", "drug_class", "prescriber_id")]
+    numbered = balanced_row_number(
+        staged.where(F.col("_retail")), ["member_id", "_ndc"], order, "retail_seq", [F.trunc("fill_date", "MM")]
     )
-    seq = F.when(F.col("_retail"), F.row_number().over(w))
+    staged = numbered.unionByName(staged.where(~F.col("_retail")).withColumn("retail_seq", F.lit(None).cast("int")))
     return (
-        staged.withColumn("retail_seq", seq.cast("int"))
+        staged
         .withColumn("retail_violation", F.when(F.col("_retail"), F.col("retail_seq") > RETAIL_FILLS_ALLOWED))
         .withColumn("specialty_violation", F.when(F.col("_scope"), F.when(F.col("tier") == 5, F.lit(None).cast("boolean")).otherwise(F.lit(False))))
     )

@@ -371,14 +371,20 @@ def care_gap_worklist(results: DataFrame, members: DataFrame) -> DataFrame:
     return rank_worklist(listed)
 
 
+MEMBER_BLOCK_PREFIX = 9
+
+
 def rank_worklist(worklist: DataFrame) -> DataFrame:
     """Add ``rank_in_pcp``: members numbered within each PCP by gap count (most first), then member id.
 
     A PCP panel (and the group of members without a PCP) can be large, so the
-    numbering is spread over balanced range partitions instead of one window task.
+    numbering runs per chunk of (gap count, member-id block) and the chunk
+    sizes are added up, instead of numbering a whole panel in one task.
     """
     order = [F.col("gap_count").desc(), F.col("member_id").asc()]
-    ranked = balanced_row_number(worklist, ["pcp"], order, "rank_in_pcp")
+    # Chunks of a panel: gap count (most first), then blocks of member ids sharing all but their last three characters.
+    bucket = [F.lit(0) - F.col("gap_count"), F.substring("member_id", 1, MEMBER_BLOCK_PREFIX)]
+    ranked = balanced_row_number(worklist, ["pcp"], order, "rank_in_pcp", bucket)
     return ranked.select("member_id", "pcp", "gap_count", "open_gaps", "rank_in_pcp")
 
 

@@ -122,6 +122,29 @@ def test_balanced_row_number_equals_window_with_a_hot_group(spark):
     rows = [(None if i % 3 else f"P{i % 7}", i % 5, f"M{i:05d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "pcp string, gap_count int, member_id string")
     order = [F.col("gap_count").desc(), F.col("member_id").asc()]
-    got = balanced_row_number(df, ["pcp"], order, "rn")
+    got = balanced_row_number(df, ["pcp"], order, "rn", [F.lit(0) - F.col("gap_count"), F.substring("member_id", 1, 4)])
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("pcp").orderBy(*order)).cast("int"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_pdc_for_one_member_split_over_many_partitions(spark):
+    import random
+
+    rnd = random.Random(7)
+    fills = [(rnd.randrange(0, 366), rnd.choice([7, 14, 30, 60, 90])) for _ in range(300)]
+    jan1 = dt.date(2024, 1, 1)
+    rows = [("M1", f"RX{i:04d}", jan1 + dt.timedelta(days=d), s) for i, (d, s) in enumerate(fills)]
+    df = spark.createDataFrame(rows, "member_id string, rx_id string, fill_date date, days_supply int")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = covered_days(df, ["member_id"], 2024).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    ordered = sorted(zip(fills, [f"RX{i:04d}" for i in range(len(fills))]), key=lambda x: (x[0][0], x[1], x[0][1]))
+    covered, end = set(), None
+    for (d, s), _ in ordered:
+        start = d if end is None else max(d, end)
+        covered.update(x for x in range(start, start + s) if x < 366)
+        end = start + s
+    assert got["covered_days"] == len(covered)
