@@ -43,14 +43,13 @@ def covered_days(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_off_c", F.coalesce(F.sum("_ts").over(before), F.lit(0).cast("long")))
     parts = parts.withColumn("_off_m", F.max(F.col("_tm") - F.col("_off_c")).over(before)).drop("_ts", "_tm")
-    parts = parts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_b").alias("_ob"), "_off_c", "_off_m")
-    cond = [staged[k].eqNullSafe(parts[f"_o_{k}"]) for k in keys] + [staged["_b"] == parts["_ob"]]
-    joined = staged.join(parts, cond, "inner")
+    # Keys and month are never NULL here, so the join reuses the window's partitioning.
+    joined = staged.join(parts, [*keys, "_b"], "inner")
     c = F.col("_lc") + F.col("_off_c")
     m = F.greatest(F.col("_off_m"), F.col("_lm") - F.col("_off_c"))
     e = c + m
     cover = F.greatest(F.lit(0).cast("long"), F.least(e, n) - (e - F.col("_s")))
-    return joined.groupBy(*[staged[k] for k in keys]).agg(
+    return joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("fills"),
         F.sum(cover).cast("int").alias("covered_days"),
         F.first(n).cast("int").alias("days_in_year"),

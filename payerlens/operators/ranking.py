@@ -17,34 +17,39 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def _chunk_cols(bucket: list[Column]) -> list[Column]:
-    return [b.alias(f"_b{i}") for i, b in enumerate(bucket)]
+def _group_key(group: list[str]) -> Column:
+    """A non-null key that equals exactly when every group column is equal or both NULL."""
+    return F.struct(
+        *[F.struct(F.col(g).isNull().alias("n"), F.coalesce(F.col(g).cast("string"), F.lit("")).alias("v")).alias(g) for g in group]
+    )
 
 
 def _with_offsets(
     df: DataFrame, group: list[str], bucket: list[Column], order: list[Column], value: Column, out: str
 ) -> DataFrame:
-    """Running sum of ``value`` per group, computed per (group, bucket) chunk plus earlier chunks' totals."""
-    chunked = df.select("*", *_chunk_cols(bucket), value.alias("_v"))
+    """Running sum of ``value`` per group, computed per (group, bucket) chunk plus earlier chunks' totals.
+
+    Keys are non-null, so the join back is a plain equi-join on the same
+    columns the window was partitioned by and the large side is not shuffled again.
+    """
     chunk = [f"_b{i}" for i in range(len(bucket))]
-    local = F.sum("_v").over(Window.partitionBy(*group, *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    staged = chunked.withColumn("_local", local)
-    totals = chunked.groupBy(*group, *chunk).agg(F.sum("_v").alias("_t"))
-    before = Window.partitionBy(*group).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.select("*", _group_key(group).alias("_gk"), *[b.alias(c) for b, c in zip(bucket, chunk)], value.alias("_v"))
+    local = F.sum("_v").over(Window.partitionBy("_gk", *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    staged = keyed.withColumn("_local", local)
+    totals = staged.groupBy("_gk", *chunk).agg(F.sum("_v").alias("_t"))
+    before = Window.partitionBy("_gk").orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
-    offsets = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], *[F.col(c).alias(f"_o{c}") for c in chunk], "_off")
-    cond = [staged[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group] + [staged[c].eqNullSafe(offsets[f"_o{c}"]) for c in chunk]
-    joined = staged.join(offsets, cond, "inner")
+    joined = staged.join(offsets, ["_gk", *chunk], "inner")
     total = F.when(F.col("_off").isNull(), F.col("_local")).otherwise(F.col("_local") + F.col("_off"))
-    return joined.select(*[staged[c] for c in df.columns], total.alias(out))
+    return joined.select(*[F.col(c) for c in df.columns], total.alias(out))
 
 
 def balanced_row_number(df: DataFrame, group: list[str], order: list[Column], out: str, bucket: list[Column]) -> DataFrame:
     """``row_number()`` over ``group`` ordered by ``order``, without putting a large group in one task.
 
-    ``bucket`` is a coarse key computed from the row that never decreases
-    along ``order`` within a group (for example the month of the ordering
-    date, or a fixed-length prefix of an ordering id).  Rows are numbered
+    ``bucket`` is a coarse, non-null key computed from the row that never
+    decreases along ``order`` within a group (for example the month of the
+    ordering date, or a fixed-length prefix of an ordering id).  Rows are numbered
     inside each (group, bucket) chunk, and the sizes of the group's earlier
     chunks, taken from a small per-chunk count table, are added.  A group
     holding a large share of the rows is thus spread over its chunks, and
