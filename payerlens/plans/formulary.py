@@ -142,10 +142,11 @@ def with_channel(df: DataFrame) -> DataFrame:
     )
     staged = df.withColumn("_scope", in_scope).withColumn("_retail", retail_maint)
     order = [F.col(c) for c in ("fill_date", "rx_id", "days_supply", "paid_amt", "drug_name", "ndc_code", "drug_class", "prescriber_id")]
+    # Fills outside the rule are numbered in groups of their own (the flag is part of the key) and get NULL.
     numbered = balanced_row_number(
-        staged.where(F.col("_retail")), ["member_id", "_ndc"], order, "retail_seq", [F.trunc("fill_date", "MM")]
+        staged, ["member_id", "_ndc", "_retail"], order, "_seq", [F.coalesce(F.trunc("fill_date", "MM"), F.lit("0001-01-01").cast("date"))]
     )
-    staged = numbered.unionByName(staged.where(~F.col("_retail")).withColumn("retail_seq", F.lit(None).cast("int")))
+    staged = numbered.withColumn("retail_seq", F.when(F.col("_retail"), F.col("_seq"))).drop("_seq")
     return (
         staged
         .withColumn("retail_violation", F.when(F.col("_retail"), F.col("retail_seq") > RETAIL_FILLS_ALLOWED))
