@@ -18,6 +18,7 @@ from payerlens.operators.asof import asof_latest
 from payerlens.operators.codes import match_codes, ndc_groups
 from payerlens.operators.joins import bounded_broadcast, one_row_per_key
 from payerlens.operators.ranking import balanced_row_number
+from payerlens.session import materialize
 
 # Tier copays per 30-day unit for tiers 1-4; tier 5 is 25% coinsurance capped per unit.
 TIER_COPAY = {1: 10, 2: 25, 3: 50, 4: 90}
@@ -175,8 +176,8 @@ def channel_violations(pharmacy_claims: DataFrame, formulary: DataFrame) -> Data
 
 
 def pharmacy_claim_audit(pharmacy_claims: DataFrame, formulary: DataFrame, prior_auths: DataFrame) -> DataFrame:
-    """All four pharmacy rules on every distinct fill row, computed in one pass over the matched fills."""
-    matched = match_formulary(pharmacy_claims, formulary)
+    """All four pharmacy rules on every distinct fill row, computed over one checkpointed copy of the matched fills."""
+    matched = materialize(match_formulary(pharmacy_claims, formulary))
     audited = with_channel(with_step_therapy(with_prior_auth(with_cost_share(matched), prior_auths)))
     return audited.select(
         "rx_id",

@@ -20,6 +20,7 @@ from payerlens.operators.coverage import covered_days
 from payerlens.operators.joins import one_row_per_key
 from payerlens.operators.ranking import balanced_row_number
 from payerlens.plans.enrollment import measure_eligibility
+from payerlens.session import materialize
 
 MEASURE_CODES = ("COL", "EED", "HBD", "MAD", "MAH", "BCS", "SPC")
 
@@ -66,9 +67,9 @@ EVIDENCE_SETS = (
 class MeasureInputs:
     """Inputs the seven measures share for one year, each built once on first use.
 
-    Eligibility, coded claim evidence and days-covered results are single
-    DataFrames reused by every measure, so a run of all measures reads and
-    shuffles each of them once (Spark reuses the identical exchanges).
+    Eligibility, coded claim evidence and days-covered results are each
+    computed once and checkpointed to the shared checkpoint folder; every
+    measure then reads the checkpointed copy.
     """
 
     def __init__(self, members, medical_claims, pharmacy_claims, providers, labs, code_sets, year: int):
@@ -88,16 +89,19 @@ class MeasureInputs:
 
     @property
     def eligibility(self) -> DataFrame:
-        return self._get("elig", lambda: measure_eligibility(self.members, self.year))
+        return self._get("elig", lambda: materialize(measure_eligibility(self.members, self.year)))
 
     @property
     def coded(self) -> DataFrame:
-        return self._get("coded", lambda: coded_claims(self.medical_claims, self.code_sets, list(EVIDENCE_SETS), self.year))
+        return self._get(
+            "coded", lambda: materialize(coded_claims(self.medical_claims, self.code_sets, list(EVIDENCE_SETS), self.year))
+        )
 
     @property
     def pdc(self) -> DataFrame:
         return self._get(
-            "pdc", lambda: member_pdc(self.pharmacy_claims, self.code_sets, self.year, ["oral_diabetes_drug", "ace_arb"])
+            "pdc",
+            lambda: materialize(member_pdc(self.pharmacy_claims, self.code_sets, self.year, ["oral_diabetes_drug", "ace_arb"])),
         )
 
     def evidence(self, names: list[str], lookback: int | None = None) -> DataFrame:
