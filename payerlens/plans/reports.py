@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payerlens.functions.columns import DateLike, half_up_mean, trailing_year_start
-from payerlens.operators.ranking import top_k
+from payerlens.operators.joins import bounded_broadcast, one_row_per_key
+from payerlens.operators.ranking import balanced_running_sum, top_k
+from payerlens.session import materialize
+
+# Chunks per tenfold step of a provider's mean payment when ranking within a specialty.
+PAID_CHUNKS_PER_DECADE = 16
 
 
 def top_conditions_by_cost(members: DataFrame, medical_claims: DataFrame, k: int = 5) -> DataFrame:
@@ -83,6 +88,75 @@ def provider_avg_cost_by_specialty_in_network(providers: DataFrame, medical_clai
     )
 
 
+def provider_efficiency(providers: DataFrame, medical_claims: DataFrame) -> DataFrame:
+    """Each provider's approved claim volume and mean payment against its specialty's benchmark cost.
+
+    One row per distinct provider.  ``claim_count`` counts distinct approved
+    claims and ``avg_paid`` is the mean paid amount of their rows (repeated
+    rows counted), rounded half up to cents.  ``specialty_benchmark`` is the
+    mean ``avg_cost_per_visit`` of the specialty's providers (NULL specialty is
+    a group of its own), ``ratio`` is ``avg_paid`` over it, and
+    ``rank_in_specialty`` ranks by ``avg_paid``, highest first, NULL last, with
+    ties sharing the lower number.
+
+    Claims are summed per (provider, claim) first, so the hot provider's lines
+    spread over all tasks before the per-provider totals.  The benchmark table
+    has one row per specialty and is broadcast after a row-count check.  The
+    rank is one plus the number of providers of the specialty paid more,
+    a running count over the distinct payments of a specialty chunked by
+    magnitude, so a specialty holding most providers is not ranked in one task.
+    The scored providers are checkpointed, so the claims are scanned once.
+    """
+    profile = one_row_per_key(providers, "provider_id", ["specialty", "avg_cost_per_visit"])
+    approved = medical_claims.where(F.col("claim_status") == "Approved").select("provider_id", "claim_id", "paid_amt")
+    per_claim = approved.groupBy("provider_id", "claim_id").agg(
+        F.sum("paid_amt").alias("paid_sum"), F.count("paid_amt").alias("paid_n")
+    )
+    n = F.sum("paid_n").cast("decimal(20,0)")
+    per_provider = per_claim.groupBy("provider_id").agg(
+        F.count("claim_id").alias("claim_count"),
+        F.round(F.try_divide(F.sum("paid_sum"), F.nullif(n, F.lit(0).cast("decimal(20,0)"))), 2)
+        .cast("decimal(14,2)")
+        .alias("avg_paid"),
+    )
+    benchmark = profile.groupBy("specialty").agg(F.avg("avg_cost_per_visit").alias("specialty_benchmark"))
+    # One row per provider, read by both the tie counts and the join back, so it is checkpointed once.
+    scored = materialize(
+        profile.join(per_provider, "provider_id", "left")
+        .join(bounded_broadcast(benchmark.withColumnRenamed("specialty", "_bs")), F.col("specialty").eqNullSafe(F.col("_bs")), "left")
+        .select(
+            "provider_id",
+            "specialty",
+            F.coalesce("claim_count", F.lit(0)).cast("bigint").alias("claim_count"),
+            "avg_paid",
+            F.col("specialty_benchmark").cast("decimal(14,6)").alias("specialty_benchmark"),
+        )
+    )
+    ratio = F.when(F.col("specialty_benchmark") != 0, F.col("avg_paid").cast("double") / F.col("specialty_benchmark").cast("double"))
+    paid = F.col("avg_paid")
+    ties = scored.groupBy("specialty", "avg_paid").agg(F.count(F.lit(1)).alias("_n"))
+    # Chunks never decrease from the highest payment down; NULL payments form the last chunk.
+    magnitude = F.floor(F.log10(F.greatest(paid, F.lit(0)).cast("double") + 1) * PAID_CHUNKS_PER_DECADE)
+    chunk = F.when(paid.isNull(), F.lit(1)).otherwise(F.lit(0) - magnitude)
+    ranked_ties = balanced_running_sum(
+        ties, ["specialty"], [paid.desc_nulls_last()], F.col("_n"), "_through", [chunk]
+    ).select(
+        F.col("specialty").alias("_rs"),
+        F.col("avg_paid").alias("_rp"),
+        (F.col("_through") - F.col("_n") + 1).cast("int").alias("rank_in_specialty"),
+    )
+    on = F.col("specialty").eqNullSafe(F.col("_rs")) & F.col("avg_paid").eqNullSafe(F.col("_rp"))
+    return scored.join(ranked_ties, on, "inner").select(
+        "provider_id",
+        "specialty",
+        "claim_count",
+        "avg_paid",
+        "specialty_benchmark",
+        ratio.alias("ratio"),
+        "rank_in_specialty",
+    )
+
+
 def monthly_pharmacy_trend(pharmacy_claims: DataFrame, as_of: DateLike = None) -> DataFrame:
     """Spend and distinct fills per calendar month from ``as_of`` minus a year, oldest month first."""
     kept = pharmacy_claims.where(F.col("fill_date") >= trailing_year_start(as_of))

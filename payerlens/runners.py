@@ -41,6 +41,11 @@ def provider_avg_cost_by_specialty_in_network(spark: SparkSession, base: str) ->
     return reports.provider_avg_cost_by_specialty_in_network(t.providers, t.medical_claims)
 
 
+def provider_efficiency(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.provider_efficiency(t.providers, t.medical_claims)
+
+
 def monthly_pharmacy_trend(spark: SparkSession, base: str) -> DataFrame:
     return reports.monthly_pharmacy_trend(Tables(spark, base).pharmacy_claims, AS_OF)
 

@@ -9,6 +9,7 @@ REPORTS = [
     "pharmacy_spend_by_drug_class",
     "members_without_preventive_visit",
     "provider_avg_cost_by_specialty_in_network",
+    "provider_efficiency",
     "monthly_pharmacy_trend",
     "monthly_medical_trend",
     "diabetes_members_top_pharmacy_spend",
