@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import benefits, enrollment, formulary, loading, model, quality, reports, search
+from payerlens.plans import benefits, enrollment, formulary, loading, model, outreach, quality, reports, search
 from payerlens.sources.csv_feed import rejected_lines
 from payerlens.session import output_dir
 from payerlens.sources.tables import Tables
@@ -215,6 +215,13 @@ def star_bands(spark: SparkSession, base: str) -> DataFrame:
     return quality.star_bands(quality.quality_scorecard(_results(t), t.members))
 
 
+def outreach_risk_score(spark: SparkSession, base: str) -> DataFrame:
+    """Members with open gaps in the year, scored by closure rates learned from the year before."""
+    t = Tables(spark, base)
+    prior = quality.all_measures(t.members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, YEAR - 1)
+    return outreach.outreach_risk_score(prior, _results(t), t.members, t.medical_claims, YEAR)
+
+
 def quality_measure_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the seven measures for the year, store per-member results and the plan scorecard, report per measure."""
     t = Tables(spark, base)
