@@ -154,11 +154,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     some = sketches.where("n > 0")
     # Equal sets have equal sketches, so any row of a class will do.
     classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("s")).select("node", "first_id", "s.*"), "classes")
-    sets = stored(some.select("node", "shingles", "doc_id").join(_in_company(classes), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
-
     bands = classes.select("node", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = stored(bands.join(hubs.select("band", "hub"), "band"), "bands")
+    # Only classes that share a band with another one need their full sets.
+    candidates = members.select("node").distinct()
+    sets = stored(some.select("node", "shingles").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
     signatures = classes.select("node", "bits")
     least = _least_estimate(percent)
 
@@ -187,9 +188,3 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
-
-def _in_company(classes: DataFrame) -> DataFrame:
-    """Classes that share a band with another class; only they need their full sets."""
-    bands = classes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("band")
-    return bands.join(shared, "band", "left_semi").select("node").distinct()

@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,9 @@ from pyspark.sql import functions as F
 from payerlens.llm.shared import stored
 
 END_ID = 2
-_LOOSE_SPACE = re.compile(r"\s | \s")
+_LOOSE_SPACE = r"\s | \s"
+# How byte-level vocabularies of this kind split a text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
     ("ids_crc32", pa.int64()), ("part", pa.int64()), ("nth", pa.int64()),
@@ -42,31 +45,42 @@ class TokenBytes:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of words already seen.
 
     A word takes the space before it along, as the tokenizer itself splits texts
-    there.  Texts with a space next to other white space are encoded whole.
+    there.  Words are encoded from the same vocabulary by tiktoken, which is faster
+    on short strings; texts with a space next to other white space, or with what may
+    be a special token, go to the tokenizer whole.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        byte_of = _byte_letters()
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items() if token not in special}
+        self.special = re.compile("|".join([_LOOSE_SPACE, *map(re.escape, special)]))
+        self.words = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
     def encode(self, text: str) -> bytes:
-        if _LOOSE_SPACE.search(text):
-            return self._encode([text])[0]
+        if self.special.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ")
-        if new := list({w for w in rest if w not in self.ids}):
+        if new := {w for w in rest if w not in self.ids}:
             if len(self.ids) > self.remembered:
                 self.ids.clear()
-                new = list(set(rest))
-            self.ids.update(zip(new, self._encode([" " + w for w in new])))
-        return self._encode([first])[0] + b"".join(map(self.ids.__getitem__, rest))
+                new = set(rest)
+            self.ids.update((w, array("I", self.words.encode_ordinary(" " + w)).tobytes()) for w in new)
+        return array("I", self.words.encode_ordinary(first)).tobytes() + b"".join(map(self.ids.__getitem__, rest))
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves, the others from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:

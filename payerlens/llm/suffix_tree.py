@@ -29,7 +29,7 @@ LEAST_SHARE = 2e-5  # a state must cover this share of all bytes, so each length
 LEAST_GAIN = 0.02  # nats by which a state must diverge from its shorter one
 SMOOTHING = 2.0
 ALPHABET = 251  # bytes that words are made of, and the space that ends a word
-PART_TOKENS = 1_500_000
+PART_TOKENS = 5_000_000
 
 _ENCODED = pa.schema([
     ("part", pa.int64()), ("doc_id", pa.int64()), ("train", pa.bool_()), ("tokens", pa.binary()),
