@@ -11,7 +11,7 @@ r AS (
   SELECT c.*,
          EXISTS (SELECT 1 FROM members m WHERE m.member_id = c.member_id) AS known,
          EXISTS (SELECT 1 FROM spans s WHERE s.member_id = c.member_id AND s.s <= c.claim_date AND c.claim_date <= s.e) AS covered,
-         (SELECT min(s.s) FROM spans s WHERE s.member_id = c.member_id) AS first_start
+         (SELECT min(m.enrollment_start) FROM members m WHERE m.member_id = c.member_id) AS first_start
   FROM c)
 SELECT source, claim_id, member_id, claim_date,
        CASE WHEN NOT known THEN 'no_member' WHEN claim_date < first_start THEN 'before_enrollment' ELSE 'outside_span' END AS reason

@@ -50,7 +50,8 @@ def claims_outside_enrollment(members: DataFrame, medical_claims: DataFrame, pha
             .select(F.lit("pharmacy").alias("source"), F.col("rx_id").alias("claim_id"), "member_id", F.col("fill_date").alias("claim_date"))
         )
     )
-    known = members.select("member_id").distinct().withColumn("_known", F.lit(True))
+    # A span that ends before it starts covers nothing, but its start still counts as the first one.
+    known = members.groupBy("member_id").agg(F.min("enrollment_start").alias("_first_start")).withColumn("_known", F.lit(True))
     spans = valid_spans(members).select("member_id", "_span_start", "_span_end")
     pairs = claims.where(F.col("member_id").isNotNull()).select("member_id", "claim_date").distinct()
     status = (
@@ -60,7 +61,7 @@ def claims_outside_enrollment(members: DataFrame, medical_claims: DataFrame, pha
         .agg(
             F.max("_known").alias("_known"),
             F.max((F.col("_span_start") <= F.col("claim_date")) & (F.col("claim_date") <= F.col("_span_end"))).alias("_covered"),
-            F.min("_span_start").alias("_first_start"),
+            F.min("_first_start").alias("_first_start"),
         )
     )
     out = claims.join(status, ["member_id", "claim_date"], "left")

@@ -328,7 +328,7 @@ def _measure_base(tables: dict[str, DataFrame], table: str, dims: list[Dimension
         return tables[table].select(*source_cols, *[F.col(d.column).alias(_d(d.name)) for d in dims])
     # A parent measure sliced by a fact's dimensions: find a fact under this
     # table that reaches every requested dimension, reduce it to distinct
-    # (parent key, dimensions), then keep one parent row per (key, dimensions).
+    # (parent key, dimensions), then join the distinct parent values a measure needs.
     for rel in _children(table):
         fact = rel.child
         fact_reach = {fact} | {r.parent for r in _parents(fact)}
@@ -342,7 +342,8 @@ def _measure_base(tables: dict[str, DataFrame], table: str, dims: list[Dimension
                 .distinct()
             )
             cols = sorted({*source_cols, *[d.column for d in own_dims]} - {key})
-            parent = one_row_per_key(tables[table], key, cols)
+            # A key with several spans or plans keeps each of them, so no slice loses it.
+            parent = tables[table].select(key, *cols).distinct()
             joined = parent.join(bridge, parent[key] == bridge["__fk"], "left")
             return joined.select(
                 *source_cols,

@@ -43,3 +43,17 @@ def test_member_months_use_the_union_of_spans(spark):
     empty_rx = spark.createDataFrame([], payer_schema("pharmacy_claims"))
     out = enrollment.plan_pmpm_cost(members, empty_med, empty_rx).collect()
     assert [(r["plan_id"], r["year"], r["member_months"]) for r in out] == [("PLN001", 2024, 2)]
+
+
+def test_reason_uses_the_start_of_spans_that_end_before_they_start(spark):
+    members = spark.createDataFrame(
+        [("M1", "2024-03-01", "2024-01-01"), ("M1", "2024-06-01", None), ("M2", None, None)],
+        "member_id string, enrollment_start string, enrollment_end string",
+    ).selectExpr("member_id", "date(enrollment_start) enrollment_start", "date(enrollment_end) enrollment_end")
+    claims = spark.createDataFrame(
+        [("C1", "M1", "2024-02-01"), ("C2", "M1", "2024-04-01"), ("C3", "M1", "2024-07-01"), ("C4", "M2", "2024-07-01"), ("C5", "M9", "2024-07-01")],
+        "claim_id string, member_id string, service_date string",
+    ).selectExpr("claim_id", "member_id", "date(service_date) service_date")
+    fills = spark.createDataFrame([], "rx_id string, member_id string, fill_date date")
+    got = {r["claim_id"]: r["reason"] for r in enrollment.claims_outside_enrollment(members, claims, fills).collect()}
+    assert got == {"C1": "before_enrollment", "C2": "outside_span", "C4": "outside_span", "C5": "no_member"}
