@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payerlens.session import write_aside
+
 # Rule tables (formulary, code sets, benefit schedule, vocabularies) are small
 # by nature; beyond this many rows the planner chooses the join strategy.
 RULE_TABLE_MAX_ROWS = 200_000
@@ -33,3 +35,12 @@ def one_row_per_key(df: DataFrame, key: str | list[str], cols: list[str]) -> Dat
         return df.select(*keys).distinct()
     picked = F.min(F.struct(*[F.col(c) for c in cols])).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def stored_row_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``one_row_per_key`` written aside, for joins with a fact table whose keys are skewed.
+
+    Joined directly, the aggregate already lies hashed by key, the join reuses
+    that, and all fact rows of a busy key stay in one task.
+    """
+    return write_aside(one_row_per_key(df, key, cols), f"one-row-per-{key}")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payerlens.functions.columns import half_up_mean
-from payerlens.operators.joins import one_row_per_key
+from payerlens.operators.joins import one_row_per_key, stored_row_per_key
 
 MEMBERS, MEDICAL, PHARMACY, PROVIDERS = "members", "medical_claims", "pharmacy_claims", "providers"
 
@@ -517,10 +517,10 @@ def member_360(members: DataFrame, medical_claims: DataFrame, pharmacy_claims: D
 
 def claim_detail_view(medical_claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
     """Claim lines with their member's and provider's named dimensions; no claim is dropped or repeated."""
-    mem = one_row_per_key(members, "member_id", ["name", "gender", "plan_type", "chronic_condition"]).withColumnRenamed(
+    mem = stored_row_per_key(members, "member_id", ["name", "gender", "plan_type", "chronic_condition"]).withColumnRenamed(
         "name", "member_name"
     )
-    prv = one_row_per_key(providers, "provider_id", ["name", "specialty", "network_status"]).withColumnRenamed(
+    prv = stored_row_per_key(providers, "provider_id", ["name", "specialty", "network_status"]).withColumnRenamed(
         "name", "provider_name"
     )
     claims = medical_claims.select(
@@ -619,8 +619,8 @@ def fill_detail_view(pharmacy_claims: DataFrame, members: DataFrame, providers:
     from payerlens.functions.columns import ndc_key
     from payerlens.operators.joins import bounded_broadcast
 
-    mem = one_row_per_key(members, "member_id", ["name", "plan_type", "chronic_condition"]).withColumnRenamed("name", "member_name")
-    prv = one_row_per_key(providers, "provider_id", ["specialty"]).select(
+    mem = stored_row_per_key(members, "member_id", ["name", "plan_type", "chronic_condition"]).withColumnRenamed("name", "member_name")
+    prv = stored_row_per_key(providers, "provider_id", ["specialty"]).select(
         F.col("provider_id").alias("prescriber_id"), F.col("specialty").alias("prescriber_specialty")
     )
     form = one_row_per_key(formulary.withColumn("_ndc", ndc_key("ndc_code")), "_ndc", ["tier", "is_maintenance"])

@@ -480,28 +480,18 @@ def run_and_store(
 ) -> DataFrame:
     """Evaluate the seven measures for ``year`` and store them under ``target``.
 
-    Per-member results go to ``<target>/results`` partitioned by year; a rerun
-    of the same year overwrites only that year's partition.  The plan scorecard
-    goes to ``<target>/scorecard`` the same way.  The per-measure summary is
+    Per-member results go to ``<target>/results/year=<year>``; a rerun of the
+    same year replaces that folder, also when no member is eligible any more.
+    The plan scorecard goes to ``<target>/scorecard`` the same way.  The per-measure summary is
     computed from the stored results, so the measures are evaluated once and
     the stored table cuts the lineage.
     """
     results = all_measures(members, medical_claims, pharmacy_claims, providers, labs, code_sets, year)
-    results_path = f"{target}/results"
-    (
-        results.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(results_path)
-    )
-    stored = spark.read.parquet(results_path).where(F.col("year") == year)
-    scorecard = quality_scorecard(stored, members).withColumn("year", F.lit(year).cast("int"))
-    (
-        scorecard.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(f"{target}/scorecard")
-    )
+    results = results.drop("year")
+    results_path = f"{target}/results/year={year}"
+    results.write.mode("overwrite").parquet(results_path)
+    stored = spark.read.schema(results.schema).parquet(results_path).withColumn("year", F.lit(year).cast("int"))
+    quality_scorecard(stored, members).drop("year").write.mode("overwrite").parquet(f"{target}/scorecard/year={year}")
     summary = measure_summary(stored)
     codes = spark.createDataFrame([(c,) for c in MEASURE_CODES], "measure string")
     filled = codes.join(summary, "measure", "left").select(

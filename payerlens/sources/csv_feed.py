@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES
 
-# A comma is a separator when an even number of quotes follows it to the end of the line.
+# A comma outside quotes has an even number of quotes before it.  Counted to the end of the line, that
+# leaves an even number after it, or an odd one where the line's last quote is never closed.
 SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+SEPARATOR_BEFORE_OPEN_QUOTE = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
 NULL_TOKENS = ("NULL", "null", "")
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 AMOUNT_SHAPE = r"^-?\d{1,8}(\.\d{1,2})?$"
@@ -33,8 +35,12 @@ def target_table(file_name: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields after unquoting, with NULL tokens turned into NULL."""
-    raw = F.split(line, SEPARATOR, -1)
+    """The line's fields after unquoting, with NULL tokens turned into NULL.
+
+    A quote that is never closed keeps the rest of the line in one field.
+    """
+    open_quote = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+    raw = F.when(open_quote, F.split(line, SEPARATOR_BEFORE_OPEN_QUOTE, -1)).otherwise(F.split(line, SEPARATOR, -1))
 
     def clean(x: Column) -> Column:
         quoted = x.rlike(r'(?s)^".*"$') & (F.length(x) >= 2)

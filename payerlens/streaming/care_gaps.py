@@ -56,27 +56,25 @@ def _store(spark: SparkSession, target: str, source: str) -> DataFrame:
         return spark.createDataFrame([], SOURCES[source])
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    # Version numbers are the ids of completed batches: a short list of integers.
+def _latest_version(spark: SparkSession, target: str, before: int | None = None) -> int | None:
+    """The newest finished version of the gap table, of those before batch ``before`` if given."""
     try:
-        rows = spark.read.schema(GAP_SCHEMA + ", version long").parquet(f"{target}/state").select("version").distinct().collect()
+        versions = spark.read.schema("version long").parquet(f"{target}/versions")
     except AnalysisException:
-        return []
-    return sorted(int(r["version"]) for r in rows)
+        return None
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    return versions.agg(F.max("version")).first()[0]
 
 
 def _state(spark: SparkSession, target: str, version: int) -> DataFrame:
-    return spark.read.schema(GAP_SCHEMA + ", version long").parquet(f"{target}/state").where(F.col("version") == version).drop("version")
+    return spark.read.schema(GAP_SCHEMA).parquet(f"{target}/state/{version}")
 
 
 def _write_state(df: DataFrame, target: str, version: int) -> None:
-    (
-        df.withColumn("version", F.lit(version).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(f"{target}/state")
-    )
+    """Write one version, then record it apart from its rows: a version without any gap counts too."""
+    df.write.mode("overwrite").parquet(f"{target}/state/{version}")
+    df.sparkSession.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{target}/versions")
 
 
 def start_rolling_care_gaps(
@@ -92,7 +90,7 @@ def start_rolling_care_gaps(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the rolling worklist over landing folders for ``medical_claims``, ``pharmacy_claims`` and ``labs``."""
-    if not _versions(spark, target):
+    if _latest_version(spark, target) is None:
         empty = {s: spark.createDataFrame([], SOURCES[s]) for s in SOURCES}
         initial = quality.all_measures(
             members, empty["medical_claims"], empty["pharmacy_claims"], providers, empty["labs"], code_sets, year
@@ -143,7 +141,7 @@ def start_rolling_care_gaps(
                 code_sets,
                 year,
             )
-            previous = max(v for v in _versions(session, target) if v < batch_id)
+            previous = _latest_version(session, target, before=batch_id)
             kept = _state(session, target, previous).join(touched, "member_id", "left_anti")
             _write_state(kept.unionByName(_gaps(results, scoped_members)), target, batch_id)
         finally:
@@ -156,5 +154,4 @@ def start_rolling_care_gaps(
 
 def current_worklist(spark: SparkSession, target: str) -> DataFrame:
     """The latest worklist version, ranked within each PCP by gap count then member id."""
-    latest = max(_versions(spark, target))
-    return quality.rank_worklist(_state(spark, target, latest))
+    return quality.rank_worklist(_state(spark, target, _latest_version(spark, target)))

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from payerlens.plans import loading
-from payerlens.sources.csv_feed import classified_lines, rejected_lines
+from payerlens.sources.csv_feed import classified_lines, rejected_lines, split_fields
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES, Tables
 
 TRUE = {"true", "t", "yes", "y", "on", "1"}
@@ -132,3 +132,10 @@ def test_export_then_load_round_trip(spark, sf0001):
         )
         assert df.where(F.col("reason").isNotNull()).count() == 0 or name in ()
         assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_unclosed_quote_keeps_the_rest_in_one_field(spark):
+    # Broken and whole lines made up for this test.
+    lines = ['"a,b,c', 'a,"b,c', '"a,b",c', 'a,b,c', '"a,""b",c,"d,e']
+    got = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select("i", split_fields(F.col("line")).alias("f"))
+    assert {r["i"]: r["f"] for r in got.collect()} == {i: _split(x) for i, x in enumerate(lines)}

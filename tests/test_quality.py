@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from payerlens import runners
 from payerlens.operators.coverage import covered_days
-from payerlens.plans import reference_sql
+from payerlens.plans import quality, reference_sql
+from payerlens.sources.tables import Tables
 from tests.oracle import assert_same
 
 QUALITY_JOBS = [
@@ -148,3 +149,16 @@ def test_pdc_for_one_member_split_over_many_partitions(spark):
         covered.update(x for x in range(start, start + s) if x < 366)
         end = start + s
     assert got["covered_days"] == len(covered)
+
+
+def test_rerun_without_eligible_members_leaves_no_old_results(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+
+    def run(members):
+        return quality.run_and_store(
+            spark, members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, 2024, str(tmp_path)
+        ).collect()
+
+    assert sum(r["eligible"] for r in run(t.members)) > 0
+    assert sum(r["eligible"] for r in run(t.members.limit(0))) == 0
+    assert spark.read.parquet(f"{tmp_path}/scorecard/year=2024").count() == 0
