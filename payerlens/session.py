@@ -37,15 +37,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "payer
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder under
-    the system temp area is created and registered, so cluster runs always use
-    the folder the cluster configured.
+    A local session that names none gets a fresh folder under the system temp
+    area.  On a cluster that folder would not be shared, so the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="payerlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -11,7 +11,6 @@ def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="payerlens-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         ckpt = tempfile.mkdtemp(prefix="payerlens-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
         session.sparkContext.setCheckpointDir(ckpt)
     out = tempfile.mkdtemp(prefix="payerlens-test-out-")
     session.conf.set("spark.payerlens.output.dir", out)
