@@ -7,7 +7,8 @@ kept; counting equal ones, corrected for chance, estimates the similarity of
 candidates.  Those not clearly below the limit are confirmed on their full sets.
 
 Comparing all members of a large band would take quadratic work, so first each
-member is compared with the band's smallest member only.  The links found merge
+member is compared with the band's hub only: the member that meets most others
+over all its bands, for edited copies usually their original.  The links found merge
 most copies; then only candidates still in different components are compared.
 No link between components is missed that way, and none inside them is needed.
 """
@@ -155,15 +156,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Equal sets have equal sketches, so any row of a class will do.
     classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("s")).select("node", "first_id", "s.*"), "classes")
     bands = classes.select("node", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    members = stored(bands.join(hubs.select("band", "hub"), "band"), "bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(bands.join(shared, "band"), "bands")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
     # Only classes that share a band with another one need their full sets.
     candidates = members.select("node").distinct()
     sets = stored(some.select("node", "shingles").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
     signatures = classes.select("node", "bits")
     least = _least_estimate(percent)
 
-    stars = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    stars = members.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     likely = (
         stars.join(signatures.select(F.col("node").alias("a"), F.col("bits").alias("x")), "a")
         .join(signatures.select(F.col("node").alias("b"), F.col("bits").alias("y")), "b")
@@ -175,11 +178,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     placed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
-    open_ = stored(placed.join(mixed, "band", "left_semi").join(signatures, "node"), "open-bands")
+    still_open = placed.join(mixed, "band", "left_semi")
+    own_bands = still_open.groupBy("node").agg(F.collect_list("band").alias("bands"))  # at most BANDS each
+    open_ = stored(still_open.join(own_bands, "node").join(signatures, "node"), "open-bands")
     a, b = open_.alias("a"), open_.alias("b")
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root"))
-    across = a.join(b, apart & (estimated_similarity(F.col("a.bits"), F.col("b.bits")) >= least)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    roots = components(links.unionByName(_confirmed(across.distinct(), sets, percent)))
+    likely = estimated_similarity(F.col("a.bits"), F.col("b.bits")) >= least
+    # A pair that shares several bands is taken from one of them only.
+    once = F.col("a.band") == F.array_min(F.array_intersect("a.bands", "b.bands"))
+    across = a.join(b, apart & likely & once).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    roots = components(links.unionByName(_confirmed(across, sets, percent)))
 
     named = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
