@@ -1,10 +1,11 @@
 """Group near-duplicate documents with b-bit MinHash.
 
 The shingles of a text form a set; documents with equal sets are one class.
-Every class has 256 minima of hashed shingles.  Groups of four minima are bands:
-classes that agree on a band are candidates.  Of each minimum only four bits are
-kept; counting equal ones, corrected for chance, estimates the similarity of
-candidates.  Those not clearly below the limit are confirmed on their full sets.
+Every class has 128 minima of hashed shingles.  Groups of four minima are bands:
+classes that agree on a band are candidates.  Only these get a signature, one bit
+of each of 1024 further minima; counting equal bits, corrected for chance,
+estimates the similarity of candidates.  Those not clearly below the limit are
+confirmed on their full sets.
 
 Comparing all members of a large band would take quadratic work, so first each
 member is compared with the band's hub only: the member that meets most others
@@ -28,12 +29,11 @@ from pyspark.sql.functions import arrow_udf
 from payerlens.llm.components import components
 from payerlens.llm.shared import stored, texts_as_bytes
 
-MINIMA = 256
 BANDS, BAND_ROWS = 32, 4
-BITS = 4
+SIGNATURE_BITS = 1024
 HASH_BYTES = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SKETCH = pa.struct([("n", pa.int64()), ("node", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
+_SKETCH = pa.struct([("n", pa.int64()), ("node", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
 
 class _WordHashes(dict):
@@ -55,23 +55,34 @@ def shingle_set(words: list[bytes], size: int, hashes: dict[bytes, int]) -> np.n
     return np.unique(mixed >> np.uint64(64 - 8 * HASH_BYTES))
 
 
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(20)
-    return rng.integers(0, 2**31, MINIMA, np.uint32)[:, None] * np.uint32(2) + np.uint32(1), rng.integers(0, 2**32, MINIMA, np.uint32)[:, None]
+def _permutations(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    return rng.integers(0, 2**31, count, np.uint32)[:, None] * np.uint32(2) + np.uint32(1), rng.integers(0, 2**32, count, np.uint32)[:, None]
 
 
 def minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """The smallest hash of the set under each permutation."""
     x = ((shingles * _MIX) >> np.uint64(32)).astype(np.uint32)
-    return np.min([(factors * x[i : i + 512] + shifts).min(1) for i in range(0, len(x), 512)], axis=0)
+    step = 2**17 // len(factors)
+    return np.min([(factors * x[i : i + step] + shifts).min(1) for i in range(0, len(x), step)], axis=0)
+
+
+def _packed(shingles: np.ndarray) -> bytes:
+    return shingles.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return wide.reshape(-1).view(np.uint64)
 
 
 def _sketch(text: Column, size: int) -> Column:
     hashes = _WordHashes()
 
-    @arrow_udf("struct<n:long,node:binary,shingles:binary,bands:array<long>,bits:array<long>>")
+    @arrow_udf("struct<n:long,node:binary,shingles:binary,bands:array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        factors, shifts = _permutations()
+        factors, shifts = _permutations(BANDS * BAND_ROWS, 20)
         out = []
         for t in texts_as_bytes(texts):
             if len(hashes) > 300_000:
@@ -80,56 +91,50 @@ def _sketch(text: Column, size: int) -> Column:
             if not len(own):
                 out.append({"n": 0})
                 continue
-            packed = own.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-            low = minima(own, factors, shifts)
-            rows = low[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+            packed = _packed(own)
+            rows = minima(own, factors, shifts).reshape(BANDS, BAND_ROWS).astype(np.uint64)
             band = np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_ROWS):
                 band = (band ^ rows[:, k]) * _MIX
                 band ^= band >> np.uint64(31)
-            nibbles = (low & np.uint32(15)).astype(np.uint8)
-            bits = (nibbles[::2] | (nibbles[1::2] << 4)).view(np.int64)
-            out.append({"n": len(own), "node": hashlib.blake2b(packed, digest_size=16).digest(), "shingles": packed, "bands": band.view(np.int64).tolist(), "bits": bits.tolist()})
+            out.append({"n": len(own), "node": hashlib.blake2b(packed, digest_size=16).digest(), "shingles": packed, "bands": band.view(np.int64).tolist()})
         return pa.array(out, _SKETCH)
 
     return sketch(text)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of two packed signatures: the share of equal minima, less the share equal by chance."""
-    words = MINIMA * BITS // 64
+def _signature(shingles: Column) -> Column:
+    """One bit of each of ``SIGNATURE_BITS`` minima of a packed set."""
 
-    def differing(i: int) -> Column:
-        x = a[i].bitwiseXOR(b[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    @arrow_udf("array<long>")
+    def signature(sets: pa.Array) -> pa.Array:
+        factors, shifts = _permutations(SIGNATURE_BITS, 21)
+        mixed = ((minima(_unpacked(s), factors, shifts) * np.uint32(0x9E3779B1)) >> np.uint32(31) for s in sets.to_pylist())
+        return pa.array([np.packbits(bits.astype(bool)).view(np.int64).tolist() for bits in mixed], pa.list_(pa.int64()))
 
-    equal = 1 - reduce(lambda x, y: x + y, (differing(i) for i in range(words))) / MINIMA
-    chance = 2.0**-BITS
-    return (equal - chance) / (1 - chance)
+    return signature(shingles)
+
+
+def estimated_similarity(a: Column, b: Column) -> Column:
+    """Similarity of two signatures: the share of equal bits, less the half that is equal by chance."""
+    differing = reduce(lambda x, y: x + y, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SIGNATURE_BITS // 64)))
+    return 1 - 2 * differing / SIGNATURE_BITS
 
 
 def _least_estimate(percent: int) -> float:
     """Estimates below this belong to pairs under the limit, with a risk of about one in 300,000."""
-    chance, limit = 2.0**-BITS, percent / 100
-    equal = limit + (1 - limit) * chance
-    return limit - 4.5 * sqrt(equal * (1 - equal) / MINIMA) / (1 - chance)
+    equal = (1 + percent / 100) / 2
+    return percent / 100 - 4.5 * 2 * sqrt(equal * (1 - equal) / SIGNATURE_BITS)
 
 
 def _similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two full sets share at least ``percent`` of their union."""
 
-    def unpacked(data: bytes) -> np.ndarray:
-        wide = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-        wide[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
-        return wide.reshape(-1).view(np.uint64)
-
     @arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left.to_pylist(), right.to_pylist()):
-            both = np.sort(np.concatenate([unpacked(x), unpacked(y)]), kind="stable")
+            both = np.sort(np.concatenate([_unpacked(x), _unpacked(y)]), kind="stable")
             shared = int((both[1:] == both[:-1]).sum())
             out.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(out, pa.bool_())
@@ -154,16 +159,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = stored(docs.select("doc_id", _sketch(F.col("text"), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
     some = sketches.where("n > 0")
     # Equal sets have equal sketches, so any row of a class will do.
-    classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("s")).select("node", "first_id", "s.*"), "classes")
+    classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")), "classes")
     bands = classes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(shared, "band"), "bands")
     met = members.groupBy("node").agg(F.sum("size").alias("met"))
     hubs = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
-    # Only classes that share a band with another one need their full sets.
+    # Only classes that share a band with another one need their full sets and signatures.
     candidates = members.select("node").distinct()
-    sets = stored(some.select("node", "shingles").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
-    signatures = classes.select("node", "bits")
+    full = some.select("node", "shingles").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    sets = stored(full.withColumn("bits", _signature(F.col("shingles"))), "sets")
+    signatures = sets.select("node", "bits")
     least = _least_estimate(percent)
 
     stars = members.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
