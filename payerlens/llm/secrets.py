@@ -23,7 +23,7 @@ from payerlens.llm.shared import stored
 _CHAR = r"A-Za-z0-9+/_-"
 _NAMED = r"(?:passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?)"
 LONG_STRING = rf"(?<![{_CHAR}])(?=[A-Za-z+/_-]*+[0-9])[{_CHAR}]{{16,}}+={{0,2}}"
-ASSIGNED = rf"(?i){_NAMED}[\"']?\s{{0,4}}[:=]\s{{0,4}}[\"']?([^\s\"']{{6,200}})"
+ASSIGNED = rf"(?i){_NAMED}[\"']?\s{{0,4}}[:=]\s{{0,4}}[\"']?([^\s\"']{{6,}}+)"
 # Key formats that providers publish.
 KEY_FORMATS = {
     "aws_access_key": r"^(?:AKIA|ASIA)[0-9A-Z]{16}$",
@@ -112,14 +112,41 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     return scored.where(F.col("score") >= least).select("doc_id", "text_hash", kind_of(F.col("candidate")).alias("kind"), F.col("candidate").alias("secret"), "start", "places", "score")
 
 
+def _places(text: Column, secret: Column) -> Column:
+    """Where ``secret`` stands in ``text``, as structs of start and end in code points."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("out"))
+
+    def add(a: Column, between: Column) -> Column:
+        begin = a["at"] + F.length(between)
+        end = begin + F.length(secret)
+        return F.struct(end.alias("at"), F.concat(a["out"], F.array(F.struct(begin.alias("start"), end.alias("end")))).alias("out"))
+
+    # What follows the last place is no gap before another one.
+    gaps = F.split(text, quoted, -1)
+    return F.aggregate(F.slice(gaps, 1, F.size(gaps) - 1), start, add, lambda a: a["out"])
+
+
+def masked(text: Column, secrets: Column, mark: str) -> Column:
+    """``text`` with every place of the ``secrets`` replaced by ``mark``; places that overlap are replaced as one."""
+    spans = F.array_sort(F.flatten(F.transform(secrets, lambda s: _places(text, s))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def cut(a: Column, s: Column) -> Column:
+        before = F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mark))
+        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] < a["at"], a["out"]).otherwise(before).alias("out"))
+
+    return F.aggregate(spans, start, cut, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
+
+
 def without_secrets(docs: DataFrame, path: str = "source", mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every credential replaced by ``mark``; all rows and columns stay.
 
     Only documents with candidates are matched with the findings.
     """
-    found = find_secrets(docs, path=path).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set("secret")).alias("_secrets"))
+    found = find_secrets(docs, path=path).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("secret").alias("_secrets"))
     has = F.size(candidates(F.col("text"))) > 0
     held = docs.where(has)
     joined = held.join(found, held["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(held["text"]) == found["_hash"]), "left")
-    clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"), lambda t, s: F.replace(t, s, F.lit(mark)))
+    clean = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_secrets"), mark))
     return docs.where(~has).unionByName(joined.select(*(clean.alias(c) if c == "text" else held[c] for c in docs.columns)))

@@ -197,6 +197,20 @@ def test_secrets_are_found_and_masked(spark):
     assert len(cleaned) == 81 and cleaned[3] == 'text token = "[SECRET]" more' and cleaned[None] is None and cleaned[100] == rows[40][1]
 
 
+def test_whole_secrets_are_masked(spark):
+    # All credentials are made up for this test.
+    long = "".join(hashlib.sha1(str(i).encode()).hexdigest() for i in range(7))[:260]
+    rows = [
+        (1, f'token = "{long}" end', "src", 0.0),
+        (2, 'é password = "Abcdefgh12345678!x9" or Abcdefgh12345678 end', "src", 0.0),
+        (3, r"pwd=a1\Eb2.c3$4 and pwd=a1\Eb2.c3$4", "src", 0.0),
+    ]
+    cleaned = {r["doc_id"]: r["text"] for r in secrets.without_secrets(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert cleaned == {1: 'token = "[SECRET]" end', 2: 'é password = "[SECRET]" or [SECRET] end', 3: "pwd=[SECRET] and pwd=[SECRET]"}
+    overlap = spark.createDataFrame([("x abcdef y", ["abcd", "cdef", "d"])], "text string, found array<string>")
+    assert overlap.select(secrets.masked(F.col("text"), F.col("found"), "#")).first()[0] == "x # y"
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], EMPTY)
     assert near_duplicates.near_duplicates(empty).count() == 0
