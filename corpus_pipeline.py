@@ -30,20 +30,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of rows that repeat an id and its text, one stays.
+    Ids can repeat or be null, so a document is known by its id and text
+    together.  Documents with an id go before those without.  Of rows that repeat
+    an id and its text, one stays.
     """
-    groups = near_duplicates.near_duplicates(docs)
+    text_hash = F.coalesce(F.unhex(F.md5("text")), F.lit(b""))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_hash.alias("hash"))
+    groups = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text"))
     marked = stored(
         groups.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("_copy"), (F.count("*") > 1).alias("_repeated"))
-        .where(F.col("_copy") | F.col("_repeated")), "copies",
+        .where(F.col("_copy") | F.col("_repeated")).select(F.col("doc_id.id").alias("_id"), F.col("doc_id.hash").alias("_key_hash"), "_copy", "_repeated"), "copies",
     )
-    rest = docs.join(marked.where("_copy").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = marked.where("_repeated AND NOT coalesce(_copy, false)").select("doc_id")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_key_hash"))
+    rest = docs.withColumn("_hash", text_hash).join(marked.where("_copy"), same, "left_anti")
+    repeated = marked.where("_repeated AND NOT _copy")
     if repeated.isEmpty():
-        return rest
-    again = rest.where(F.col("doc_id").isNull()).unionByName(rest.join(repeated, "doc_id", "left_semi").select(docs.columns))
-    once = rest.where(F.col("doc_id").isNotNull()).join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
+        return rest.select(docs.columns)
+    again = rest.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return rest.join(repeated, same, "left_anti").unionByName(again).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = stored(docs.select("doc_id", _sketch(F.col("text"), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
     some = sketches.where("n > 0")
     # Equal sets have equal sketches, so any row of a class will do.
-    classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")), "classes")
+    classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "classes")
     bands = classes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(shared, "band"), "bands")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from payerlens.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_ranking, quality_rules, secrets, suffix_tree, toxicity
 
 WORDS = "the cat sat on a mat while rain fell over green hills and quiet towns near old rivers".split()
@@ -91,6 +92,17 @@ def test_near_duplicates_equal_brute_force(docs):
     assert Counter(map(tuple, near_duplicates.near_duplicates(docs, shingle_words=2).collect())) == want
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (2, a + " tail"), (2, b), (3, c), (3, c + " tail"), (None, d), (None, d + " tail"), (None, a), (4, b), (5, None), (5, ""), (5, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "src", 0.1) for i, t in rows], EMPTY)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    either = lambda i, t: [x for x in kept if x in ((i, t), (i, t + " tail"))]
+    assert len(either(3, c)) == len(either(None, d)) == 1
+    assert Counter(kept) == Counter([(1, a), (2, b), *either(3, c), *either(None, d), (5, None), (5, ""), (None, None)])
+
+
 def test_quality_measures_equal_brute_force(docs):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     for r in quality_rules.judge(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").where("doc_id != 6").collect():
