@@ -1,7 +1,8 @@
 """Detect licenses with ordered signature rules, as one column expression.
 
 Every rule is a pattern with a priority and a keyword.  A rule is tried only on
-texts that hold its keyword.  Where detections overlap, one that lies inside
+texts that hold its keyword.  Words of a name can be apart by any white space, as
+in wrapped lines, so keywords are single words.  Where detections overlap, one that lies inside
 another of the same or a higher priority is dropped: "GNU Lesser General Public
 License" does not also report the plain GPL.
 
@@ -20,7 +21,8 @@ _WORD_CHAR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-# Licenses by label: a keyword every mention holds, and a pattern of the name in lower case.
+# Licenses by label: words of which every mention holds one, and a pattern of the name in lower case.
+# A space in a pattern stands for any white space.
 NAMES = {
     "0bsd": ("bsd", r"(?:zero[- ]clause bsd|0bsd)(?: license)?"),
     "afl": ("academic", r"academic free license"),
@@ -32,33 +34,33 @@ NAMES = {
     "artistic-1.0": ("artistic", r"artistic license(?: 1\.0)?"),
     "artistic-2.0": ("artistic", r"artistic license,? (?:version )?2\.0"),
     "beerware": ("beer", r"beer-?ware license"),
-    "blueoak-1.0": ("blue oak", r"blue oak model license"),
-    "bsd": ("bsd", r"(?:berkeley software distribution|bsd)[- ]license"),
+    "blueoak-1.0": ("oak", r"blue oak model license"),
+    "bsd": ("bsd|berkeley", r"(?:berkeley software distribution|bsd)[- ]license"),
     "bsd-2-clause": ("bsd", r"(?:simplified bsd|freebsd|(?:2|two)[- ]clause bsd|bsd[- ]2[- ]clause) license"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|(?:3|three)[- ]clause bsd|bsd[- ]3[- ]clause) license"),
     "bsd-4-clause": ("bsd", r"(?:original bsd|(?:4|four)[- ]clause bsd|bsd[- ]4[- ]clause) license"),
     "bsl-1.0": ("boost", r"boost software license"),
     "busl-1.1": ("business", r"business source license"),
     "cc0": ("cc0", r"cc0(?: 1\.0)?(?: universal)?"),
-    "cc-by-sa": ("cc", r"(?:cc|creative commons)[ -]by-sa(?: [1-4]\.[05])?"),
-    "cc-by-nc": ("cc", r"cc[ -]by-nc(?: [1-4]\.[05])?"),
-    "cc-by-nc-sa": ("cc", r"cc[ -]by-nc-sa(?: [1-4]\.[05])?"),
-    "cc-by-nc-nd": ("cc", r"cc[ -]by-nc-nd(?: [1-4]\.[05])?"),
-    "cc-by-nd": ("cc", r"cc[ -]by-nd(?: [1-4]\.[05])?"),
-    "cc-attribution": ("creative commons", r"creative commons attribution(?: [1-4]\.[05])?(?: international)?(?: license)?"),
-    "cddl": ("common development", r"common development and distribution license"),
+    "cc-by-sa": ("by-sa", r"(?:cc|creative commons)[ -]by-sa(?: [1-4]\.[05])?"),
+    "cc-by-nc": ("by-nc", r"cc[ -]by-nc(?: [1-4]\.[05])?"),
+    "cc-by-nc-sa": ("by-nc-sa", r"cc[ -]by-nc-sa(?: [1-4]\.[05])?"),
+    "cc-by-nc-nd": ("by-nc-nd", r"cc[ -]by-nc-nd(?: [1-4]\.[05])?"),
+    "cc-by-nd": ("by-nd", r"cc[ -]by-nd(?: [1-4]\.[05])?"),
+    "cc-attribution": ("commons", r"creative commons attribution(?: [1-4]\.[05])?(?: international)?(?: license)?"),
+    "cddl": ("distribution", r"common development and distribution license"),
     "cecill": ("cecill", r"cecill(?:-[bc])?(?: free software)? licen[cs]e"),
-    "cpl-1.0": ("common public", r"common public license"),
+    "cpl-1.0": ("common", r"common public license"),
     "curl": ("curl", r"curl license"),
     "ecl-2.0": ("educational", r"educational community license"),
     "epl-1.0": ("eclipse", r"eclipse public license(?:,? (?:- )?(?:version |v ?)?1\.0)?"),
     "epl-2.0": ("eclipse", r"eclipse public license,? (?:- )?(?:version |v ?)?2\.0"),
     "eupl": ("european", r"european union public licen[cs]e"),
-    "fdl": ("free documentation", r"gnu free documentation license"),
+    "fdl": ("documentation", r"gnu free documentation license"),
     "freetype": ("freetype", r"freetype (?:project )?license"),
-    "gpl-2.0": ("general public", r"(?:gnu )?general public license,? (?:version |v)2(?:\.0)?"),
-    "gpl-3.0": ("general public", r"(?:gnu )?general public license,? (?:version |v)3(?:\.0)?"),
-    "gpl-any": ("general public", r"gnu general public license"),
+    "gpl-2.0": ("general", r"(?:gnu )?general public license,? (?:version |v)2(?:\.0)?"),
+    "gpl-3.0": ("general", r"(?:gnu )?general public license,? (?:version |v)3(?:\.0)?"),
+    "gpl-any": ("general", r"gnu general public license"),
     "hpnd": ("historical", r"historical permission notice and disclaimer"),
     "icu": ("icu", r"icu license"),
     "ijg": ("jpeg", r"independent jpeg group(?:'s)? license"),
@@ -78,45 +80,52 @@ NAMES = {
     "ms-pl": ("microsoft", r"microsoft public license"),
     "ms-rl": ("microsoft", r"microsoft reciprocal license"),
     "ncsa": ("ncsa", r"(?:university of illinois/)?ncsa open source license"),
-    "odbl": ("open d", r"open (?:data commons open )?database license"),
-    "odc-by": ("open data", r"open data commons attribution license"),
+    "odbl": ("database", r"open (?:data commons open )?database license"),
+    "odc-by": ("commons", r"open data commons attribution license"),
     "ofl-1.1": ("font", r"(?:sil )?open font license"),
     "openssl": ("openssl", r"openssl license"),
-    "osl-3.0": ("open software", r"open software license"),
+    "osl-3.0": ("open", r"open software license"),
     "php-3.01": ("php", r"php license"),
     "postgresql": ("postgresql", r"postgresql licen[cs]e"),
     "psf-2.0": ("python", r"python software foundation license"),
-    "qpl-1.0": ("q public", r"q public license"),
+    "qpl-1.0": ("public", r"q public license"),
     "rpl-1.5": ("reciprocal", r"reciprocal public license"),
     "ruby": ("ruby", r"ruby license"),
-    "sspl-1.0": ("server side", r"server side public license"),
+    "sspl-1.0": ("server", r"server side public license"),
     "unicode": ("unicode", r"unicode(?:,? inc\.?)? license agreement"),
     "unlicense": ("unlicense", r"(?:the )?unlicense"),
     "upl-1.0": ("universal", r"universal permissive license"),
     "vim": ("vim", r"vim license"),
     "w3c": ("w3c", r"w3c software (?:notice and )?license"),
-    "wtfpl": ("do what", r"do what the f\S+ you want to public license"),
+    "wtfpl": ("want", r"do what the f\S+ you want to public license"),
     "x11": ("x11", r"x11 license"),
     "zlib": ("zlib", r"zlib(?:/libpng)? license"),
     "zpl-2.1": ("zope", r"zope public license"),
 }
 # Sentences of license texts that identify a license without naming it.
 CLAUSES = {
-    "apache-2.0": ("except in compliance", r"you may not use this file except in compliance with the license"),
+    "apache-2.0": ("compliance", r"you may not use this file except in compliance with the license"),
     "bsd": ("redistribution", r"redistribution and use in source and binary forms"),
-    "gpl-any": ("free software", r"this program is free software[:;,] you can redistribute it"),
-    "isc": ("hereby granted", r"permission to use, copy, modify,? and/?(?:or)? distribute this software"),
-    "mit": ("hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    "mpl-2.0": ("source code form", r"this source code form is subject to the terms"),
-    "public-domain": ("public domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
+    "gpl-any": ("redistribute", r"this program is free software[:;,] you can redistribute it"),
+    "isc": ("permission", r"permission to use, copy, modify,? and/?(?:or)? distribute this software"),
+    "mit": ("hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    "mpl-2.0": ("source", r"this source code form is subject to the terms"),
+    "public-domain": ("domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
     "zlib": ("as-is", r"this software is provided 'as-is', without any express or implied warranty"),
 }
 _NOTICE = r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:gnu )?"
-# Every mention that a rule can find holds one of these.
-GATES = ("licen", "spdx", "cc0", "cc by", "cc-by", "creative commons", "permission", "redistribut", "public domain", "as-is", "subject to")
+# Every mention that a rule can find holds all words of one of these.
+GATES = ("licen", "spdx", "bsd", "cc0", "by-sa", "by-nc", "by-nd", "creative commons", "permission", "redistribut", "public domain", "as-is", "subject source")
 PRIORITY_SCORE = (1.0, 0.9, 0.7, 0.6)
 
 
+def _any_space(pattern: str) -> str:
+    """The pattern with any white space where it has a space."""
+    for plain, wide in ((r"[- ]", r"(?:-|\s+)"), (r"[ -]", r"(?:-|\s+)"), (" ?", r"\s*"), (" *", r"\s*"), (" ", r"\s+")):
+        pattern = pattern.replace(plain, wide)
+    return pattern
+
+
 def rules() -> list[tuple[str, int, str, str]]:
     """All rules as label, priority (0 first), keyword and pattern.
 
@@ -124,12 +133,14 @@ def rules() -> list[tuple[str, int, str, str]]:
     grants it, and for its bare name; clauses come last.
     """
     out = []
-    for label, (keyword, name) in NAMES.items():
+    for label, (keywords, name) in NAMES.items():
         tag = label.replace(".", r"\.")
         out.append((label, 0, "spdx", rf"spdx-license-identifier: *{tag}(?:-only|-or-later|-[0-9.]+)?(?![a-z0-9.-])"))
-        out.append((label, 1, keyword, _NOTICE + name))
-        out.append((label, 2, keyword, rf"(?<![a-z0-9]){name}"))
-    return out + [(label, 3, keyword, pattern) for label, (keyword, pattern) in CLAUSES.items()]
+        for keyword in keywords.split("|"):
+            out.append((label, 1, keyword, _NOTICE + name))
+            out.append((label, 2, keyword, rf"(?<![a-z0-9]){name}"))
+    out += [(label, 3, keyword, pattern) for label, (keyword, pattern) in CLAUSES.items()]
+    return [(label, priority, keyword, _any_space(pattern)) for label, priority, keyword, pattern in out]
 
 
 def _let(value: Column, use) -> Column:
@@ -174,7 +185,7 @@ def detections(text: Column) -> Column:
         return F.aggregate(F.array_sort(F.flatten(F.transform(fitting, lambda r: _spans(low, r)))), start, step, lambda a: a["kept"])
 
     low = F.lower(text)
-    gate = reduce(lambda a, b: a | b, (F.contains(low, F.lit(g)) for g in GATES))
+    gate = reduce(lambda a, b: a | b, (reduce(lambda a, b: a & b, (F.contains(low, F.lit(w)) for w in g.split())) for g in GATES))
     return F.coalesce(F.when(gate, _let(low, scan)), nothing)
 
 

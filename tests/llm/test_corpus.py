@@ -7,6 +7,8 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
+from re import _constants as parts
+from re import _parser as parser
 
 import numpy as np
 import pytest
@@ -122,6 +124,38 @@ def test_license_detection(spark):
     assert len(licenses.rules()) > 200
 
 
+def examples(tree):
+    """Texts that a parsed pattern matches, together taking every alternative; words are apart by a line break."""
+    made = [""]
+    for kind, value in tree:
+        if kind is parts.LITERAL:
+            new = [chr(value)]
+        elif kind is parts.IN:
+            new = ["\n  "] if value == [(parts.CATEGORY, parts.CATEGORY_SPACE)] else ["x"] if value[0][0] is parts.CATEGORY else [chr(v if k is parts.LITERAL else v[0]) for k, v in value]
+        elif kind is parts.BRANCH:
+            new = [x for branch in value[1] for x in examples(branch)]
+        elif kind is parts.SUBPATTERN:
+            new = examples(value[3])
+        elif kind is parts.MAX_REPEAT:
+            new = ([] if value[0] else [""]) + examples(value[2])
+        else:
+            assert kind is parts.ASSERT_NOT
+            new = [""]
+        made = [a + b for a in made for b in new]
+    return made
+
+
+def test_every_license_rule_finds_wrapped_mentions(spark):
+    notice = licenses._any_space(licenses._NOTICE)
+    texts = sorted({t for *_, pattern in licenses.rules() if not pattern.startswith(notice) for t in examples(parser.parse(pattern))})
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licenses.detections(F.col("text")).alias("found")).collect()
+    assert len(rows) > 500
+    assert [r["text"] for r in rows if not any(s["start"] == 0 and s["end"] == len(r["text"]) for s in r["found"])] == []
+    named = {"Mozilla Public\nLicense": "mpl-2.0", "Berkeley Software Distribution license": "bsd", "Creative Commons BY-SA": "cc-by-sa", "0BSD": "0bsd", "released under the\nMIT\tLicense": "mit"}
+    found = spark.createDataFrame(list(named.items()), "text string, label string").select("label", licenses.license_scan(F.col("text"))["labels"]).collect()
+    assert all(labels == [label] for label, labels in found)
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
