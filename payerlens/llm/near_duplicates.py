@@ -31,7 +31,6 @@ from payerlens.llm.shared import stored, texts_as_bytes
 
 BANDS, BAND_ROWS = 32, 4
 SIGNATURE_BITS = 1024
-HASH_BYTES = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = pa.struct([("n", pa.int64()), ("node", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
@@ -43,7 +42,7 @@ class _WordHashes(dict):
 
 
 def shingle_set(words: list[bytes], size: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """Distinct shingles of ``size`` words as sorted 40-bit hashes; fewer words make one shingle, none make no set."""
+    """Distinct shingles of ``size`` words as sorted 64-bit hashes; fewer words make one shingle, none make no set."""
     if not words:
         return np.zeros(0, np.uint64)
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -52,7 +51,7 @@ def shingle_set(words: list[bytes], size: int, hashes: dict[bytes, int]) -> np.n
     for i in range(size):
         mixed = (mixed ^ h[i : len(h) - size + 1 + i]) * _MIX
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed >> np.uint64(64 - 8 * HASH_BYTES))
+    return np.unique(mixed)
 
 
 def _permutations(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,16 +66,6 @@ def minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.
     return np.min([(factors * x[i : i + step] + shifts).min(1) for i in range(0, len(x), step)], axis=0)
 
 
-def _packed(shingles: np.ndarray) -> bytes:
-    return shingles.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-    wide[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
-    return wide.reshape(-1).view(np.uint64)
-
-
 def _sketch(text: Column, size: int) -> Column:
     hashes = _WordHashes()
 
@@ -91,7 +80,7 @@ def _sketch(text: Column, size: int) -> Column:
             if not len(own):
                 out.append({"n": 0})
                 continue
-            packed = _packed(own)
+            packed = own.tobytes()
             rows = minima(own, factors, shifts).reshape(BANDS, BAND_ROWS).astype(np.uint64)
             band = np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_ROWS):
@@ -109,7 +98,7 @@ def _signature(shingles: Column) -> Column:
     @arrow_udf("array<long>")
     def signature(sets: pa.Array) -> pa.Array:
         factors, shifts = _permutations(SIGNATURE_BITS, 21)
-        mixed = ((minima(_unpacked(s), factors, shifts) * np.uint32(0x9E3779B1)) >> np.uint32(31) for s in sets.to_pylist())
+        mixed = ((minima(np.frombuffer(s, np.uint64), factors, shifts) * np.uint32(0x9E3779B1)) >> np.uint32(31) for s in sets.to_pylist())
         return pa.array([np.packbits(bits.astype(bool)).view(np.int64).tolist() for bits in mixed], pa.list_(pa.int64()))
 
     return signature(shingles)
@@ -134,7 +123,7 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left.to_pylist(), right.to_pylist()):
-            both = np.sort(np.concatenate([_unpacked(x), _unpacked(y)]), kind="stable")
+            both = np.sort(np.frombuffer(x + y, np.uint64), kind="stable")
             shared = int((both[1:] == both[:-1]).sum())
             out.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(out, pa.bool_())

@@ -94,6 +94,11 @@ def test_near_duplicates_equal_brute_force(docs):
     assert Counter(map(tuple, near_duplicates.near_duplicates(docs, shingle_words=2).collect())) == want
 
 
+def test_shingles_of_very_long_texts_stay_distinct():
+    hashes = np.random.default_rng(2).integers(0, 2**64, 4_000_000, np.uint64)
+    assert len(near_duplicates.shingle_set(range(len(hashes)), 1, hashes)) == len(np.unique(hashes)) == len(hashes)
+
+
 def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(8)
     a, b, c, d = (sentence(rng, 80) for _ in range(4))
