@@ -1,48 +1,91 @@
 """Score texts with a probabilistic suffix tree and with smoothed word frequencies.
 
-A text is a sequence of words and a final end token.  The tree predicts the
-bytes of each word from the bytes before it, at most ``DEPTH``, back to the start
-of the word.  A context becomes a state only if it is frequent enough and if its
-next-byte distribution diverges enough from that of the context one byte
-shorter.  A state's distribution is smoothed with that of the next shorter state;
-scoring always starts from the longest state that ends at the current byte.
-
-As contexts end at the start of a word, a word has one probability wherever it
-stands.  So each distinct word is counted, learned from and scored once, and
-texts only add up the values of their words.
+A text is a sequence of lower-case words and a final end token.  As bytes, a space
+ends each word and a second one the text.  The tree predicts every byte from the
+``DEPTH`` bytes before it, also those of earlier words; spaces stand before the
+start.  A context becomes a state if it is frequent enough and if its next-byte
+distribution diverges enough from that of the context one byte shorter.  A
+state's distribution is smoothed with that of the next shorter state.
+
+A context and its next byte are one number, a gram.  All distinct grams and their
+probabilities are tables, so the tree grows with the texts it learns from.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlens.llm.shared import stored, texts_as_bytes
 
 DEPTH = 6
-LEAST_SHARE = 2e-5  # a state must cover this share of all bytes, so each length has at most 50,000 states
+LEAST_USES = 10  # how often a state must occur in the training texts
 LEAST_GAIN = 0.02  # nats by which a state must diverge from its shorter one
 SMOOTHING = 2.0
 ALPHABET = 251  # bytes that words are made of, and the space that ends a word
-PART_TOKENS = 5_000_000
+PART_TOKENS = 2_000_000
+CHUNK_BYTES = 4_000_000
 
 _ENCODED = pa.schema([
     ("part", pa.int64()), ("doc_id", pa.int64()), ("train", pa.bool_()), ("tokens", pa.binary()),
-    ("word", pa.binary()), ("number", pa.int32()), ("uses", pa.int64()),
+    ("word", pa.binary()), ("number", pa.int32()), ("gram", pa.int64()), ("uses", pa.int64()),
 ])
 
 
+def _chunks(texts: Iterable[list[bytes]]):
+    """Consecutive texts, given as words, as bytes in lists of about ``CHUNK_BYTES``."""
+    chunk, size = [], 0
+    for words in texts:
+        chunk.append(b" ".join(words) + b" ")
+        size += len(chunk[-1])
+        if size >= CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts with the ``DEPTH`` bytes before it as one number, and the index of its text."""
+    flat = np.frombuffer(b"".join(b" " * DEPTH + t for t in texts), np.uint8)
+    grams = np.zeros(len(flat) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        grams = (grams << 8) | flat[k : len(grams) + k]
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return grams[np.arange(len(owner)) + DEPTH * owner], owner
+
+
+def _gram_uses(texts: Iterable[list[bytes]], train: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the texts, and how often each occurs in those for training."""
+    grams, uses, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for chunk in _chunks(texts):
+        own, owner = _grams(chunk)
+        codes = np.sort((own << 1) | np.array(train[done : done + len(chunk)], np.int64)[owner])
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        grams.append(codes[first] >> 1)
+        uses.append(np.diff(first, append=len(codes)) * (codes[first] & 1))
+        done += len(chunk)
+    every, n = np.concatenate(grams), np.concatenate(uses)
+    order = np.argsort(every)
+    first = np.flatnonzero(np.diff(every[order], prepend=-1))
+    return every[order][first], np.add.reduceat(n[order], first)
+
+
 def _encoded(docs: DataFrame, training: Column) -> DataFrame:
-    """Texts as word numbers, in parts that have a vocabulary of their own, with the training uses of each word.
+    """Texts as word numbers, in parts that have a vocabulary and grams of their own, with the training uses of each word and gram.
 
     The end token is the empty word.
     """
 
+    def batch(n: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _ENCODED], schema=_ENCODED)
+
     def encode(batches):
         task, serial = TaskContext.get().partitionId(), 0
         numbers, texts, size = {}, [], 0
@@ -53,17 +96,16 @@ def _encoded(docs: DataFrame, training: Column) -> DataFrame:
             for _, train, ids in texts:
                 if train:
                     uses += np.bincount(ids, minlength=len(numbers))
-            n, m = len(texts), len(numbers)
-            empty = lambda k, t: pa.nulls(k, t)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key] * n, pa.int64()), pa.array([t[0] for t in texts], pa.int64()), pa.array([t[1] for t in texts], pa.bool_()),
-                 pa.array([t[2].tobytes() for t in texts], pa.binary()), empty(n, pa.binary()), empty(n, pa.int32()), empty(n, pa.int64())], schema=_ENCODED)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key] * m, pa.int64()), empty(m, pa.int64()), empty(m, pa.bool_()), empty(m, pa.binary()),
-                 pa.array(list(numbers), pa.binary()), pa.array(np.arange(m, dtype=np.int32)), pa.array(uses)], schema=_ENCODED)
-
-        for batch in batches:
-            for doc, train, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), texts_as_bytes(batch[2])):
+            n, m, words = len(texts), len(numbers), list(numbers)
+            yield batch(n, part=[key] * n, doc_id=[t[0] for t in texts], train=[t[1] for t in texts], tokens=[t[2].tobytes() for t in texts])
+            yield batch(m, part=[key] * m, word=words, number=np.arange(m, dtype=np.int32), uses=uses)
+            grams, uses = _gram_uses(([words[i] for i in t[2].tolist()] for t in texts), [bool(t[1]) for t in texts])
+            for i in range(0, len(grams), 200_000):
+                some = grams[i : i + 200_000]
+                yield batch(len(some), part=np.full(len(some), key), gram=some, uses=uses[i : i + 200_000])
+
+        for rows in batches:
+            for doc, train, text in zip(rows[0].to_pylist(), rows[1].to_pylist(), texts_as_bytes(rows[2])):
                 words = text.lower().split()
                 words.append(b"")
                 texts.append((doc, train, np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))))
@@ -74,126 +116,29 @@ def _encoded(docs: DataFrame, training: Column) -> DataFrame:
         if texts:
             yield from part()
 
-    schema = "part long, doc_id long, train boolean, tokens binary, word binary, number int, uses long"
+    schema = "part long, doc_id long, train boolean, tokens binary, word binary, number int, gram long, uses long"
     return stored(docs.select(F.col("doc_id").cast("long"), training, "text").mapInArrow(encode, schema), "encoded-texts")
 
 
-def _steps(words: list[bytes]):
-    """For each context length: the contexts before every byte of every word, the byte, and the index of its word.
-
-    A word is framed by spaces; its last byte is the space that ends it.  A
-    context is coded as its length followed by its bytes.
-    """
-    lengths = np.array([len(w) for w in words], np.int64)
-    flat = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), lengths + 2)
-    place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths + 2) - lengths - 2, lengths + 2)
-    for k in range(DEPTH + 1):
-        at = np.flatnonzero(place >= max(k, 1))
-        context = np.full(len(at), k, np.uint64)
-        for back in range(k, 0, -1):
-            context = (context << np.uint64(8)) | flat[at - back]
-        yield k, context, flat[at], owner[at], at
-
-
-def _context_counts(words: DataFrame) -> DataFrame:
-    """How often each byte follows each context in the training words (``word``, ``uses``)."""
-
-    def count(batches):
-        for batch in batches:
-            uses = batch[1].to_numpy().astype(np.float64)
-            for _, context, byte, owner, _ in _steps(batch[0].to_pylist()):
-                keys, inverse = np.unique((context << np.uint64(8)) | byte, return_inverse=True)
-                n = np.bincount(inverse, uses[owner], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(8)).view(np.int64)), pa.array((keys & np.uint64(255)).astype(np.int32)), pa.array(n)], ["context", "byte", "n"])
-
-    counts = words.where("uses > 0").select("word", "uses").mapInArrow(count, "context long, byte int, n long")
-    return stored(counts.groupBy("context", "byte").agg(F.sum("n").alias("n")), "context-counts")
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """Sorted state codes with their back-off weight, and sorted (state, byte) codes with their log10 probability."""
-
-    states: np.ndarray
-    backoff: np.ndarray
-    entries: np.ndarray
-    log10: np.ndarray
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its end."""
-        if not words:
-            return np.zeros(0)
-        n = sum(len(w) + 2 for w in words)
-        total, open_ = np.zeros(n), np.ones(n, bool)
-        owners = np.zeros(n, np.int64)
-        for k, context, byte, owner, at in reversed(list(_steps(words))):
-            owners[at] = owner
-            if len(self.states):
-                state = np.minimum(np.searchsorted(self.states, context), len(self.states) - 1)
-                here = open_[at] & (self.states[state] == context)
-                at, state, key = at[here], state[here], (context[here] << np.uint64(8)) | byte[here]
-                entry = np.minimum(np.searchsorted(self.entries, key), len(self.entries) - 1)
-                seen = self.entries[entry] == key
-                total[at] += np.where(seen, self.log10[entry], self.backoff[state])
-                open_[at[seen]] = False
-        starts = np.cumsum([0] + [len(w) + 2 for w in words[:-1]])
-        open_[starts] = False
-        total[open_] -= np.log10(ALPHABET)
-        return np.add.reduceat(total, starts)
-
-
-def build_tree(context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> SuffixTree:
-    """Smooth the states' counts, shortest states first, each with the next shorter state."""
-    context, byte = context.astype(np.uint64), byte.astype(np.uint64)
-    states, inverse = np.unique(context, return_inverse=True)
-    totals = np.bincount(inverse, n, len(states))
-    backoff = np.log10(SMOOTHING / (totals + SMOOTHING))
-    keys = (context << np.uint64(8)) | byte
-    order = np.argsort(keys)
-    keys, n, inverse = keys[order], n[order], inverse[order]
-    known: dict[int, float] = {}
-    at = {int(s): float(b) for s, b in zip(states, backoff)}
-    log10 = np.empty(len(keys))
-    for i, (key, count, total) in enumerate(zip(keys.tolist(), n.tolist(), totals[inverse].tolist())):
-        # Codes sort by context length, so shorter states are done already.
-        state, symbol, weight, below = key >> 8, key & 255, 0.0, -np.log10(ALPHABET)
-        length = state.bit_length() and _length(state)
-        while length > 0:
-            length -= 1
-            state = (length << (8 * length)) | (state & ((1 << (8 * length)) - 1))
-            if (value := known.get((state << 8) | symbol)) is not None:
-                below = value
-                break
-            weight += at.get(state, 0.0)
-        known[key] = log10[i] = np.log10((count + SMOOTHING * 10 ** (weight + below)) / (total + SMOOTHING))
-    return SuffixTree(states, backoff, keys, log10)
-
-
-def _length(state: int) -> int:
-    """Length of a coded context: the number k for which the code starts with k before k bytes."""
-    return next((k for k in range(DEPTH, 0, -1) if state >> (8 * k) == k), 0)
-
-
-def learn(words: DataFrame) -> SuffixTree:
-    """Learn the tree from training words (``word``, ``uses``)."""
-    counts = _context_counts(words)
-    every = counts.where("context = 0").agg(F.sum("n")).first()[0] or 0
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * every)
-    frequent = stored(counts.join(totals, "context"), "frequent-contexts")
-    # The shorter context lacks the first byte: code = length, then the bytes.
-    length = F.greatest(*(F.when(F.shiftright("context", 8 * k) == k, k).otherwise(0) for k in range(DEPTH + 1)))
-    shorter = F.expr(f"CASE {' '.join(f'WHEN k = {k} THEN {k - 1} * {256 ** (k - 1)} + context % {256 ** (k - 1)}' for k in range(1, DEPTH + 1))} END")
-    longer = frequent.withColumn("k", length).withColumn("parent", shorter)
-    parent = frequent.select(F.col("context").alias("parent"), "byte", (F.col("n") / F.col("total")).alias("q"))
-    p = F.col("n") / F.col("total")
-    kept = (
-        longer.join(parent, ["parent", "byte"], "left")
-        .groupBy("context").agg(F.sum(p * F.log(p / F.coalesce("q", p))).alias("gain"), F.max("k").alias("k"))
-        .where((F.col("gain") >= LEAST_GAIN) | (F.col("k") == 0)).select("context")
-    )
-    rows = frequent.join(kept, "context").select("context", "byte", "n").toArrow()
-    return build_tree(*(rows[c].to_numpy() for c in ("context", "byte", "n")))
+def learn(grams: DataFrame) -> DataFrame:
+    """The probability ``p`` of the last byte of every ``gram`` after the others, learned from the grams' training ``uses``."""
+    shortened = lambda k: F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
+    levels = [stored(grams.groupBy("gram").agg(F.sum("uses").alias("n")), "gram-uses")]
+    for k in reversed(range(DEPTH)):
+        levels.insert(0, stored(levels[0].groupBy(shortened(k).alias("gram")).agg(F.sum("n").alias("n")), "gram-uses"))
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    shorter = None
+    for k, level in enumerate(levels):
+        rows = level.withColumn("total", F.sum("n").over(context)).withColumn("share", F.col("n") / F.nullif("total", F.lit(0)))
+        if shorter is None:
+            rows = rows.withColumn("below", F.lit(1 / ALPHABET)).withColumn("state", F.lit(True))
+        else:
+            rows = rows.withColumn("_shorter", shortened(k - 1)).join(shorter, "_shorter")
+            gain = F.sum(F.when(F.col("n") > 0, F.col("share") * F.log(F.col("share") / F.col("shorter_share")))).over(context)
+            rows = rows.withColumn("state", (F.col("total") >= LEAST_USES) & (gain >= LEAST_GAIN))
+        p = F.when(F.col("state"), (F.col("n") + SMOOTHING * F.col("below")) / (F.col("total") + SMOOTHING)).otherwise(F.col("below"))
+        shorter = rows.select(F.col("gram").alias("_shorter"), F.col("share").alias("shorter_share"), p.alias("below"))
+    return shorter.select(F.col("_shorter").alias("gram"), F.col("below").alias("p"))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -208,29 +153,32 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     vocabulary = encoded.where("word IS NOT NULL")
     words = stored(vocabulary.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
     tokens, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
-    tree = learn(words)
     smoothed = tokens + 0.5 * (distinct + 1)
-
-    def score(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(tree.score(batch[0].to_pylist()))], ["word", "uses", "score"])
-
-    scored = words.mapInArrow(score, "word binary, uses long, score double")
-    values = vocabulary.select("part", "word", "number").join(scored, "word").select("part", "number", "uses", "score")
+    grams = encoded.where("gram IS NOT NULL").select("part", "gram", "uses")
+    scored = grams.select("part", "gram").join(learn(grams), "gram").select("part", "gram", F.log10("p").alias("score"))
+    values = vocabulary.select("part", "word", "number").join(words, "word").unionByName(scored, allowMissingColumns=True)
     texts = encoded.where("tokens IS NOT NULL").select(F.col("part").alias("text_part"), "doc_id", "train", "tokens")
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        order = np.argsort(values["number"].to_numpy())
-        uses, score = values["uses"].to_numpy()[order], values["score"].to_numpy()[order]
+        known = values.filter(pc.is_valid(values["number"])).select(["number", "word", "uses"]).sort_by("number")
+        vocabulary, uses = known["word"].to_pylist(), known["uses"].to_numpy()
+        tree = values.filter(pc.is_valid(values["gram"])).select(["gram", "score"])
+        order = np.argsort(tree["gram"].to_numpy())
+        grams, log10 = tree["gram"].to_numpy()[order], tree["score"].to_numpy()[order]
         base = np.log10((uses + 0.5) / smoothed)
         rows = [np.frombuffer(t, np.int32) for t in texts["tokens"].to_pylist()]
+        score = [np.zeros(0)]
+        for chunk in _chunks([vocabulary[i] for i in r.tolist()] for r in rows):
+            own, owner = _grams(chunk)
+            order = np.argsort(own)  # neighbours are found faster
+            score.append(np.bincount(owner[order], log10[np.searchsorted(grams, own[order])], len(chunk)))
         return pa.table({
             "doc_id": texts["doc_id"], "train": texts["train"],
             "n_tokens": pa.array([len(r) for r in rows], pa.int64()),
             "n_known": pa.array([int((uses[r] > 0).sum()) for r in rows], pa.int64()),
             "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
             "base_score": pa.array([float(base[r].sum()) for r in rows], pa.float64()),
-            "score": pa.array([float(score[r].sum()) for r in rows], pa.float64()),
+            "score": pa.array(np.concatenate(score), pa.float64()),
         })
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

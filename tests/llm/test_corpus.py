@@ -210,12 +210,42 @@ def test_word_frequency_scores(docs):
     assert all(r["score"] < 0 and r["train_tokens"] == total for r in got)
 
 
+def tree_scores(spark, train, others):
+    rows = [(i, t, "train", 0.0) for i, t in enumerate(train)] + [(len(train) + i, t, "other", 0.0) for i, t in enumerate(others)]
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, EMPTY), F.col("source") == "train").where("NOT train")
+    return {rows[r["doc_id"]][1]: r["score"] for r in got.collect()}
+
+
 def test_suffix_tree_is_a_distribution(spark):
-    words = spark.createDataFrame([(b"ab", 50), (b"aab", 20), (b"b", 30), (b"", 40)], "word binary, uses long")
-    tree = suffix_tree.learn(words)
-    short = [bytes(w) for w in ([], *([a] for a in b"abz"), *([a, b] for a in b"ab" for b in b"ab"), *([a, b, c] for a in b"ab" for b in b"ab" for c in b"ab"))]
-    total = (10 ** tree.score(short)).sum()
-    assert 0.85 < total <= 1 + 1e-9 and tree.score([b"ab"])[0] > tree.score([b"ba"])[0]
+    short = ["", *"abz", *(a + b for a in "ab" for b in "ab"), *(a + b + c for a in "ab" for b in "ab" for c in "ab")]
+    scores = tree_scores(spark, ["ab"] * 50 + ["aab"] * 20 + ["b"] * 30 + [""] * 40, short)
+    assert 0.85 < sum(10**x for x in scores.values()) <= 1 + 1e-9 and scores["ab"] > scores["ba"]
+
+
+def test_suffix_tree_equals_plain_python_and_learns_rare_contexts_and_word_order(spark):
+    rng = random.Random(9)
+    train = [sentence(rng, 4000) for _ in range(60)] + ["xylem jumps"] * 15
+    others = ["xylem jumps", "jumps xylem", "melyx jumps", "the cat", "", "new\tWords"]
+    counts = defaultdict(Counter)
+    frame = lambda t: " " * 6 + " ".join([*t.lower().split(), ""]) + " "
+    for text in map(frame, train):
+        for i in range(6, len(text)):
+            for k in range(7):
+                counts[text[i - k : i]][text[i]] += 1
+
+    def chance(context, byte):
+        own = counts[context]
+        total = sum(own.values())
+        if not context:
+            return (own[byte] + 2 / 251) / (total + 2)
+        below, shorter = chance(context[1:], byte), counts[context[1:]]
+        gain = sum(n / total * np.log(n / total * sum(shorter.values()) / shorter[b]) for b, n in own.items() if n)
+        return (own[byte] + 2 * below) / (total + 2) if total >= 10 and gain >= 0.02 else below
+
+    want = {t: sum(np.log10(chance(f[i - 6 : i], f[i])) for i in range(6, len(f))) for t in others for f in [frame(t)]}
+    got = tree_scores(spark, train, others)
+    assert got == pytest.approx(want)
+    assert got["xylem jumps"] > got["jumps xylem"] + 3 and got["xylem jumps"] > got["melyx jumps"] + 3
 
 
 def test_toxicity_finds_inserted_characters():
