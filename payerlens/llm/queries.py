@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlens.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_ranking, quality_rules, secrets, suffix_tree, toxicity
+from payerlens.llm import collocations, decontamination, embedding_duplicates, licenses, manifest, near_duplicates, packing, personal_data, quality_ranking, quality_rules, secrets, suffix_tree, toxicity
 from payerlens.llm.shared import in_fold, labelled_sample
 
 SEQUENCE_TOKENS = 1024
@@ -106,3 +106,34 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents over two-word shingles; the smallest id of a group is kept."""
     groups = near_duplicates.near_duplicates(_table(spark, base, "documents"), shingle_words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def prove_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Digest, proof and verification of every document against the table's root.
+
+    To show that changes are found, a third of the rows, chosen by the checksum of their
+    id, are verified with their text in lower case.
+    """
+    docs = _table(spark, base, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = F.when(changed, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    digest = lambda text: manifest.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    proved = manifest.prove(docs.select("doc_id", "lang", digest(F.col("text")).alias("digest"), digest(received).alias("received")))
+    return proved.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(F.col("received"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def group_near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels; the smallest id of a group is kept."""
+    groups = embedding_duplicates.near_duplicate_vectors(_table(spark, base, "embeddings"), 0.93)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def mine_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, base, "documents"))
