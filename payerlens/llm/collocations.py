@@ -1,11 +1,11 @@
 """Phrases whose words occur together far more often than apart.
 
-Phrases are counted by length.  Every task cuts its texts into runs of about two
-million words, sorts a run's phrases and writes them once each with their count, in order
-of their first word.  Spark adds the runs up.  A phrase cannot occur more often than its
-parts, so a longer phrase is only written where both phrases one word shorter reach the least
-count.  A bit filter of fixed size says so; it never turns a frequent phrase away, so counts
-stay exact however full it gets.
+Phrases are counted by length.  Every task cuts its texts into runs of about 16 MB and
+writes each distinct phrase of a run once with its count, in order of its words.  Runs are
+dealt into buckets by phrase, and each bucket adds up its parts of all runs.  A phrase
+cannot occur more often than its parts, so a longer phrase is only written where both
+phrases one word shorter reach the least count.  A bit filter of fixed size says so; it never
+turns a frequent phrase away, so counts stay exact however full it gets.
 
 The streams of counts are then read in two orders.  Sorted by first part, they meet the
 counts of the left parts; sorted by last part, those of the right parts.  Longer phrases meet
@@ -15,8 +15,8 @@ loaded into a hash table.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,111 +27,162 @@ from pyspark.sql.functions import arrow_udf
 
 from payerlens.llm.shared import stored, texts_as_bytes
 
-RUN_WORDS = 2_000_000
+RUN_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 FILTER_BITS = 2**27
 NO_LANGUAGE = "und"
 RANK_PARTS = 64
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_PARTS = "lang string, bucket long, phrases binary, uses binary"
 _COUNTS = "lang string, phrase string, uses long"
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words in lower case with ``.`` wherever a piece ends; words are cut at spaces and tabs."""
-    return text.lower().translate(_TO_BREAK).replace(b".", b" . ").split()
+def marked(text: bytes) -> bytes:
+    """The text in lower case, with a word ``.`` wherever a piece ends."""
+    return text.lower().translate(_TO_BREAK).replace(b".", b" . ")
 
 
-def _word_hashes(words: list[bytes], lang: str) -> np.ndarray:
-    salt = hashlib.blake2b(lang.encode(), digest_size=16).digest()
-    return np.array([int.from_bytes(hashlib.blake2b(w, digest_size=8, salt=salt).digest(), "little") for w in words], np.uint64)
+def words_of(text: bytes) -> pa.Array:
+    """The words between spaces and tabs of a marked text."""
+    data = np.frombuffer(text, np.uint8)
+    gap = (data == 32) | (data == 9)
+    starts = ~gap
+    starts[1:] &= gap[:-1]
+    inside = ~gap
+    offsets = np.append(np.flatnonzero(starts[inside]), inside.sum()).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
 
 
-def _slots(hashes: list[np.ndarray]) -> np.ndarray:
-    """The filter bit of each phrase, from the hashes of its first, second and further words."""
+def _hashes(words: pa.Array, lang: str) -> np.ndarray:
+    salt = crc32(lang.encode())
+    return np.fromiter((crc32(w, salt) for w in words.to_pylist()), np.uint64, len(words))
+
+
+def _mixed(hashes: list[np.ndarray]) -> np.ndarray:
+    """One number per phrase from the hashes of its first, second and further words."""
     mixed = np.full(len(hashes[0]), len(hashes), np.uint64)
     for h in hashes:
         mixed = (mixed ^ h) * _MIX
         mixed ^= mixed >> np.uint64(31)
-    return (mixed % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def _frequent(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
+    return mixed
 
 
-class _Ids(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = len(self)
-        return value
+def _slots(hashes: list[np.ndarray]) -> np.ndarray:
+    return (_mixed(hashes) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def count_run(ids: np.ndarray, words: list[bytes], size: int, lang: str, bits: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
-    """The distinct phrases of ``size`` words in a run, in order of their words, and how often each occurs.
+def count_run(text: bytes, size: int, lang: str, bits: np.ndarray | None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct phrases of ``size`` words in a marked text in order of their words, their counts, and a number to deal them out by.
 
-    ``ids`` are places in ``words``, whose first entry stands for breaks.  With
-    ``bits``, only phrases whose two parts one word shorter are in the filter are counted.
+    With ``bits``, only phrases whose two parts one word shorter are in the filter are counted.
     """
-    order = sorted(range(1, len(words)), key=words.__getitem__)
-    rank = np.zeros(len(words), np.int64)
-    rank[order] = np.arange(1, len(words))
-    ids, sorted_words = rank[ids], [b"", *(words[i] for i in order)]
+    coded = words_of(text).dictionary_encode()
+    ids, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     whole = np.ones(max(0, len(ids) - size + 1), bool)
+    ends = pc.equal(words, pa.scalar(b".", pa.binary())).to_numpy(zero_copy_only=False)[ids]
     for k in range(size):
-        whole &= ids[k : len(ids) - size + 1 + k] > 0
+        whole &= ~ends[k : len(ids) - size + 1 + k]
     starts = np.flatnonzero(whole)
-    if bits is not None and len(starts):
-        hashes = _word_hashes(sorted_words, lang)
-        for shift in (0, 1):
-            starts = starts[_frequent(bits, _slots([hashes[ids[starts + shift + k]] for k in range(size - 1)]))]
-    key = ids[starts]
+    hashes = _hashes(words, lang)
+    for shift in (0, 1) if bits is not None else ():
+        slots = _slots([hashes[ids[starts + shift + k]] for k in range(size - 1)])
+        starts = starts[(bits[slots >> 3] >> (slots & 7)) & 1 == 1]
+
+    # Number the words that are left in their own order, so that sorted numbers are sorted phrases.
+    used = np.zeros(len(words), bool)
+    for k in range(size):
+        used[ids[starts + k]] = True
+    used = np.flatnonzero(used)
+    used = used[pc.array_sort_indices(words.take(pa.array(used))).to_numpy()]
+    rank = np.zeros(len(words), np.int64)
+    rank[used] = np.arange(len(used))
+    key, found = rank[ids[starts]], []
     for k in range(1, size):
         if k > 1:
-            _, key = np.unique(key, return_inverse=True)
-        key = key * len(words) + ids[starts + k]
-    _, first, uses = np.unique(key, return_index=True, return_counts=True)
-    table = pa.array(sorted_words, pa.binary())
-    columns = [table.take(pa.array(ids[starts[first] + k])) for k in range(size)]
-    phrases = columns[0] if size == 1 else pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.binary()))
-    return phrases.cast(pa.string()), uses
-
-
-def _counted(size: int, bits: np.ndarray | None):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, runs, held = _Ids({b".": 0}), {}, 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            words = list(ids)
-            for lang, parts in runs.items():
-                phrases, uses = count_run(np.concatenate(parts), words, size, lang, bits)
-                for at in range(0, len(phrases), 50_000):
-                    part = phrases.slice(at, 50_000)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), part, pa.array(uses[at : at + 50_000], pa.int64())], ["lang", "phrase", "uses"])
-
+            distinct, key = np.unique(key, return_inverse=True)
+            found.append(distinct)
+        key = key * len(used) + rank[ids[starts + k]]
+    key, uses = np.unique(key, return_counts=True)
+    columns = []
+    for _ in range(1, size):
+        key, last = np.divmod(key, len(used)) if len(used) else (key, key)
+        columns.insert(0, used[last])
+        if found:
+            key = found.pop()[key]
+    columns.insert(0, used[key])
+    parts = [words.take(pa.array(c)) for c in columns]
+    phrases = parts[0] if size == 1 else pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
+    return phrases, uses, _mixed([hashes[c] for c in columns]) >> np.uint64(24)
+
+
+def _runs(size: int, bits: np.ndarray | None, buckets: int):
+    def parts(texts: list[bytes], lang: str) -> Iterator[pa.RecordBatch]:
+        phrases, uses, deal = count_run(b" . ".join(texts), size, lang, bits)
+        bucket = (deal % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        present, starts = np.unique(bucket[order], return_index=True)
+        offsets = np.append(starts, len(order))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), phrases.take(pa.array(order))), b"\n")
+        counts = [uses[order[a:b]].tobytes() for a, b in zip(offsets, offsets[1:])]
+        for at in range(0, len(present), 100):
+            some = present[at : at + 100]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(some), pa.string()), pa.array(some), joined.slice(at, 100), pa.array(counts[at : at + 100], pa.binary())],
+                ["lang", "bucket", "phrases", "uses"],
+            )
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[bytes]] = {}
+        size_held = 0
         for batch in batches:
             for text, lang in zip(texts_as_bytes(batch["text"]), batch["lang"].to_pylist()):
-                found = tokens(text)
-                runs.setdefault(lang, []).append(np.fromiter(map(ids.__getitem__, found), np.int64, len(found)))
-                runs[lang].append(np.zeros(1, np.int64))
-                held += len(found)
-                if held >= RUN_WORDS:
-                    yield from flush()
-                    ids, runs, held = _Ids({b".": 0}), {}, 0
-        yield from flush()
+                held.setdefault(lang, []).append(marked(text))
+                size_held += len(text)
+                if size_held >= RUN_BYTES:
+                    while held:
+                        lang, texts = held.popitem()
+                        yield from parts(texts, lang)
+                    size_held = 0
+        while held:
+            lang, texts = held.popitem()
+            yield from parts(texts, lang)
+
+    return runs
+
+
+def _added(least_uses: int):
+    """Add up a bucket's parts; a row without a phrase has the sum of all counts."""
+
+    def added(table: pa.Table) -> pa.Table:
+        phrases = pc.list_flatten(pc.split_pattern(table["phrases"], "\n"))
+        uses = np.frombuffer(b"".join(table["uses"].to_pylist()), np.int64)
+        total = pa.table({"phrase": pa.array([None], pa.string()), "uses": pa.array([uses.sum()], pa.int64())})
+        sums = pa.table({"phrase": phrases, "uses": uses}).group_by("phrase", use_threads=False).aggregate([("uses", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["uses_sum"], least_uses))
+        frequent = pa.table({"phrase": sums["phrase"].cast(pa.string()), "uses": sums["uses_sum"]})
+        out = pa.concat_tables([total, frequent])
+        return out.add_column(0, "lang", pa.array([table["lang"][0].as_py()] * len(out), pa.string()))
 
-    return counted
+    return added
 
 
-def _filter_bits(frequent: DataFrame) -> np.ndarray:
+def _counts(texts: DataFrame, size: int, bits: np.ndarray | None, buckets: int, least_uses: int) -> DataFrame:
+    """Phrases of ``size`` words with at least ``least_uses`` uses, and rows without a phrase that add up to all counted."""
+    parts = texts.mapInArrow(_runs(size, bits, buckets), _PARTS)
+    return stored(parts.groupBy("lang", "bucket").applyInArrow(_added(least_uses), _COUNTS), "phrases")
+
+
+def _filter_bits(frequent: DataFrame, size: int) -> np.ndarray:
     """A bit for each phrase of ``frequent``, put together by Spark in pieces of 4 KB."""
 
     @arrow_udf("long")
     def slot(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-        out = []
-        for lang, phrase in zip(langs.to_pylist(), phrases.to_pylist()):
-            hashes = _word_hashes(phrase.encode().split(b" "), lang)
-            out.append(int(_slots([h[None] for h in hashes])[0]))
-        return pa.array(out, pa.int64())
+        salts = [crc32(lang.encode()) for lang in langs.to_pylist()]
+        hashes = [[crc32(w, salt) for w in phrase.split(b" ")] for salt, phrase in zip(salts, texts_as_bytes(phrases))]
+        columns = np.array(hashes, np.uint64).reshape(len(hashes), size).T
+        return pa.array(_slots(list(columns)), pa.int64())
 
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     slots = frequent.select(slot("lang", "phrase").alias("slot"))
@@ -141,10 +192,6 @@ def _filter_bits(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
-def _counts(texts: DataFrame, size: int, bits: np.ndarray | None) -> DataFrame:
-    return texts.mapInArrow(_counted(size, bits), _COUNTS).groupBy("lang", "phrase").agg(F.sum("uses").alias("uses"))
-
-
 def _words(first: Column | int, count: Column | int) -> Column:
     return F.array_join(F.slice("words", first, count), " ")
 
@@ -159,12 +206,14 @@ def collocations(docs: DataFrame, max_words: int = 3, least_uses: int = 10, abso
     are empty, a null language is ``und``; texts without words give no rows.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    single = stored(_counts(texts, 1, None), "words")
-    totals = single.groupBy("lang").agg(F.sum("uses").alias("n"))
-    by_size = [single.where(F.col("uses") >= least_uses)]
+    # Buckets grow in number with the texts, not in size.
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    single = _counts(texts, 1, None, buckets, least_uses)
+    totals = single.where("phrase is null").groupBy("lang").agg(F.sum("uses").alias("n"))
+    by_size = [single.where("phrase is not null")]
     for size in range(2, max_words + 1):
-        counted = _counts(texts, size, _filter_bits(by_size[-1]))
-        by_size.append(stored(counted.where(F.col("uses") >= least_uses), "phrases"))
+        bits = _filter_bits(by_size[-1], size - 1)
+        by_size.append(_counts(texts, size, bits, buckets, least_uses).where("phrase is not null"))
     streams = by_size[0]
     for more in by_size[1:]:
         streams = streams.unionByName(more)

@@ -36,9 +36,10 @@ def plain(rows, least, absorb, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("run_words", [50, 2_000_000])
-def test_phrases_match_a_plain_count(spark, monkeypatch, run_words):
-    monkeypatch.setattr(collocations, "RUN_WORDS", run_words)
+@pytest.mark.parametrize("run_bytes", [300, 16_000_000])
+def test_phrases_match_a_plain_count(spark, monkeypatch, run_bytes):
+    monkeypatch.setattr(collocations, "RUN_BYTES", run_bytes)
+    monkeypatch.setattr(collocations, "BUCKET_BYTES", 20 * run_bytes)
     rng = random.Random(4)
     made = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
     rows = [(made(rng.randint(1, 60)), rng.choice(["en", "de", None])) for _ in range(80)]
@@ -49,13 +50,12 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, run_words):
 
 
 def test_a_full_filter_only_costs_time():
-    words = [b".", b"b", b"a"]
-    ids = np.array([1, 2, 0, 1, 2, 1])
+    text = collocations.marked(b"b\tA. B a b")
     full = np.full(collocations.FILTER_BITS // 8, 255, np.uint8)
     for bits in (None, full):
-        phrases, uses = collocations.count_run(ids, words, 2, "en", bits)
-        assert dict(zip(phrases.to_pylist(), uses)) == {"a b": 1, "b a": 2}
-    assert len(collocations.count_run(ids, words, 2, "en", full * 0)[0]) == 0
+        phrases, uses, _ = collocations.count_run(text, 2, "en", bits)
+        assert list(zip(phrases.to_pylist(), uses)) == [(b"a b", 1), (b"b a", 2)]
+    assert len(collocations.count_run(text, 2, "en", full * 0)[0]) == 0
 
 
 def test_no_rows_give_no_phrases(spark):
