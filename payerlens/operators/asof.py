@@ -1,4 +1,4 @@
-"""As-of lookup: for each probe row, the latest event of the same entity at or before the probe's time.
+"""As-of lookup: for each probe row, the latest event of the same entity up to the probe's time, or the next one after it.
 
 Probes and events are unioned and sorted per entity; ``last(..., ignorenulls)``
 over the running frame carries the latest event forward to every probe.  This
@@ -38,3 +38,18 @@ def asof_latest(
     w = Window.partitionBy("_by").orderBy("_t", "_kind", "_tb", "_v").rowsBetween(Window.unboundedPreceding, 0)
     carried = ev.unionByName(pr).withColumn("_latest", F.last("_v", ignorenulls=True).over(w))
     return carried.where(F.col("_kind") == 1).select(F.col("_by").alias(by), F.col("_t").alias(probe_time), F.col("_latest").alias(out))
+
+
+def asof_next(probes: DataFrame, events: DataFrame, by: list[str], probe_time: str, event_time: str, out: str) -> DataFrame:
+    """Distinct (``by``, ``probe_time``) of ``probes`` with ``out`` = the date of the first event after the probe's day.
+
+    Both sides are reduced to their distinct days first, so an entity never has
+    more rows than there are days, however many probes and events fall on them.  Rows with
+    NULL keys or dates are left out.
+    """
+    days = lambda df, time, is_event: df.select(*by, F.col(time).alias("_t")).dropna().distinct().withColumn("_event", F.lit(is_event))
+    # Latest first; on a shared day the probe comes before the event, so it doesn't see it.
+    w = Window.partitionBy(*by).orderBy(F.desc("_t"), "_event").rowsBetween(Window.unboundedPreceding, 0)
+    both = days(events, event_time, True).unionByName(days(probes, probe_time, False))
+    seen = both.withColumn(out, F.last(F.when(F.col("_event"), F.col("_t")), ignorenulls=True).over(w))
+    return seen.where(~F.col("_event")).select(*by, F.col("_t").alias(probe_time), out)

@@ -89,10 +89,15 @@ def evidence_from(coded: DataFrame, names: list[str], year: int, lookback: int |
     0 means the year only, 99 any earlier date, and n the n calendar years
     ending with ``year``; ``lookback`` overrides the code set's own value.
     """
+    return dated_evidence(coded, names, year, lookback).select("member_id").distinct()
+
+
+def dated_evidence(coded: DataFrame, names: list[str], year: int, lookback: int | None = None) -> DataFrame:
+    """The (member_id, service_date) rows behind :func:`evidence_from`."""
     lb = F.lit(lookback) if lookback is not None else F.col("lookback_years")
     first_year = F.when(lb == 0, F.lit(year)).when(lb >= 99, F.lit(None)).otherwise(F.lit(year) - lb + 1)
     inside = first_year.isNull() | (F.col("service_date") >= F.make_date(first_year, F.lit(1), F.lit(1)))
-    return coded.where(F.col("code_set").isin(list(names)) & inside).select("member_id").distinct()
+    return coded.where(F.col("code_set").isin(list(names)) & inside).select("member_id", "service_date")
 
 
 def evidence(

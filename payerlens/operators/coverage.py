@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 
 def covered_days(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
-    """Per key: number of fills and days of ``year`` covered.
+    """Per key: number of fills and days of ``year`` covered, from :func:`covered_by_month`."""
+    return covered_by_month(fills, keys, year).groupBy(*keys).agg(
+        F.sum("fills").alias("fills"), F.sum("covered_days").cast("int").alias("covered_days"), F.first("days_in_year").alias("days_in_year")
+    )
+
+
+def covered_by_month(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
+    """Per key and ``fill_month``: number of fills and the days of ``year`` that they cover.
+
+    A fill's days count under the month of the fill, also those in later months.
 
     ``fills`` has ``fill_date`` (inside the year), ``days_supply`` (> 0) and
     ``rx_id``; each row is one distinct fill.  Days past 31 December are lost.
@@ -49,7 +58,7 @@ def covered_days(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
     m = F.greatest(F.col("_off_m"), F.col("_lm") - F.col("_off_c"))
     e = c + m
     cover = F.greatest(F.lit(0).cast("long"), F.least(e, n) - (e - F.col("_s")))
-    return joined.groupBy(*keys).agg(
+    return joined.groupBy(*keys, F.col("_b").alias("fill_month")).agg(
         F.count(F.lit(1)).alias("fills"),
         F.sum(cover).cast("int").alias("covered_days"),
         F.first(n).cast("int").alias("days_in_year"),

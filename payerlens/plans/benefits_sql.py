@@ -130,8 +130,8 @@ chk AS (
          WHEN service = 'pap_test' THEN age BETWEEN 21 AND 65 ELSE true END AS age_ok,
     CASE WHEN NOT known OR gender IS NULL THEN NULL
          WHEN service IN ('mammogram', 'pap_test') THEN gender = 'F' ELSE true END AS sex_ok,
-    CASE WHEN service_date IS NULL THEN NULL ELSE NOT EXISTS (
-      SELECT 1 FROM r o WHERE o.member_id = q.member_id AND o.service = q.service AND o.service_date IS NOT NULL
+    CASE WHEN service_date IS NULL OR member_id IS NULL THEN NULL ELSE NOT EXISTS (
+      SELECT 1 FROM r o WHERE o.member_id = q.member_id AND o.service = q.service AND o.claim_id <> q.claim_id
         AND (o.service_date < q.service_date OR (o.service_date = q.service_date AND o.claim_id < q.claim_id))
         AND CASE q.service WHEN 'colonoscopy' THEN o.service_date > q.service_date - INTERVAL 10 YEAR
                            WHEN 'pap_test' THEN o.service_date > q.service_date - INTERVAL 3 YEAR

@@ -370,6 +370,29 @@ _SOURCE_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class Between:
+    """A filter that keeps values from ``first`` to ``last``, both included; None leaves that side open."""
+
+    first: object = None
+    last: object = None
+
+
+def _matches(value: Column, wanted: object) -> Column:
+    """Whether a dimension passes a filter: a single value, a list of values or a range."""
+    if isinstance(wanted, Between):
+        kept = F.lit(True) if wanted.first is None else value >= F.lit(wanted.first)
+        return kept if wanted.last is None else kept & (value <= F.lit(wanted.last))
+    if isinstance(wanted, (list, tuple, set, frozenset)):
+        known = [w for w in wanted if w is not None]
+        return value.isin(known) | value.isNull() if len(known) < len(wanted) else value.isin(known)
+    return value.eqNullSafe(F.lit(wanted))
+
+
+# Units a date dimension can be grouped by, as the date each unit starts on.
+GRAINS = {"month": "MM", "quarter": "QUARTER", "year": "YEAR"}
+
+
 @dataclass
 class _Slice:
     table: str
@@ -383,16 +406,23 @@ def metric_query(
     filters: dict[str, object] | None = None,
     order: list[tuple[str, bool]] | None = None,
     limit: int | None = None,
+    grains: dict[str, str] | None = None,
 ) -> DataFrame:
     """Named measures sliced by named dimensions.
 
     ``tables`` maps the four table names to DataFrames.  ``filters`` maps a
-    dimension name to a value the dimension must equal (NULL matches NULL).
+    dimension name to a value the dimension must equal (NULL matches NULL), a list of
+    such values, or a range (:class:`Between`).  ``grains`` groups a date dimension by
+    ``month``, ``quarter`` or ``year``; it then holds the first day, while filters still see the date.
     ``order`` lists (name, descending) pairs; NULLs sort last.  Raises
     ``ValueError`` when a measure cannot be sliced by a dimension, such as
     pharmacy spend by service type, because the two tables share no grain.
     """
     filters = dict(filters or {})
+    grains = dict(grains or {})
+    for name, unit in grains.items():
+        if unit not in GRAINS or name not in dimensions:
+            raise ValueError(f"cannot group {name!r} by {unit!r}")
     dims = [dimension(n) for n in dimensions]
     filter_dims = [dimension(n) for n in filters if n not in dimensions]
     wanted = [measure(n) for n in measures]
@@ -405,7 +435,9 @@ def metric_query(
         source = sorted({c for m in sl.measures for c in _SOURCE_COLUMNS[m.name]})
         base = _measure_base(tables, sl.table, dims + filter_dims, source)
         for name, value in filters.items():
-            base = base.where(F.col(_d(name)).eqNullSafe(F.lit(value)))
+            base = base.where(_matches(F.col(_d(name)), value))
+        for name, unit in grains.items():
+            base = base.withColumn(_d(name), F.trunc(_d(name), GRAINS[unit]))
         aggs = [m.build().alias(m.name) for m in sl.measures]
         if dims:
             agg = base.groupBy(*[_d(d.name) for d in dims]).agg(*aggs)

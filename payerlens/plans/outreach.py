@@ -1,7 +1,6 @@
-"""Outreach scoring: how likely a member with open care gaps is to close one.
+"""Outreach: how likely a member with open care gaps is to close one, and what followed past attempts.
 
-The tables record no outreach attempts, so the response to learn from is the
-one they do record: a gap left open at the end of one year that the member
+Scores learn from the response that every member's record shows: a gap left open at the end of one year that the member
 closed in the next.  The model is a table of smoothed closure rates, one per
 cell of (measure, age band, chronic condition, plan type, open-gap count,
 engaged), learned from last year's open gaps and this year's results.  Each
@@ -22,8 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payerlens.functions.columns import ndc_key
+from payerlens.operators.asof import asof_next
+from payerlens.operators.codes import match_codes, ndc_groups
 from payerlens.operators.joins import bounded_broadcast, one_row_per_key
-from payerlens.plans.quality import age_band
+from payerlens.plans.quality import CLOSING_SETS, FILL_GROUPS, HIGHEST_CONTROLLED_HBA1C, age_band, eye_doctor_visits, hba1c_results
 from payerlens.session import materialize
 
 CELL = ["measure", "age_band", "chronic_condition", "plan_type", "gap_band", "engaged"]
@@ -153,3 +155,53 @@ def outreach_risk_score(
         F.sum("rate").cast("double").alias("expected_closures"),
         (1 - F.product(1 - F.coalesce("rate", F.lit(0.0)))).cast("double").alias("score"),
     )
+
+
+def closing_events(
+    medical_claims: DataFrame, pharmacy_claims: DataFrame, labs: DataFrame, providers: DataFrame, code_sets: DataFrame
+) -> DataFrame:
+    """(member_id, measure, event_date) of all care that closes a gap of a quality measure, at any time."""
+    approved = medical_claims.where(F.col("claim_status") == "Approved")
+    measure_of = [(m, s) for m, sets in CLOSING_SETS.items() for s in sets]
+    coded = match_codes(approved, code_sets, [s for _, s in measure_of], ["member_id", "service_date"])
+    measure = F.element_at(F.create_map(*[F.lit(x) for m, s in measure_of for x in (s, m)]), F.col("code_set"))
+    by_code = coded.select("member_id", measure.alias("measure"), F.col("service_date").alias("event_date"))
+    eyes = eye_doctor_visits(medical_claims, providers).select("member_id", F.lit("EED").alias("measure"), F.col("service_date").alias("event_date"))
+    controlled = hba1c_results(labs).where(F.col("result_value") <= F.lit(HIGHEST_CONTROLLED_HBA1C).cast("decimal(5,1)"))
+    tests = controlled.select("member_id", F.lit("HBD").alias("measure"), F.col("result_date").alias("event_date"))
+    fills = pharmacy_claims.withColumn("_ndc", ndc_key("ndc_code")).join(ndc_groups(code_sets, list(FILL_GROUPS.values())), "_ndc")
+    measure = F.element_at(F.create_map(*[F.lit(x) for m, g in FILL_GROUPS.items() for x in (g, m)]), F.col("drug_group"))
+    taken = fills.select("member_id", measure.alias("measure"), F.col("fill_date").alias("event_date"))
+    return by_code.unionByName(eyes).unionByName(tests).unionByName(taken)
+
+
+def outreach_conversion(
+    outreach_responses: DataFrame,
+    medical_claims: DataFrame,
+    pharmacy_claims: DataFrame,
+    labs: DataFrame,
+    providers: DataFrame,
+    code_sets: DataFrame,
+    days: int,
+) -> DataFrame:
+    """Attempts per channel and measure, with those answered, those followed by the care they asked for, and both.
+
+    An attempt is followed if care that closes a gap of its measure is dated 1 to
+    ``days`` days later.  Only the first such event matters, so each attempt looks up
+    one date instead of meeting all events of its member.  One event may follow several attempts.
+    """
+    attempts = outreach_responses.dropDuplicates(["attempt_id"]).select(
+        F.lower(F.trim("channel")).alias("channel"), "measure", "member_id", "attempted_on", "responded"
+    )
+    events = closing_events(medical_claims, pharmacy_claims, labs, providers, code_sets)
+    next_care = asof_next(attempts, events, ["member_id", "measure"], "attempted_on", "event_date", "next_on")
+    judged = attempts.join(next_care, ["member_id", "measure", "attempted_on"], "left")
+    followed = F.coalesce(F.datediff("next_on", "attempted_on") <= days, F.lit(False))
+    answered = F.coalesce(F.col("responded") == 1, F.lit(False))
+    count = lambda condition: F.count(F.when(condition, 1))
+    return judged.groupBy("channel", "measure").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        count(answered).alias("responses"),
+        count(followed).alias("followed"),
+        count(answered & followed).alias("followed_responses"),
+    )

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlens.functions.columns import ndc_key, year_end, year_start
-from payerlens.operators.codes import coded_claims, evidence_from, ndc_groups
-from payerlens.operators.coverage import covered_days
+from payerlens.operators.codes import coded_claims, dated_evidence, evidence_from, ndc_groups
+from payerlens.operators.coverage import covered_by_month, covered_days
 from payerlens.operators.joins import one_row_per_key
 from payerlens.operators.ranking import balanced_row_number
 from payerlens.plans.enrollment import measure_eligibility
@@ -64,6 +64,17 @@ EVIDENCE_SETS = (
 )
 
 
+# Code sets whose claims close a gap, inside their lookback.
+CLOSING_SETS = {
+    "COL": ["colonoscopy", "sigmoidoscopy", "ct_colonography", "stool_dna", "fobt_fit"],
+    "BCS": ["mammogram"],
+    "EED": ["eye_exam"],
+}
+# Drug groups whose fills count toward a measure.
+FILL_GROUPS = {"MAD": "oral_diabetes_drug", "MAH": "ace_arb", "SPC": "statin"}
+HIGHEST_CONTROLLED_HBA1C = 9.0
+
+
 class MeasureInputs:
     """Inputs the seven measures share for one year, each built once on first use.
 
@@ -119,10 +130,22 @@ def colorectal_screening(
     inp = _inputs(inputs, members, medical_claims, None, None, None, code_sets, year)
     elig = inp.eligibility.where(F.col("age").between(45, 75) & (F.col("months_enrolled") == 12))
     elig = elig.join(inp.evidence(["colorectal_cancer", "colectomy"], lookback=99), "member_id", "left_anti")
-    screens = inp.evidence(["colonoscopy", "sigmoidoscopy", "ct_colonography", "stool_dna", "fobt_fit"])
+    screens = inp.evidence(CLOSING_SETS["COL"])
     return _result(_has(elig, screens, "_hit"), "COL", year, F.col("_hit"))
 
 
+def eye_doctor_visits(medical_claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """(member_id, service_date) of approved claims from ophthalmologists."""
+    eye_doctors = providers.where(F.col("specialty") == "Ophthalmology").select("provider_id").distinct()
+    approved = medical_claims.where(F.col("claim_status") == "Approved")
+    return approved.join(eye_doctors, "provider_id", "left_semi").select("member_id", "service_date")
+
+
+def hba1c_results(labs: DataFrame) -> DataFrame:
+    """HbA1c results with a value and a date."""
+    return labs.where((F.upper(F.trim("test")) == "HBA1C") & F.col("result_value").isNotNull() & F.col("result_date").isNotNull())
+
+
 def diabetes_eye_exam(
     members: DataFrame,
     medical_claims: DataFrame,
@@ -137,12 +160,9 @@ def diabetes_eye_exam(
         inp.eligibility.where(F.col("age").between(18, 75) & (F.col("months_enrolled") >= 11))
         .join(inp.evidence(["diabetes"], lookback=0), "member_id", "left_semi")
     )
-    eye_doctors = inp.providers.where(F.col("specialty") == "Ophthalmology").select("provider_id").distinct()
-    in_year = inp.medical_claims.where(
-        (F.col("claim_status") == "Approved") & F.col("service_date").between(year_start(year), year_end(year))
-    )
-    by_specialty = in_year.join(eye_doctors, "provider_id", "left_semi").select("member_id")
-    by_code = inp.evidence(["eye_exam"], lookback=0)
+    by_specialty = eye_doctor_visits(inp.medical_claims, inp.providers).where(F.col("service_date").between(year_start(year), year_end(year)))
+    by_specialty = by_specialty.select("member_id")
+    by_code = inp.evidence(CLOSING_SETS["EED"], lookback=0)
     return _result(_has(elig, by_specialty.unionByName(by_code), "_hit"), "EED", year, F.col("_hit"))
 
 
@@ -156,11 +176,7 @@ def hba1c_poor_control(
 ) -> DataFrame:
     """HBD: diabetic members aged 18-75 with an HbA1c result in the year; poor control when the latest exceeds 9.0."""
     inp = _inputs(inputs, members, medical_claims, None, None, labs, code_sets, year)
-    results = inp.labs.where(
-        (F.upper(F.trim("test")) == "HBA1C")
-        & F.col("result_value").isNotNull()
-        & F.col("result_date").between(year_start(year), year_end(year))
-    )
+    results = hba1c_results(inp.labs).where(F.col("result_date").between(year_start(year), year_end(year)))
     latest = results.groupBy("member_id").agg(
         F.max(F.struct("result_date", "lab_id", "result_value")).getField("result_value").alias("latest_value")
     )
@@ -169,7 +185,7 @@ def hba1c_poor_control(
         .join(inp.evidence(["diabetes"], lookback=0), "member_id", "left_semi")
         .join(latest, "member_id", "inner")
     )
-    return _result(elig, "HBD", year, F.col("latest_value") > F.lit(9.0).cast("decimal(5,1)"), [F.col("latest_value")])
+    return _result(elig, "HBD", year, F.col("latest_value") > F.lit(HIGHEST_CONTROLLED_HBA1C).cast("decimal(5,1)"), [F.col("latest_value")])
 
 
 def member_pdc(pharmacy_claims: DataFrame, code_sets: DataFrame, year: int, groups: list[str] | None = None) -> DataFrame:
@@ -180,18 +196,7 @@ def member_pdc(pharmacy_claims: DataFrame, code_sets: DataFrame, year: int, grou
     drug group.  ``adherent`` compares ``5 * covered_days >= 4 * days_in_year``
     in integers.
     """
-    fills = (
-        pharmacy_claims.where(
-            F.col("fill_date").between(year_start(year), year_end(year))
-            & F.col("member_id").isNotNull()
-            & (F.col("days_supply") > 0)
-        )
-        .select("rx_id", "member_id", "fill_date", "days_supply", ndc_key("ndc_code").alias("_ndc"))
-        .join(ndc_groups(code_sets, groups), "_ndc")
-        .select("rx_id", "member_id", "fill_date", "days_supply", "drug_group")
-        .distinct()
-    )
-    cov = covered_days(fills, ["member_id", "drug_group"], year)
+    cov = covered_days(group_fills(pharmacy_claims, code_sets, year, groups), ["member_id", "drug_group"], year)
     return cov.select(
         "member_id",
         "drug_group",
@@ -204,6 +209,21 @@ def member_pdc(pharmacy_claims: DataFrame, code_sets: DataFrame, year: int, grou
     )
 
 
+def group_fills(pharmacy_claims: DataFrame, code_sets: DataFrame, year: int, groups: list[str] | None = None) -> DataFrame:
+    """The distinct fills of ``year`` that count toward days covered, with their ``drug_group``."""
+    return (
+        pharmacy_claims.where(
+            F.col("fill_date").between(year_start(year), year_end(year))
+            & F.col("member_id").isNotNull()
+            & (F.col("days_supply") > 0)
+        )
+        .select("rx_id", "member_id", "fill_date", "days_supply", ndc_key("ndc_code").alias("_ndc"))
+        .join(ndc_groups(code_sets, groups), "_ndc")
+        .select("rx_id", "member_id", "fill_date", "days_supply", "drug_group")
+        .distinct()
+    )
+
+
 def _adherence(elig: DataFrame, pdc: DataFrame, group: str, code: str, year: int) -> DataFrame:
     rows = elig.join(pdc.where((F.col("drug_group") == group) & (F.col("fills") >= 2)), "member_id", "inner")
     return _result(rows, code, year, F.col("adherent"), [F.col("pdc"), F.col("covered_days"), F.col("days_in_year")])
@@ -248,7 +268,7 @@ def breast_screening(
         (F.col("gender") == "F") & F.col("age").between(50, 74) & (F.col("months_enrolled") == 12)
     )
     elig = elig.join(inp.evidence(["bilateral_mastectomy"], lookback=99), "member_id", "left_anti")
-    return _result(_has(elig, inp.evidence(["mammogram"]), "_hit"), "BCS", year, F.col("_hit"))
+    return _result(_has(elig, inp.evidence(CLOSING_SETS["BCS"]), "_hit"), "BCS", year, F.col("_hit"))
 
 
 def statin_use(
@@ -284,9 +304,10 @@ def all_measures(
     labs: DataFrame,
     code_sets: DataFrame,
     year: int,
+    inputs: MeasureInputs | None = None,
 ) -> DataFrame:
     """Per-member results of the seven measures in one table (``RESULT_COLUMNS``)."""
-    inp = MeasureInputs(members, medical_claims, pharmacy_claims, providers, labs, code_sets, year)
+    inp = _inputs(inputs, members, medical_claims, pharmacy_claims, providers, labs, code_sets, year)
     parts = [
         colorectal_screening(members, medical_claims, code_sets, year, inp),
         diabetes_eye_exam(members, medical_claims, providers, code_sets, year, inp),
@@ -449,6 +470,76 @@ def gap_closure_by_cohort(results: DataFrame, members: DataFrame, year: int) ->
     return overall.unionByName(by_age).unionByName(by_condition)
 
 
+def _closing_months(inp: MeasureInputs) -> DataFrame:
+    """(member_id, measure, month): the month of the year in which a member's gap closes, January for earlier evidence.
+
+    Poor HbA1c control is not among them, as such a gap can open again.
+    """
+    year = inp.year
+    closed = [dated_evidence(inp.coded, CLOSING_SETS[m], year).withColumn("measure", F.lit(m)) for m in ("COL", "BCS")]
+    eye = dated_evidence(inp.coded, CLOSING_SETS["EED"], year, lookback=0).unionByName(eye_doctor_visits(inp.medical_claims, inp.providers))
+    closed.append(eye.where(F.col("service_date").between(year_start(year), year_end(year))).withColumn("measure", F.lit("EED")))
+    statins = inp.pharmacy_claims.where(F.col("fill_date").between(year_start(year), year_end(year))).withColumn("_ndc", ndc_key("ndc_code"))
+    statins = statins.join(ndc_groups(inp.code_sets, [FILL_GROUPS["SPC"]]), "_ndc", "left_semi")
+    closed.append(statins.select("member_id", F.col("fill_date").alias("service_date"), F.lit("SPC").alias("measure")))
+    dated = closed[0]
+    for c in closed[1:]:
+        dated = dated.unionByName(c)
+    month = F.when(F.col("service_date") < year_start(year), 1).otherwise(F.month("service_date"))
+    dated = dated.groupBy("member_id", "measure").agg(F.min(month).alias("month"))
+
+    # Later fills never change the days that earlier ones cover, so adherence is reached in one month and kept.
+    adherence = {FILL_GROUPS[m]: m for m in ("MAD", "MAH")}
+    fills = group_fills(inp.pharmacy_claims, inp.code_sets, year, list(adherence))
+    by_month = covered_by_month(fills, ["member_id", "drug_group"], year)
+    so_far = F.sum("covered_days").over(Window.partitionBy("member_id", "drug_group").orderBy("fill_month"))
+    reached = by_month.withColumn("_covered", so_far).where(5 * F.col("_covered") >= 4 * F.col("days_in_year"))
+    measure = F.when(F.col("drug_group") == FILL_GROUPS["MAD"], "MAD").otherwise("MAH")
+    return dated.unionByName(reached.groupBy("member_id", measure.alias("measure")).agg(F.min("fill_month").alias("month")))
+
+
+def _control_changes(inp: MeasureInputs, eligible: DataFrame) -> DataFrame:
+    """(measure, month, change): how many members enter or leave poor HbA1c control in each month."""
+    year = inp.year
+    results = hba1c_results(inp.labs).where(F.col("result_date").between(year_start(year), year_end(year)))
+    latest = results.groupBy("member_id", F.month("result_date").alias("month")).agg(
+        F.max(F.struct("result_date", "lab_id", "result_value"))["result_value"].alias("value")
+    )
+    poor = (F.col("value") > F.lit(HIGHEST_CONTROLLED_HBA1C).cast("decimal(5,1)")).cast("int")
+    before = F.lag("poor", 1, 0).over(Window.partitionBy("member_id").orderBy("month"))
+    known = latest.join(eligible.where(F.col("measure") == "HBD").select("member_id"), "member_id", "left_semi").withColumn("poor", poor)
+    return known.select(F.lit("HBD").alias("measure"), "month", (F.col("poor") - before).alias("change"))
+
+
+def gap_trend_by_month(
+    members: DataFrame,
+    medical_claims: DataFrame,
+    pharmacy_claims: DataFrame,
+    providers: DataFrame,
+    labs: DataFrame,
+    code_sets: DataFrame,
+    year: int,
+) -> DataFrame:
+    """Eligible members and open gaps per measure at each of the twelve month ends of ``year``.
+
+    The measures run once.  Each gap closes in one month, so a running sum over the
+    months gives the open gaps, instead of a run of the measures for every month.  Poor HbA1c
+    control can come and go; there the changes of each member's latest result are summed.
+    """
+    inp = MeasureInputs(members, medical_claims, pharmacy_claims, providers, labs, code_sets, year)
+    results = materialize(all_measures(members, medical_claims, pharmacy_claims, providers, labs, code_sets, year, inp).select("member_id", "measure"))
+    closings = results.join(_closing_months(inp), ["member_id", "measure"]).select("measure", "month", F.lit(-1).alias("change"))
+    changes = closings.unionByName(_control_changes(inp, results)).groupBy("measure", "month").agg(F.sum("change").alias("change"))
+    eligible = results.groupBy("measure").agg(F.count(F.lit(1)).alias("eligible"))
+    months = members.sparkSession.createDataFrame([(m, k) for m in MEASURE_CODES for k in range(1, 13)], "measure string, month int")
+    filled = months.join(eligible, "measure", "left").join(changes, ["measure", "month"], "left").fillna(0, ["eligible", "change"])
+    at_first = F.when(F.col("measure").isin(list(LOWER_IS_BETTER)), 0).otherwise(F.col("eligible"))
+    so_far = F.sum("change").over(Window.partitionBy("measure").orderBy("month"))
+    return filled.select(
+        "measure", F.last_day(F.make_date(F.lit(year), "month", F.lit(1))).alias("month_end"), "eligible", (at_first + so_far).cast("bigint").alias("open_gaps")
+    )
+
+
 def star_bands(scorecard: DataFrame) -> DataFrame:
     """Star band of each plan's measure rate by percentile among the plans present.
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import benefits, enrollment, formulary, loading, model, outreach, quality, reports, search
-from payerlens.sources.csv_feed import rejected_lines
+from payerlens.plans import benefits, cost_cube, enrollment, formulary, generation, loading, model, outreach, quality, refresh, reports, search, weight
+from payerlens.sources.csv_feed import accepted_rows, rejected_lines
 from payerlens.session import output_dir
-from payerlens.sources.tables import Tables
+from payerlens.sources.tables import PAYER_TABLES, Tables
 
 # Parameters of the stored runs: the trailing-year reports look back from
 # ``AS_OF`` and the quality measures use measurement year ``YEAR``.
@@ -116,7 +116,7 @@ def key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metric_query(spark: SparkSession, base: str) -> DataFrame:
-    """Approved medical cost next to pharmacy spend and members by plan type and chronic condition."""
+    """Medical cost next to pharmacy spend and members by plan type and chronic condition."""
     t = Tables(spark, base)
     tables = {"members": t.members, "medical_claims": t.medical_claims, "pharmacy_claims": t.pharmacy_claims, "providers": t.providers}
     return model.metric_query(
@@ -346,3 +346,44 @@ def export_payer_csv(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     tables = {n: getattr(t, n) for n in ("members", "providers", "medical_claims", "pharmacy_claims")}
     return loading.export_csv(spark, tables, _store_for(spark, "payer_export", base))
+
+
+def _payer_tables(t: Tables) -> dict[str, DataFrame]:
+    return {n: getattr(t, n) for n in PAYER_TABLES}
+
+
+def generate_payer_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Generate payer tables with twice the given members and providers, and compare their distributions with the given ones."""
+    given = _payer_tables(Tables(spark, base))
+    wanted = {n: 2 * given[n].select(key).distinct().count() for n, key in (("members", "member_id"), ("providers", "provider_id"))}
+    generated = generation.generate(spark, given, wanted["members"], wanted["providers"], _store_for(spark, "generated", base))
+    return generation.compare_distributions(given, generated)
+
+
+def refresh_payer_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the delivered extracts into the payer tables and publish what keeps every key and relationship."""
+    t = Tables(spark, base)
+    return refresh.refresh_payer_tables(spark, _payer_tables(t), accepted_rows(t.feed_lines), _store_for(spark, "payer_refresh", base))
+
+
+def monthly_cost_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Medical cost of the year by month, condition and specialty, with every subtotal."""
+    t = Tables(spark, base)
+    return cost_cube.monthly_cost_cube(t.members, t.providers, t.medical_claims, f"{YEAR}-01-01", f"{YEAR}-12-31")
+
+
+def gap_trend_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Open care gaps of the seven measures at each month end of the year."""
+    t = Tables(spark, base)
+    return quality.gap_trend_by_month(t.members, t.medical_claims, t.pharmacy_claims, t.providers, t.labs, t.code_sets, YEAR)
+
+
+def outreach_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Outreach attempts by channel and measure, with responses and the care that followed within 90 days."""
+    t = Tables(spark, base)
+    return outreach.outreach_conversion(t.outreach_responses, t.medical_claims, t.pharmacy_claims, t.labs, t.providers, t.code_sets, days=90)
+
+
+def glp1_weight_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return weight.glp1_weight_outcomes(t.pharmacy_claims, t.formulary, t.weights)

@@ -113,6 +113,11 @@ def classified_lines(feed_lines: DataFrame) -> dict[str, DataFrame]:
     return {t: classify(lines, t) for t in PAYER_TABLES}
 
 
+def accepted_rows(feed_lines: DataFrame) -> dict[str, DataFrame]:
+    """Per target table: the typed rows of all data lines that load."""
+    return {t: df.where(F.col("reason").isNull()).select(*[c for c, _, _ in PAYER_COLUMNS[t]]) for t, df in classified_lines(feed_lines).items()}
+
+
 def rejected_lines(feed_lines: DataFrame) -> DataFrame:
     """Every rejected data line: file_name, line_no, tbl, reason, line."""
     parts = [df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "tbl", "reason", "line") for df in classified_lines(feed_lines).values()]
