@@ -20,11 +20,11 @@ elig AS (
   FROM person p LEFT JOIN cov ON cov.member_id = p.member_id)"""
 
 
-def _evidence(name: str, sets: tuple[str, ...], lookback: str = "r.lookback_years") -> str:
+def _evidence(name: str, sets: tuple[str, ...], lookback: str = "r.lookback_years", columns: str = "c.member_id") -> str:
     names = ", ".join(f"'{s}'" for s in sets)
     return f"""
 {name} AS (
-  SELECT DISTINCT c.member_id FROM medical_claims c JOIN code_sets r ON r.code_set IN ({names}) AND (
+  SELECT DISTINCT {columns} FROM medical_claims c JOIN code_sets r ON r.code_set IN ({names}) AND (
       (r.field = 'icd10_code' AND ((NOT r.is_prefix AND upper(trim(c.icd10_code)) = upper(trim(r.code)))
                                 OR (r.is_prefix AND starts_with(upper(trim(c.icd10_code)), upper(trim(r.code))))))
    OR (r.field = 'procedure_code' AND ((NOT r.is_prefix AND upper(trim(c.procedure_code)) = upper(trim(r.code)))
@@ -214,3 +214,51 @@ pct AS (SELECT measure, plan_id, rate, CASE WHEN n = 1 THEN 1.0 ELSE (rnk - 1) /
 SELECT measure, plan_id, rate, percentile,
        CASE WHEN percentile >= 0.90 THEN 5 WHEN percentile >= 0.75 THEN 4 END AS band
 FROM pct"""
+
+_DATED = "c.member_id, c.service_date"
+
+# Coverage is walked anew for every month end over the fills dated up to it.
+GAP_TREND_BY_MONTH = "WITH RECURSIVE" + _evidence(
+    "scr", ("colonoscopy", "sigmoidoscopy", "ct_colonography", "stool_dna", "fobt_fit"), columns=_DATED
+) + "," + _evidence("mam", ("mammogram",), columns=_DATED) + "," + _evidence("eye", ("eye_exam",), "0", _DATED) + f""",
+res AS ({ALL_MEASURE_RESULTS}),
+mon AS (SELECT last_day(CAST(m AS DATE)) AS m FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)),
+hits AS (
+  SELECT member_id, service_date AS d, 'COL' AS measure FROM scr
+  UNION ALL SELECT member_id, service_date, 'BCS' FROM mam
+  UNION ALL SELECT member_id, service_date, 'EED' FROM eye
+  UNION ALL SELECT c.member_id, c.service_date, 'EED' FROM medical_claims c JOIN providers p ON p.provider_id = c.provider_id
+    WHERE c.claim_status = 'Approved' AND p.specialty = 'Ophthalmology' AND year(c.service_date) = 2024
+  UNION ALL SELECT f.member_id, f.fill_date, 'SPC' FROM pharmacy_claims f JOIN code_sets g
+    ON g.field = 'ndc_code' AND g.code_set = 'statin' AND replace(g.code, '-', '') = replace(f.ndc_code, '-', '')
+    WHERE year(f.fill_date) = 2024),
+ordered AS (
+  SELECT *, datediff('day', DATE '2024-01-01', fill_date) AS d,
+         row_number() OVER (PARTITION BY member_id, measure, m ORDER BY fill_date, rx_id, days_supply) AS rn
+  FROM (SELECT DISTINCT f.rx_id, f.member_id, f.fill_date, f.days_supply, mon.m, CASE g.code_set WHEN 'ace_arb' THEN 'MAH' ELSE 'MAD' END AS measure
+        FROM pharmacy_claims f JOIN code_sets g ON g.field = 'ndc_code' AND g.code_set IN ('oral_diabetes_drug', 'ace_arb')
+          AND replace(g.code, '-', '') = replace(f.ndc_code, '-', '')
+        JOIN mon ON f.fill_date BETWEEN DATE '2024-01-01' AND mon.m WHERE f.member_id IS NOT NULL AND f.days_supply > 0)),
+chain AS (
+  SELECT member_id, measure, m, rn, d + days_supply AS e, days_supply AS s FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.member_id, o.measure, o.m, o.rn, greatest(o.d, c.e) + o.days_supply, o.days_supply
+  FROM chain c JOIN ordered o ON o.member_id = c.member_id AND o.measure = c.measure AND o.m = c.m AND o.rn = c.rn + 1),
+adherent AS (
+  SELECT member_id, measure, m FROM chain GROUP BY 1, 2, 3 HAVING 5 * sum(greatest(0, least(e, 366) - (e - s))) >= 4 * 366),
+poor AS (
+  SELECT member_id, m FROM (
+    SELECT l.member_id, mon.m, l.result_value,
+           row_number() OVER (PARTITION BY l.member_id, mon.m ORDER BY l.result_date DESC, l.lab_id DESC, l.result_value DESC) AS rn
+    FROM labs l JOIN mon ON l.result_date BETWEEN DATE '2024-01-01' AND mon.m
+    WHERE upper(trim(l.test)) = 'HBA1C' AND l.result_value IS NOT NULL) WHERE rn = 1 AND result_value > 9.0),
+closed AS (
+  SELECT DISTINCT h.member_id, h.measure, mon.m FROM hits h JOIN mon ON h.d <= mon.m
+  UNION ALL SELECT member_id, measure, m FROM adherent
+  UNION ALL SELECT member_id, 'HBD', m FROM poor),
+codes AS (SELECT * FROM (VALUES ('COL'), ('EED'), ('HBD'), ('MAD'), ('MAH'), ('BCS'), ('SPC')) t(measure))
+SELECT k.measure, mon.m AS month_end, count(r.member_id) AS eligible,
+       count(CASE WHEN (k.measure = 'HBD') = (c.member_id IS NOT NULL) THEN r.member_id END) AS open_gaps
+FROM codes k CROSS JOIN mon LEFT JOIN res r ON r.measure = k.measure
+LEFT JOIN closed c ON c.member_id = r.member_id AND c.measure = r.measure AND c.m = mon.m
+GROUP BY 1, 2"""
