@@ -93,3 +93,22 @@ def test_er_copay_waived_on_admission(spark):
     ]
     out = {r["claim_id"]: r["member_cost"] for r in benefits.medical_cost_share(_claims(spark, rows), _providers(spark), code_sets, sched).collect()}
     assert out == {"E1": Decimal("0.00"), "E2": None, "E3": Decimal("250.00"), "E4": None}
+
+
+def test_preventive_frequency_looks_at_other_claims_only(spark):
+    """A claim billed again is no earlier service, but the one before it still is; nobody's claims can't be judged."""
+    day = lambda m, d: dt.date(2024, m, d)
+    row = lambda i, m, d: (i, m, d, None, None, "W1", "1.00", "Approved", "Preventive")
+    claims = _claims(spark, [
+        row("C2", "M1", day(1, 5)), row("C2", "M1", day(2, 5)),
+        row("C1", "M2", day(1, 1)), row("C3", "M2", day(3, 1)), row("C3", "M2", day(4, 1)), row("C4", "M2", dt.date(2025, 1, 1)),
+        row("C5", None, day(1, 1)), row("C6", None, day(2, 1)), row("C7", "M2", None),
+    ])
+    codes = spark.createDataFrame([("wellness_visit", "procedure_code", "W1", False, 0)], "code_set string, field string, code string, is_prefix boolean, lookback_years int")
+    members = spark.createDataFrame([], payer_schema("members"))
+    found = {(r.claim_id, r.service_date): r.frequency_ok for r in benefits.preventive_frequency(claims, members, codes).collect()}
+    assert found == {
+        ("C2", day(1, 5)): True, ("C2", day(2, 5)): True,
+        ("C1", day(1, 1)): True, ("C3", day(3, 1)): False, ("C3", day(4, 1)): False, ("C4", dt.date(2025, 1, 1)): True,
+        ("C5", day(1, 1)): None, ("C6", day(2, 1)): None, ("C7", None): None,
+    }
