@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import benefits, cost_cube, enrollment, formulary, generation, loading, model, outreach, quality, refresh, reports, search, weight
+from payerlens.plans import answers, benefits, cost_cube, enrollment, formulary, generation, loading, model, outreach, quality, refresh, reports, search, weight
 from payerlens.sources.csv_feed import accepted_rows, rejected_lines
 from payerlens.session import output_dir
 from payerlens.sources.tables import PAYER_TABLES, Tables
@@ -387,3 +387,9 @@ def outreach_conversion(spark: SparkSession, base: str) -> DataFrame:
 def glp1_weight_outcomes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return weight.glp1_weight_outcomes(t.pharmacy_claims, t.formulary, t.weights)
+
+
+def answer_question_log(spark: SparkSession, base: str) -> DataFrame:
+    """Answer every logged question from the payer tables or the policy documents."""
+    t = Tables(spark, base)
+    return answers.answer_question_log(t.questions, t.policy_lines, _payer_tables(t), AS_OF)
