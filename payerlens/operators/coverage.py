@@ -26,6 +26,29 @@ def covered_by_month(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
     """Per key and ``fill_month``: number of fills and the days of ``year`` that they cover.
 
     A fill's days count under the month of the fill, also those in later months.
+    """
+    return fill_intervals(fills, keys, year).groupBy(*keys, "fill_month").agg(
+        F.count(F.lit(1)).alias("fills"),
+        F.sum(F.col("to_day") - F.col("from_day")).cast("int").alias("covered_days"),
+        F.first("days_in_year").alias("days_in_year"),
+    )
+
+
+def days_covered_by_any(intervals: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: fills, and days that at least one of the ``intervals`` covers; a day counts once.
+
+    Of the intervals that start on one day only the longest matters, so a key
+    has at most as many rows as the year has days when they are put in order.
+    """
+    longest = intervals.groupBy(*keys, "from_day").agg(F.max("to_day").alias("to_day"), F.count(F.lit(1)).alias("fills"))
+    earlier = Window.partitionBy(*keys).orderBy("from_day").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.col("from_day"), F.coalesce(F.max("to_day").over(earlier), F.lit(0)))
+    new = longest.withColumn("_new", F.greatest(F.lit(0), F.col("to_day") - reached))
+    return new.groupBy(*keys).agg(F.sum("fills").alias("fills"), F.sum("_new").cast("int").alias("covered_days"))
+
+
+def fill_intervals(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
+    """Each fill with the days of ``year`` it covers, from ``from_day`` up to but not including ``to_day``, counted from 0.
 
     ``fills`` has ``fill_date`` (inside the year), ``days_supply`` (> 0) and
     ``rx_id``; each row is one distinct fill.  Days past 31 December are lost.
@@ -57,9 +80,7 @@ def covered_by_month(fills: DataFrame, keys: list[str], year: int) -> DataFrame:
     c = F.col("_lc") + F.col("_off_c")
     m = F.greatest(F.col("_off_m"), F.col("_lm") - F.col("_off_c"))
     e = c + m
-    cover = F.greatest(F.lit(0).cast("long"), F.least(e, n) - (e - F.col("_s")))
-    return joined.groupBy(*keys, F.col("_b").alias("fill_month")).agg(
-        F.count(F.lit(1)).alias("fills"),
-        F.sum(cover).cast("int").alias("covered_days"),
-        F.first(n).cast("int").alias("days_in_year"),
+    end = F.least(e, n)
+    return joined.select(
+        *keys, F.col("_b").alias("fill_month"), F.least(e - F.col("_s"), end).alias("from_day"), end.alias("to_day"), n.cast("int").alias("days_in_year")
     )

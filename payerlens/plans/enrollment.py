@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payerlens.operators.joins import one_row_per_key
 from payerlens.operators.spans import merge_spans, valid_spans, whole_months
 
 
@@ -14,9 +13,10 @@ def measure_eligibility(members: DataFrame, year: int) -> DataFrame:
     lying wholly inside one of the member's enrollment spans.
 
     Each span contributes at most twelve month rows, so the work is linear in
-    enrollment rows.
+    enrollment rows.  A member's rows can leave out what another one knows, so
+    birth date and gender are each the smallest known value.
     """
-    person = one_row_per_key(members, "member_id", ["dob", "gender"])
+    person = members.groupBy("member_id").agg(F.min("dob").alias("dob"), F.min("gender").alias("gender"))
     months = (
         whole_months(valid_spans(members).select("member_id", "_span_start", "_span_end"), year, year)
         .select("member_id", "month")

@@ -10,12 +10,15 @@ back together.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payerlens.functions.columns import ndc_key
+from payerlens.functions.columns import ndc_key, year_end, year_start
 from payerlens.operators.asof import asof_latest
 from payerlens.operators.codes import match_codes, ndc_groups
+from payerlens.operators.coverage import days_covered_by_any, fill_intervals
 from payerlens.operators.joins import bounded_broadcast, one_row_per_key
 from payerlens.operators.ranking import balanced_row_number
 from payerlens.session import materialize
@@ -175,6 +178,61 @@ def channel_violations(pharmacy_claims: DataFrame, formulary: DataFrame) -> Data
     return out.select("rx_id", "member_id", "fill_date", "retail_seq", "retail_violation", "specialty_violation")
 
 
+def maintenance_retail_cost(pharmacy_claims: DataFrame, formulary: DataFrame) -> DataFrame:
+    """Maintenance fills taken to retail after the allowed ones: what they cost in full, beside the usual cost share.
+
+    The plan pays nothing for them, so the member owes the whole paid amount, the only price the tables hold.
+    """
+    out = with_channel(with_cost_share(match_formulary(pharmacy_claims, formulary))).where(F.col("retail_violation"))
+    return out.select("rx_id", "member_id", "fill_date", "retail_seq", F.col("member_cost").alias("usual_cost"), F.col("paid_amt").alias("full_cost"))
+
+
+def prior_auth_turnaround(pharmacy_claims: DataFrame, formulary: DataFrame, prior_auths: DataFrame, auth_requests: DataFrame) -> DataFrame:
+    """Per drug group: decisions, mean days from first request to decision, and fills dispensed without or before approval."""
+    groups = prior_auths.select("drug_group").union(formulary.select("pa_category")).dropna().distinct()
+    requested = auth_requests.groupBy("auth_id").agg(F.min("requested_on").alias("requested_on"))
+    decided = F.col("decision").isin("Approved", "Denied")
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    decisions = prior_auths.join(requested, "auth_id", "left").groupBy("drug_group").agg(
+        *[count(F.col("decision") == d, d.lower()) for d in ("Approved", "Denied", "Pending")],
+        F.avg(F.when(decided, F.datediff("decided_on", "requested_on"))).alias("avg_days_to_decision"),
+    )
+    # A later approval exists exactly if the latest one is later.
+    latest = prior_auths.where(F.col("decision") == "Approved").groupBy("member_id", F.col("drug_group").alias("pa_category")).agg(F.max("decided_on").alias("_latest"))
+    fills = with_prior_auth(match_formulary(pharmacy_claims, formulary), prior_auths).where(F.col("needs_pa"))
+    fills = fills.join(latest, ["member_id", "pa_category"], "left")
+    per_group = fills.groupBy(F.col("pa_category").alias("drug_group")).agg(
+        F.count(F.lit(1)).alias("fills_needing_pa"),
+        count(~F.col("pa_approved"), "uncovered_fills"),
+        count(~F.col("pa_approved") & (F.col("_latest") > F.col("fill_date")), "fills_before_approval"),
+    )
+    counts = ["approved", "denied", "pending", "fills_needing_pa", "uncovered_fills", "fills_before_approval"]
+    out = groups.join(decisions, "drug_group", "left").join(per_group, "drug_group", "left").fillna(0, counts)
+    return out.select("drug_group", *counts[:3], "avg_days_to_decision", *counts[3:])
+
+
+def pharmacy_adherence_by_class(pharmacy_claims: DataFrame, formulary: DataFrame, year: int) -> DataFrame:
+    """Per maintenance drug class: members with two or more fills, those covered on 80% of the year's days, and the mean share.
+
+    Early refills of one drug carry forward; a day covered by two drugs of the class counts once.
+    """
+    drugs = formulary.where("is_maintenance").select(ndc_key("ndc_code").alias("_ndc"), F.col("drug_class").alias("class")).distinct()
+    fills = (
+        pharmacy_claims.where(F.col("fill_date").between(year_start(year), year_end(year)) & F.col("member_id").isNotNull() & (F.col("days_supply") > 0))
+        .select("rx_id", "member_id", ndc_key("ndc_code").alias("_ndc"), "fill_date", "days_supply")
+        .distinct()
+        .join(bounded_broadcast(drugs), "_ndc")
+    )
+    intervals = fill_intervals(fills, ["member_id", "class", "_ndc"], year)
+    days = 366 if calendar.isleap(year) else 365
+    covered = days_covered_by_any(intervals, ["member_id", "class"]).where("fills >= 2")
+    return covered.groupBy(F.col("class").alias("drug_class"), F.lit(year).alias("year")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count(F.when(5 * F.col("covered_days") >= 4 * days, 1)).alias("adherent"),
+        F.avg(F.col("covered_days") / days).alias("avg_pdc"),
+    )
+
+
 def pharmacy_claim_audit(pharmacy_claims: DataFrame, formulary: DataFrame, prior_auths: DataFrame) -> DataFrame:
     """All four pharmacy rules on every distinct fill row, computed over one checkpointed copy of the matched fills."""
     matched = materialize(match_formulary(pharmacy_claims, formulary))

@@ -64,3 +64,39 @@ PHARMACY_CLAIM_AUDIT = "WITH" + _RULES + """
 SELECT rx_id, member_id, fill_date, paid_amt, member_cost, needs_pa, pa_approved, step_violation,
        CASE WHEN retail THEN retail_seq > 2 END AS retail_violation
 FROM ch"""
+
+MAINTENANCE_RETAIL_COST = "WITH" + _RULES + """
+SELECT rx_id, member_id, fill_date, retail_seq, member_cost AS usual_cost, paid_amt AS full_cost FROM ch WHERE retail AND retail_seq > 2"""
+
+PRIOR_AUTH_TURNAROUND = "WITH" + _RULES + """,
+g AS (SELECT drug_group FROM prior_auths WHERE drug_group IS NOT NULL UNION SELECT pa_category FROM formulary WHERE pa_category IS NOT NULL)
+SELECT drug_group,
+  (SELECT count(*) FROM prior_auths a WHERE a.drug_group = g.drug_group AND decision = 'Approved') AS approved,
+  (SELECT count(*) FROM prior_auths a WHERE a.drug_group = g.drug_group AND decision = 'Denied') AS denied,
+  (SELECT count(*) FROM prior_auths a WHERE a.drug_group = g.drug_group AND decision = 'Pending') AS pending,
+  (SELECT avg(a.decided_on - r.d) FROM prior_auths a JOIN (SELECT auth_id, min(requested_on) AS d FROM auth_requests GROUP BY 1) r ON r.auth_id = a.auth_id
+   WHERE a.drug_group = g.drug_group AND decision IN ('Approved', 'Denied')) AS avg_days_to_decision,
+  (SELECT count(*) FROM ch WHERE needs_pa AND pa_category = g.drug_group) AS fills_needing_pa,
+  (SELECT count(*) FROM ch WHERE needs_pa AND NOT pa_approved AND pa_category = g.drug_group) AS uncovered_fills,
+  (SELECT count(*) FROM ch WHERE needs_pa AND NOT pa_approved AND pa_category = g.drug_group
+     AND EXISTS (SELECT 1 FROM prior_auths a WHERE a.decision = 'Approved' AND a.drug_group = ch.pa_category
+                   AND a.member_id = ch.member_id AND a.decided_on > ch.fill_date)) AS fills_before_approval
+FROM g"""
+
+# Every covered day of the year is listed, then counted once per class.
+PHARMACY_ADHERENCE_BY_CLASS = """
+WITH RECURSIVE f AS (
+  SELECT DISTINCT p.rx_id, p.member_id, replace(p.ndc_code, '-', '') AS k, p.fill_date, p.days_supply, m.drug_class
+  FROM pharmacy_claims p JOIN formulary m ON replace(m.ndc_code, '-', '') = replace(p.ndc_code, '-', '')
+  WHERE m.is_maintenance AND year(p.fill_date) = 2024 AND p.member_id IS NOT NULL AND p.days_supply > 0),
+o AS (SELECT *, fill_date - DATE '2024-01-01' AS d, row_number() OVER (PARTITION BY member_id, k, drug_class ORDER BY fill_date, rx_id, days_supply) AS rn FROM f),
+c AS (
+  SELECT member_id, k, drug_class, rn, d AS s, d + days_supply AS e FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.member_id, o.k, o.drug_class, o.rn, greatest(o.d, c.e), greatest(o.d, c.e) + o.days_supply
+  FROM c JOIN o ON o.member_id = c.member_id AND o.k = c.k AND o.drug_class = c.drug_class AND o.rn = c.rn + 1),
+days AS (SELECT DISTINCT member_id, drug_class, unnest(range(s, least(e, 366))) AS day FROM c WHERE s < 366),
+n AS (SELECT member_id, drug_class, count(*) AS fills FROM f GROUP BY 1, 2 HAVING count(*) >= 2),
+p AS (SELECT n.member_id, n.drug_class, count(days.day) AS covered FROM n LEFT JOIN days USING (member_id, drug_class) GROUP BY 1, 2)
+SELECT drug_class, 2024 AS year, count(*) AS members, count(CASE WHEN 5 * covered >= 4 * 366 THEN 1 END) AS adherent, avg(covered / 366.0) AS avg_pdc
+FROM p GROUP BY 1"""

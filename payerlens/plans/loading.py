@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from payerlens.sources.csv_feed import classify, data_lines, file_counts, target_table
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES
+from payerlens.sources.text import list_files, read_text_lines
 
 LEDGER = "_loaded_files"
 REJECTS = "_rejects"
+FILES = "_files"
 LEDGER_SCHEMA = "file_name string, tbl string, rows_loaded bigint, rows_rejected bigint, loaded_at timestamp, load_id string"
 REJECT_SCHEMA = "file_name string, line_no int, tbl string, reason string, line string, load_id string"
 
@@ -133,15 +135,19 @@ def load_report(feed_lines: DataFrame) -> DataFrame:
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], target: str, single: bool = False) -> DataFrame:
     """Write each table as quoted CSV with a header to ``<target>/<table>``, replacing earlier output.
 
+    Rows are counted while they are written.  The written files are listed with
+    their sizes in the table ``<target>/_files``.
+
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled; NULL is an empty field; leading and trailing spaces are kept.
     ``single`` writes one file per table (one task per table, so only for
     tables that fit one writer).  Returns tbl, row_count and files written.
     """
-    summaries = []
+    summaries, listing = [], None
     for name, df in tables.items():
         path = f"{target}/{name}"
-        out = df.coalesce(1) if single else df
+        counted = Observation()
+        out = (df.coalesce(1) if single else df).observe(counted, F.count(F.lit(1)).alias("rows"))
         (
             out.write.mode("overwrite")
             .option("header", True)
@@ -154,20 +160,22 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], target: str, s
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path)
         )
-        files = written_files(spark, path)
-        rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        summaries.append(
-            files.agg(F.count(F.lit(1)).alias("files")).select(
-                F.lit(name).alias("tbl"), rows.agg(F.count(F.lit(1))).scalar().alias("row_count"), "files"
-            )
-        )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out.select("tbl", F.col("row_count").cast("bigint"), F.col("files").cast("bigint"))
+        files = list_files(spark, path, "*.csv").select(F.lit(name).alias("tbl"), "path", "length")
+        listing = files if listing is None else listing.unionByName(files)
+        summaries.append((name, counted.get["rows"]))
+    listing.write.mode("overwrite").parquet(f"{target}/{FILES}")
+    files = exported_files(spark, target).groupBy("tbl").agg(F.count(F.lit(1)).alias("files"))
+    return spark.createDataFrame(summaries, "tbl string, row_count bigint").join(files, "tbl").select("tbl", "row_count", "files")
+
+
+def exported_files(spark: SparkSession, target: str) -> DataFrame:
+    """The CSV files of the last export to ``target``: table, path and size in bytes."""
+    return spark.read.parquet(f"{target}/{FILES}")
 
 
-def written_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files under ``path`` with their sizes in bytes (contents are not read)."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return listing.select("path", "length", "modificationTime")
+def load_policy_documents(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the text files of ``folder`` as numbered lines into ``<target>/lines``, and list them with their sizes in ``<target>/_files``."""
+    read_text_lines(spark, folder).write.mode("overwrite").parquet(f"{target}/lines")
+    name = F.element_at(F.split("path", "/"), -1)
+    list_files(spark, folder).select(name.alias("doc_id"), "length").write.mode("overwrite").parquet(f"{target}/{FILES}")
+    return spark.read.parquet(f"{target}/lines")

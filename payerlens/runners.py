@@ -393,3 +393,18 @@ def answer_question_log(spark: SparkSession, base: str) -> DataFrame:
     """Answer every logged question from the payer tables or the policy documents."""
     t = Tables(spark, base)
     return answers.answer_question_log(t.questions, t.policy_lines, _payer_tables(t), AS_OF)
+
+
+def maintenance_retail_cost(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.maintenance_retail_cost(t.pharmacy_claims, t.formulary)
+
+
+def prior_auth_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.prior_auth_turnaround(t.pharmacy_claims, t.formulary, t.prior_auths, t.auth_requests)
+
+
+def pharmacy_adherence_by_class(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return formulary.pharmacy_adherence_by_class(t.pharmacy_claims, t.formulary, YEAR)

@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per physical line of every text file under ``path``: doc_id (file name), line_no (1-based), text.
+    """The lines of every text file under ``path``: doc_id (file name), line_no (from 1), text.
 
-    Each file is read whole so its lines can be numbered; this suits policy
-    documents and similar files of bounded size.  Blank lines are kept, as
-    the passage cutter decides what to drop; a trailing carriage return is removed.
+    A line ends at a line feed only and is kept as it is.  Lines that are empty or
+    hold only spaces and tabs are left out but counted.  Each file is read whole so that
+    its lines can be numbered; this suits policy documents and similar files of bounded size.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("doc_id"), F.split("value", "\n").alias("_lines")
-    )
-    lines = raw.select("doc_id", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("pos", "text"))
-    body = F.regexp_replace("text", "\r$", "")
-    # The line feed that ends a file does not start another line.
-    last_empty = (F.col("text") == "") & (F.col("pos") == F.col("_n") - 1)
-    return lines.where(~last_empty).select("doc_id", (F.col("pos") + 1).cast("int").alias("line_no"), body.alias("text"))
+    raw = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("doc_id"), F.split("value", "\n", -1).alias("_lines"))
+    lines = raw.select("doc_id", F.posexplode("_lines").alias("pos", "text"))
+    return lines.where(~F.col("text").rlike(r"^[ \t]*\z")).select("doc_id", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 
 
 def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
