@@ -11,7 +11,9 @@ source file, and a large extract file is spread over many tasks.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,6 +25,7 @@ from payerlens.sources.text import list_files, read_text_lines
 LEDGER = "_loaded_files"
 REJECTS = "_rejects"
 FILES = "_files"
+ROW_COUNTS = "_row_counts"
 LEDGER_SCHEMA = "file_name string, tbl string, rows_loaded bigint, rows_rejected bigint, loaded_at timestamp, load_id string"
 REJECT_SCHEMA = "file_name string, line_no int, tbl string, reason string, line string, load_id string"
 
@@ -55,25 +58,18 @@ def load_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> DataFr
     load_id = uuid.uuid4().hex
     done = loaded_files(spark, target).select("file_name")
     fresh = feed_lines.join(done, "file_name", "left_anti")
-    # The de-duplicated data lines feed five writes and the counts; keep them for the duration of the load.
-    lines = data_lines(fresh).persist()
+    lines = data_lines(fresh)
+    # Every table's lines are parsed once and kept while its rows, rejects and counts are written.
+    parsed = {t: classify(lines, t).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.DISK_ONLY) for t in PAYER_TABLES}
     try:
-        rejects = None
-        counts = None
-        for table in PAYER_TABLES:
-            df = classify(lines, table).withColumn("load_id", F.lit(load_id))
-            good = df.where(F.col("reason").isNull()).select(
-                *[name for name, _, _ in PAYER_COLUMNS[table]], F.col("file_name").alias("source_file"), "load_id"
-            )
-            _append(good, f"{target}/{table}")
-            bad = df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "tbl", "reason", "line", "load_id")
-            rejects = bad if rejects is None else rejects.unionByName(bad)
-            c = df.groupBy("file_name").agg(
-                F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"),
-                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
-            )
-            counts = c if counts is None else counts.unionByName(c)
-        _append(rejects, f"{target}/{REJECTS}")
+        for table, df in parsed.items():
+            good = df.where(F.col("reason").isNull())
+            _append(good.select(*[c for c, _, _ in PAYER_COLUMNS[table]], F.col("file_name").alias("source_file"), "load_id"), f"{target}/{table}")
+        outcomes = reduce(DataFrame.unionByName, [df.select("file_name", "line_no", "tbl", "reason", "line", "load_id") for df in parsed.values()])
+        _append(outcomes.where(F.col("reason").isNotNull()), f"{target}/{REJECTS}")
+        counts = outcomes.groupBy("file_name").agg(
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"), F.count(F.col("reason")).alias("rows_rejected")
+        )
         files = fresh.select("file_name").distinct().withColumn("tbl", target_table(F.col("file_name")))
         entries = files.join(counts, "file_name", "left").select(
             "file_name",
@@ -85,7 +81,8 @@ def load_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> DataFr
         )
         entries.write.mode("append").parquet(f"{target}/{LEDGER}")
     finally:
-        lines.unpersist()
+        for df in parsed.values():
+            df.unpersist()
     ledger = loaded_files(spark, target)
     names = feed_lines.select("file_name").distinct()
     latest = ledger.groupBy("file_name").agg(F.min(F.struct("loaded_at", "tbl", "rows_loaded", "rows_rejected")).alias("_l"))
@@ -125,6 +122,12 @@ def table_row_counts(spark: SparkSession, target: str) -> DataFrame:
     return out
 
 
+def store_row_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Count the rows of the four typed tables into ``<target>/_row_counts``, replacing the last counts."""
+    table_row_counts(spark, target).write.mode("overwrite").parquet(f"{target}/{ROW_COUNTS}")
+    return spark.read.parquet(f"{target}/{ROW_COUNTS}")
+
+
 def load_report(feed_lines: DataFrame) -> DataFrame:
     """Per file: target table, loaded and rejected lines, without writing anything."""
     return file_counts(feed_lines).select(

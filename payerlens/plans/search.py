@@ -2,13 +2,15 @@
 
 Lines are ordered within each document by a window over the document;
 passages hold at most ``max_lines`` body lines, so collecting a passage's
-lines is bounded.  Scoring joins the distinct terms of each question to the
-posting table on the term and sums BM25 weights per (question, passage); the
-top passages per question come from a window over that question's matches.
+lines is bounded.  The distinct terms of each question look up passages in the
+posting table, except those too common to matter alone, and the BM25 weights of
+the passages found are summed.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,19 +126,54 @@ def bm25_weights(passages: DataFrame, postings: DataFrame, k1: float = K1, b: fl
     return postings.select("term", "passage_id", "doc_id", (idf * tf * (k1 + 1) / norm).alias("w"))
 
 
+@dataclass(frozen=True)
+class ScoredIndex:
+    """What ranking needs of an index: ``weights`` (term, passage_id, doc_id, w), ``bounds`` (term, most, kth) and ``contents`` (passage_id, doc_id, terms)."""
+
+    weights: DataFrame
+    bounds: DataFrame
+    contents: DataFrame
+
+
+def scored_index(passages: DataFrame, postings: DataFrame, k: int = TOP_K) -> ScoredIndex:
+    """BM25 weights with, for every term, its greatest and its ``k``-th greatest weight (0 if fewer passages hold it)."""
+    weights = bm25_weights(passages, postings)
+    best = top_k_per_group(weights.select("term", "w"), ["term"], [F.col("w").desc()], k)
+    bounds = best.groupBy("term").agg(F.max("w").alias("most"), F.coalesce(F.max(F.when(F.col("rank") == k, F.col("w"))), F.lit(0.0)).alias("kth"))
+    # A passage has few lines, so its terms fit one row.
+    contents = weights.groupBy("passage_id", "doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("terms"))
+    return ScoredIndex(weights, bounds, contents)
+
+
+def best_passages(questions: DataFrame, index: ScoredIndex, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best passages with a positive BM25 score for every question with text.
+
+    Questions with the same terms are scored once.  ``k`` passages reach at least the
+    ``k``-th weight of the question's best term.  Its weakest terms, as long as their greatest weights
+    together stay below that, can't lift a passage into the result on their own.  So
+    common words add to the score of a passage found by other words, but never
+    look up passages themselves.  The result is the same as without these bounds.
+    """
+    terms = F.array_sort(F.array_distinct(terms_of(F.col("text"))))
+    asked = questions.where(F.col("text").isNotNull()).select("question_id", F.array_join(terms, " ").alias("query"))
+    queries = asked.select("query").where("query != ''").distinct()
+    bounded = queries.select("query", F.explode(F.split("query", " ")).alias("term")).join(index.bounds, "term")
+    of_query = Window.partitionBy("query")
+    weakest_first = of_query.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, 0)
+    # The margin keeps sums that differ by rounding only.
+    needed = F.sum("most").over(weakest_first) >= F.max("kth").over(of_query) * (1 - 1e-9)
+    leading = bounded.withColumn("_needed", needed).where("_needed").select("query", "term")
+    candidates = leading.join(index.weights.select("term", "passage_id"), "term").select("query", "passage_id").distinct()
+    # Terms are added in one order, so that equal passages get equal scores.
+    score = F.aggregate(F.split("query", " "), F.lit(0.0), lambda total, t: total + F.coalesce(F.col("terms")[t], F.lit(0.0)))
+    scored = candidates.join(index.contents, "passage_id").select("query", "passage_id", "doc_id", score.alias("score")).where("score > 0")
+    ranked = top_k_per_group(scored, ["query"], [F.col("score").desc(), F.col("passage_id").asc()], k)
+    return asked.join(ranked, "query").select("question_id", F.col("rank").cast("int"), "passage_id", "doc_id", "score")
+
+
 def answer_questions(questions: DataFrame, passages: DataFrame, postings: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` best passages with a positive BM25 score for every question with text."""
-    q_terms = questions.where(F.col("text").isNotNull()).select(
-        "question_id", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term")
-    )
-    scored = (
-        q_terms.join(bm25_weights(passages, postings), "term")
-        .groupBy("question_id", "passage_id", "doc_id")
-        .agg(F.sum("w").alias("score"))
-        .where(F.col("score") > 0)
-    )
-    ranked = top_k_per_group(scored, ["question_id"], [F.col("score").desc(), F.col("passage_id").asc()], k)
-    return ranked.select("question_id", F.col("rank").cast("int"), "passage_id", "doc_id", "score")
+    """The ``k`` best passages for every question, see :func:`best_passages`."""
+    return best_passages(questions, scored_index(passages, postings, k), k)
 
 
 def normalise_text(text: Column) -> Column:

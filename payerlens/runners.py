@@ -333,8 +333,11 @@ def _store_for(spark: SparkSession, job: str, base: str) -> str:
 
 
 def load_payer_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Load the raw CSV extract lines into the typed tables; files already loaded are skipped."""
-    return loading.load_feed(spark, Tables(spark, base).feed_lines, _store_for(spark, "payer_load", base))
+    """Load the raw CSV extract lines into the typed tables and count their rows; files already loaded are skipped."""
+    target = _store_for(spark, "payer_load", base)
+    report = loading.load_feed(spark, Tables(spark, base).feed_lines, target)
+    loading.store_row_counts(spark, target)
+    return report
 
 
 def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:

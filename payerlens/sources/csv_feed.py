@@ -2,8 +2,7 @@
 
 Input is one row per physical line: ``file_name, line_no, line``.  The target
 table is the file name's prefix before its ``_yyyymmdd`` date.  Line 1 is the
-header and blank lines are skipped.  Fields split on commas outside double
-quotes; a quoted field loses its quotes and ``""`` becomes ``"``; ``NULL``,
+header and blank lines are skipped.  Spark's CSV parser splits the fields; ``NULL``,
 ``null`` and empty fields are NULL.  A line is rejected for the first failing
 reason of: field_count, null_id, bad_type, too_long.  Everything is column
 expressions, so parsing runs in the scan's stage with no shuffle besides the
@@ -17,10 +16,8 @@ from pyspark.sql import functions as F
 
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES
 
-# A comma outside quotes has an even number of quotes before it.  Counted to the end of the line, that
-# leaves an even number after it, or an odd one where the line's last quote is never closed.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-SEPARATOR_BEFORE_OPEN_QUOTE = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
+# Quotes inside a quoted field are doubled.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "columnNameOfCorruptRecord": "_malformed"}
 NULL_TOKENS = ("NULL", "null", "")
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 AMOUNT_SHAPE = r"^-?\d{1,8}(\.\d{1,2})?$"
@@ -34,30 +31,23 @@ def target_table(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"^(.+?)_\d{8}", 1)
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields after unquoting, with NULL tokens turned into NULL.
+def csv_fields(line: Column, columns: list[str]) -> Column:
+    """The line's fields as text under ``columns``; ``_malformed`` is set if it has fewer or more of them."""
+    return F.from_csv(line, ", ".join(f"`{c}` string" for c in [*columns, "_malformed"]), CSV_OPTIONS)
 
-    A quote that is never closed keeps the rest of the line in one field.
-    """
-    open_quote = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
-    raw = F.when(open_quote, F.split(line, SEPARATOR_BEFORE_OPEN_QUOTE, -1)).otherwise(F.split(line, SEPARATOR, -1))
 
-    def clean(x: Column) -> Column:
-        quoted = x.rlike(r'(?s)^".*"$') & (F.length(x) >= 2)
-        value = F.when(quoted, F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')).otherwise(x)
-        return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
-
-    return F.transform(raw, clean)
+def field_values(line: Column, fields: Column, columns: list[str]) -> list[Column]:
+    """The fields with NULL tokens turned into NULL; a quote that is never closed stays part of the last field."""
+    values = [fields[c] for c in columns]
+    unclosed = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+    values[-1] = F.when(unclosed & line.endswith(F.concat(F.lit('"'), values[-1])), F.concat(F.lit('"'), values[-1])).otherwise(values[-1])
+    return [F.when(~v.isin(*NULL_TOKENS), v) for v in values]
 
 
 def data_lines(feed_lines: DataFrame) -> DataFrame:
-    """Distinct (file_name, line_no) data lines with their target table and fields; header and blank lines dropped."""
+    """Distinct (file_name, line_no) data lines with their target table; header and blank lines dropped."""
     lines = feed_lines.dropDuplicates(["file_name", "line_no"])
-    return (
-        lines.where((F.col("line_no") != 1) & (F.trim(F.col("line")) != ""))
-        .withColumn("tbl", target_table(F.col("file_name")))
-        .withColumn("_fields", split_fields(F.col("line")))
-    )
+    return lines.where((F.col("line_no") != 1) & (F.trim(F.col("line")) != "")).withColumn("tbl", target_table(F.col("file_name")))
 
 
 def _bad_value(kind: str, v: Column) -> Column:
@@ -87,10 +77,10 @@ def _typed(kind: str, v: Column) -> Column:
 def classify(lines: DataFrame, table: str) -> DataFrame:
     """Lines of one target table with ``reason`` (NULL when the line loads) and the typed columns."""
     cols = PAYER_COLUMNS[table]
-    f = F.col("_fields")
-    rows = lines.where(F.col("tbl") == table)
-    count_ok = F.size(f) == len(cols)
-    values = [F.when(count_ok, f[i]) for i in range(len(cols))]
+    names = [name for name, _, _ in cols]
+    rows = lines.where(F.col("tbl") == table).withColumn("_fields", csv_fields(F.col("line"), names))
+    count_ok = F.col("_fields._malformed").isNull()
+    values = [F.when(count_ok, v) for v in field_values(F.col("line"), F.col("_fields"), names)]
     bad_type = F.lit(False)
     too_long = F.lit(False)
     for (name, kind, width), v in zip(cols, values):

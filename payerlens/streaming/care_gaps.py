@@ -1,26 +1,27 @@
 """Keep the care-gap worklist current while medical claims, fills and lab results stream in.
 
-The three fact streams are unioned into one envelope stream (source, member,
-JSON payload), so one query with one checkpoint orders all updates.  Each
-micro-batch:
+The three fact streams are united into one, so one query with one checkpoint
+orders all updates.  Evidence and worklist are stored by member bucket, a hash of the
+member id.  Each micro-batch:
 
-1. appends its rows to per-source evidence stores, partitioned by batch id
-   (a replayed batch overwrites its own partition, so nothing is counted twice);
+1. appends its rows to per-source evidence stores, partitioned by bucket and batch id
+   (a replayed batch overwrites its own partitions, so nothing is counted twice);
 2. recomputes the seven measures only for the members the batch touches, over
    their complete evidence so far (a member's measures depend only on that
    member's rows plus the fixed members, providers and code set tables);
-3. writes a new version of the per-member gap table: the previous version
+3. writes a new version of the touched buckets: their previous version
    without the touched members, plus their recomputed gaps.
 
-Late claims for earlier dates simply become evidence of their member at the
-next batch, closing the gap; repeated rows change no measure.  The worklist
+Buckets that a batch doesn't touch are neither read nor written, so a small batch stays
+cheap however long the history is.  Late claims for earlier dates simply become evidence of
+their member at the next batch, closing the gap; repeated rows change no measure.  The worklist
 starts from the members table with no evidence, so members without any
 claims still show their open gaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -35,6 +36,7 @@ SOURCES = {
     "pharmacy_claims": ", ".join(f"{n} {k}" for n, k, _ in PAYER_COLUMNS["pharmacy_claims"]),
     "labs": LAB_SCHEMA,
 }
+BUCKETS = 32
 GAP_SCHEMA = "member_id string, pcp string, gap_count int, open_gaps array<string>"
 
 
@@ -49,32 +51,53 @@ def _gaps(results: DataFrame, members: DataFrame) -> DataFrame:
     return gaps.join(pcp, "member_id", "left").select("member_id", "pcp", "gap_count", "open_gaps")
 
 
-def _store(spark: SparkSession, target: str, source: str) -> DataFrame:
+def _bucket(member_id: Column) -> Column:
+    return F.pmod(F.xxhash64(member_id), F.lit(BUCKETS)).cast("int")
+
+
+def _write_buckets(df: DataFrame, path: str, part: str, value: int) -> None:
+    """Write rows with a ``bucket`` as one file per bucket under the partition ``part`` = ``value``, replacing only those partitions."""
+    rows = df.withColumn(part, F.lit(value).cast("long")).repartition("bucket")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", part).parquet(path)
+
+
+def stored_evidence(spark: SparkSession, target: str, source: str, buckets: list[int]) -> DataFrame:
+    """All rows of ``source`` that have arrived for the members of ``buckets``; other buckets' files are not read."""
     try:
-        return spark.read.schema(SOURCES[source] + ", batch_id long").parquet(f"{target}/store/{source}").drop("batch_id")
+        store = spark.read.schema(SOURCES[source] + ", bucket int, batch_id long").parquet(f"{target}/store/{source}")
     except AnalysisException:
         return spark.createDataFrame([], SOURCES[source])
+    return store.where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
 
 
-def _latest_version(spark: SparkSession, target: str, before: int | None = None) -> int | None:
-    """The newest finished version of the gap table, of those before batch ``before`` if given."""
+def _latest_versions(spark: SparkSession, target: str, before: int | None = None) -> dict[int, int]:
+    """The newest finished version of each bucket, of those before batch ``before`` if given."""
     try:
-        versions = spark.read.schema("version long").parquet(f"{target}/versions")
+        versions = spark.read.schema("bucket int, version long").parquet(f"{target}/versions")
     except AnalysisException:
-        return None
+        return {}
     if before is not None:
         versions = versions.where(F.col("version") < before)
-    return versions.agg(F.max("version")).first()[0]
+    return {r.bucket: r.version for r in versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
 
 
-def _state(spark: SparkSession, target: str, version: int) -> DataFrame:
-    return spark.read.schema(GAP_SCHEMA).parquet(f"{target}/state/{version}")
+def _state(spark: SparkSession, target: str, versions: dict[int, int]) -> DataFrame:
+    """The gaps of the given buckets at the given versions."""
+    try:
+        state = spark.read.schema(GAP_SCHEMA + ", bucket int, version long").parquet(f"{target}/state")
+    except AnalysisException:
+        return spark.createDataFrame([], GAP_SCHEMA + ", bucket int")
+    wanted = F.lit(False)
+    for version in sorted(set(versions.values())):
+        wanted = wanted | ((F.col("version") == version) & F.col("bucket").isin([b for b, v in versions.items() if v == version]))
+    return state.where(wanted).drop("version")
 
 
-def _write_state(df: DataFrame, target: str, version: int) -> None:
-    """Write one version, then record it apart from its rows: a version without any gap counts too."""
-    df.write.mode("overwrite").parquet(f"{target}/state/{version}")
-    df.sparkSession.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{target}/versions")
+def _write_state(df: DataFrame, target: str, version: int, buckets: list[int]) -> None:
+    """Write one version of ``buckets``, then record it apart from its rows: a bucket without any gap has a version too."""
+    _write_buckets(df, f"{target}/state", "version", version)
+    done = df.sparkSession.createDataFrame([(b, version) for b in buckets], "bucket int, version long")
+    done.coalesce(1).write.mode("append").parquet(f"{target}/versions")
 
 
 def start_rolling_care_gaps(
@@ -90,12 +113,12 @@ def start_rolling_care_gaps(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the rolling worklist over landing folders for ``medical_claims``, ``pharmacy_claims`` and ``labs``."""
-    if _latest_version(spark, target) is None:
+    if not _latest_versions(spark, target):
         empty = {s: spark.createDataFrame([], SOURCES[s]) for s in SOURCES}
         initial = quality.all_measures(
             members, empty["medical_claims"], empty["pharmacy_claims"], providers, empty["labs"], code_sets, year
         )
-        _write_state(_gaps(initial, members), target, -1)
+        _write_state(_gaps(initial, members).withColumn("bucket", _bucket(F.col("member_id"))), target, -1, list(range(BUCKETS)))
 
     streams = []
     for source, path in landing.items():
@@ -103,13 +126,9 @@ def start_rolling_care_gaps(
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.parquet(path)
-        streams.append(
-            rows.select(
-                F.lit(source).alias("source"),
-                F.col("member_id"),
-                F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("payload"),
-            )
-        )
+        # A row fills the column of its source and leaves the others empty.
+        columns = [(F.struct(*rows.columns) if s == source else F.lit(None).cast(f"struct<{SOURCES[s]}>")).alias(s) for s in SOURCES]
+        streams.append(rows.select("member_id", *columns))
     envelope = streams[0]
     for s in streams[1:]:
         envelope = envelope.unionByName(s)
@@ -121,16 +140,11 @@ def start_rolling_care_gaps(
             if batch.isEmpty():
                 return
             for source in SOURCES:
-                rows = batch.where(F.col("source") == source).select(F.from_json("payload", SOURCES[source]).alias("r")).select("r.*")
-                (
-                    rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(f"{target}/store/{source}")
-                )
+                rows = batch.where(F.col(source).isNotNull()).select(f"{source}.*").withColumn("bucket", _bucket(F.col("member_id")))
+                _write_buckets(rows, f"{target}/store/{source}", "batch_id", batch_id)
             touched = batch.where(F.col("member_id").isNotNull()).select("member_id").distinct()
-            evidence = {s: _store(session, target, s).join(touched, "member_id", "left_semi") for s in SOURCES}
+            buckets = sorted(r.bucket for r in touched.select(_bucket(F.col("member_id")).alias("bucket")).distinct().collect())
+            evidence = {s: stored_evidence(session, target, s, buckets).join(touched, "member_id", "left_semi") for s in SOURCES}
             scoped_members = members.join(touched, "member_id", "left_semi")
             results = quality.all_measures(
                 scoped_members,
@@ -141,9 +155,10 @@ def start_rolling_care_gaps(
                 code_sets,
                 year,
             )
-            previous = _latest_version(session, target, before=batch_id)
+            previous = {b: v for b, v in _latest_versions(session, target, before=batch_id).items() if b in buckets}
             kept = _state(session, target, previous).join(touched, "member_id", "left_anti")
-            _write_state(kept.unionByName(_gaps(results, scoped_members)), target, batch_id)
+            found = _gaps(results, scoped_members).withColumn("bucket", _bucket(F.col("member_id")))
+            _write_state(kept.unionByName(found), target, batch_id, buckets)
         finally:
             batch.unpersist()
 
@@ -154,4 +169,4 @@ def start_rolling_care_gaps(
 
 def current_worklist(spark: SparkSession, target: str) -> DataFrame:
     """The latest worklist version, ranked within each PCP by gap count then member id."""
-    return quality.rank_worklist(_state(spark, target, _latest_version(spark, target)))
+    return quality.rank_worklist(_state(spark, target, _latest_versions(spark, target)).drop("bucket"))

@@ -13,27 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payerlens.operators.ranking import top_k_per_group
-from payerlens.plans.search import TOP_K, bm25_weights, terms_of
+from payerlens.plans.search import ScoredIndex, best_passages, scored_index
 
 QUESTION_SCHEMA = "question_id bigint, asked_at timestamp, channel string, member_id string, text string"
 
 
-def answer_with_weights(questions: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top-k passages per question from precomputed BM25 term weights (term, passage_id, doc_id, w)."""
-    q_terms = questions.where(F.col("text").isNotNull()).select(
-        "question_id", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term")
-    )
-    scored = (
-        q_terms.join(weights, "term")
-        .groupBy("question_id", "passage_id", "doc_id")
-        .agg(F.sum("w").alias("score"))
-        .where(F.col("score") > 0)
-    )
-    ranked = top_k_per_group(scored, ["question_id"], [F.col("score").desc(), F.col("passage_id").asc()], k)
-    return ranked.select("question_id", F.col("rank").cast("int"), "passage_id", "doc_id", "score")
-
-
 def start_policy_answers(
     spark: SparkSession,
     landing: str,
@@ -46,19 +30,24 @@ def start_policy_answers(
 ) -> StreamingQuery:
     """Start answering questions (Parquet files of the questions table) that land in ``landing``.
 
-    The BM25 weights of the fixed index are written once to ``<target>/weights``
-    and read back, so every batch joins against a stored table instead of
-    recomputing the index.  Answers go to ``<target>/answers``.
+    The scored index is written once to ``<target>/index`` and read back, so every
+    batch joins against stored tables instead of recomputing it.  Answers go to
+    ``<target>/answers``.
     """
-    bm25_weights(passages, postings).write.mode("overwrite").parquet(f"{target}/weights")
-    weights = spark.read.parquet(f"{target}/weights")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{target}/index/{name}")
+        return spark.read.parquet(f"{target}/index/{name}")
+
+    scored = scored_index(passages, postings)
+    index = ScoredIndex(stored(scored.weights, "weights"), stored(scored.bounds, "bounds"), stored(scored.contents, "contents"))
     reader = spark.readStream.schema(QUESTION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_with_weights(batch.dropDuplicates(["question_id"]), weights).withColumn("batch_id", F.lit(batch_id))
+        answers = best_passages(batch.dropDuplicates(["question_id"]), index).withColumn("batch_id", F.lit(batch_id))
         (
             answers.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -27,6 +27,21 @@ def test_closing_the_last_gap_empties_the_worklist(spark, sf001, tmp_path):
         ).awaitTermination()
         return care_gaps.current_worklist(spark, f"{tmp_path}/out").count()
 
-    assert care_gaps._latest_version(spark, f"{tmp_path}/out") is None
+    assert care_gaps._latest_versions(spark, f"{tmp_path}/out") == {}
     assert update(landing) == 0
-    assert care_gaps._state(spark, f"{tmp_path}/out", -1).count() == 1
+    bucket = spark.range(1).select(care_gaps._bucket(F.lit(member))).first()[0]
+    versions = care_gaps._latest_versions(spark, f"{tmp_path}/out")
+    assert {b for b, v in versions.items() if v >= 0} == {bucket}
+    assert care_gaps._state(spark, f"{tmp_path}/out", {bucket: -1}).count() == 1
+
+
+def test_a_batch_reads_only_its_buckets(spark, tmp_path):
+    rows = spark.createDataFrame([(i, f"M{i}", None, "HBA1C", None, None) for i in range(200)], care_gaps.LAB_SCHEMA)
+    care_gaps._write_buckets(rows.withColumn("bucket", care_gaps._bucket(F.col("member_id"))), f"{tmp_path}/store/labs", "batch_id", 0)
+    some = care_gaps.stored_evidence(spark, str(tmp_path), "labs", [3, 4])
+    expected = rows.where(care_gaps._bucket(F.col("member_id")).isin(3, 4))
+    assert sorted(r.lab_id for r in some.collect()) == sorted(r.lab_id for r in expected.collect())
+    folders = {f.split("/bucket=")[1].split("/")[0] for f in some.select("_metadata.file_path").distinct().toPandas()["file_path"]}
+    assert folders <= {"3", "4"}
+    pruned = some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+    assert pruned.startswith("[bucket")

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from payerlens.plans import loading
-from payerlens.sources.csv_feed import classified_lines, rejected_lines, split_fields
+from payerlens.sources.csv_feed import classified_lines, csv_fields, field_values, rejected_lines
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES, Tables
 
 TRUE = {"true", "t", "yes", "y", "on", "1"}
@@ -136,6 +136,10 @@ def test_export_then_load_round_trip(spark, sf0001):
 
 def test_unclosed_quote_keeps_the_rest_in_one_field(spark):
     # Broken and whole lines made up for this test.
-    lines = ['"a,b,c', 'a,"b,c', '"a,b",c', 'a,b,c', '"a,""b",c,"d,e']
-    got = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select("i", split_fields(F.col("line")).alias("f"))
-    assert {r["i"]: r["f"] for r in got.collect()} == {i: _split(x) for i, x in enumerate(lines)}
+    lines = ['a,b,"c', 'a,b,"c,d', '"a,b",c,d', 'a,b,c', '"a,""b",c,"d,e', '"a,b,c', 'a,b', 'a,b,c,d', ' a ,"NULL",""']
+    df = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("f", csv_fields(F.col("line"), ["x", "y", "z"]))
+    got = df.select("line", F.col("f._malformed").isNotNull().alias("bad"), F.array(*field_values(F.col("line"), F.col("f"), ["x", "y", "z"])).alias("f"))
+    for row in got.collect():
+        expected = _split(row.line)
+        assert row.bad == (len(expected) != 3), row.line
+        assert row.bad or row.f == expected, row.line
