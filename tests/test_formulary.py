@@ -13,6 +13,9 @@ FORMULARY_JOBS = [
     "prior_auth_flags",
     "step_therapy_violations",
     "channel_violations",
+    "maintenance_retail_cost",
+    "prior_auth_turnaround",
+    "pharmacy_adherence_by_class",
     "pharmacy_claim_audit",
 ]
 
