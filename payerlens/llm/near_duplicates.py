@@ -28,15 +28,19 @@ from pyspark.sql.functions import arrow_udf
 
 from payerlens.llm.components import components
 from payerlens.llm.shared import stored, texts_as_bytes
+from payerlens.operators.joins import bounded_broadcast
 
 BANDS, BAND_ROWS = 32, 4
 SIGNATURE_BITS = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SKETCH = pa.struct([("n", pa.int64()), ("node", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64()))])
+_SKETCH = pa.struct([("n", pa.int64()), ("node", pa.binary()), ("bands", pa.list_(pa.int64()))])
+REMEMBERED_WORDS = 100_000
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
         self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return value
 
@@ -69,13 +73,11 @@ def minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.
 def _sketch(text: Column, size: int) -> Column:
     hashes = _WordHashes()
 
-    @arrow_udf("struct<n:long,node:binary,shingles:binary,bands:array<long>>")
+    @arrow_udf("struct<n:long,node:binary,bands:array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
         factors, shifts = _permutations(BANDS * BAND_ROWS, 20)
         out = []
         for t in texts_as_bytes(texts):
-            if len(hashes) > 300_000:
-                hashes.clear()
             own = shingle_set(t.lower().split(), size, hashes)
             if not len(own):
                 out.append({"n": 0})
@@ -86,12 +88,23 @@ def _sketch(text: Column, size: int) -> Column:
             for k in range(BAND_ROWS):
                 band = (band ^ rows[:, k]) * _MIX
                 band ^= band >> np.uint64(31)
-            out.append({"n": len(own), "node": hashlib.blake2b(packed, digest_size=16).digest(), "shingles": packed, "bands": band.view(np.int64).tolist()})
+            out.append({"n": len(own), "node": hashlib.blake2b(packed, digest_size=16).digest(), "bands": band.view(np.int64).tolist()})
         return pa.array(out, _SKETCH)
 
     return sketch(text)
 
 
+def _shingles(text: Column, size: int) -> Column:
+    """The text's full set, packed."""
+    hashes = _WordHashes()
+
+    @arrow_udf("binary")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(t.lower().split(), size, hashes).tobytes() for t in texts_as_bytes(texts)], pa.binary())
+
+    return shingles(text)
+
+
 def _signature(shingles: Column) -> Column:
     """One bit of each of ``SIGNATURE_BITS`` minima of a packed set."""
 
@@ -145,18 +158,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     of at least ``percent`` similarity.  Texts without words, also null ones,
     are linked with nothing.  Rows that repeat an id are documents of their own.
     """
-    sketches = stored(docs.select("doc_id", _sketch(F.col("text"), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
+    mark = F.xxhash64("text").alias("mark")
+    sketches = stored(docs.select("doc_id", mark, _sketch(F.col("text"), shingle_words).alias("s")).select("doc_id", "mark", "s.*"), "sketches")
     some = sketches.where("n > 0")
     # Equal sets have equal sketches, so any row of a class will do.
-    classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "classes")
+    classes = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.min(F.struct("doc_id", "mark")).alias("row")), "classes")
     bands = classes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(shared, "band"), "bands")
     met = members.groupBy("node").agg(F.sum("size").alias("met"))
     hubs = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
-    # Only classes that share a band with another one need their full sets and signatures.
-    candidates = members.select("node").distinct()
-    full = some.select("node", "shingles").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    # Only classes that share a band with another one need their full sets and signatures.  The sets are made
+    # anew from the text of one row of each class, so no other set is ever stored.
+    candidates = classes.join(members.select("node").distinct(), "node", "left_semi").select("node", "row.*")
+    candidates = bounded_broadcast(stored(candidates, "candidates")).alias("c")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.mark") == F.col("c.mark"))
+    chosen = docs.select("doc_id", "text", mark).alias("d").join(candidates, same_row)
+    full = chosen.select("node", _shingles(F.col("text"), shingle_words).alias("shingles")).groupBy("node").agg(F.first("shingles").alias("shingles"))
     sets = stored(full.withColumn("bits", _signature(F.col("shingles"))), "sets")
     signatures = sets.select("node", "bits")
     least = _least_estimate(percent)
