@@ -1,144 +1,194 @@
-"""Score texts with a probabilistic suffix tree and with smoothed word frequencies.
+"""Score texts with a probabilistic suffix tree over words and with smoothed word frequencies.
 
-A text is a sequence of lower-case words and a final end token.  As bytes, a space
-ends each word and a second one the text.  The tree predicts every byte from the
-``DEPTH`` bytes before it, also those of earlier words; spaces stand before the
-start.  A context becomes a state if it is frequent enough and if its next-byte
-distribution diverges enough from that of the context one byte shorter.  A
-state's distribution is smoothed with that of the next shorter state.
+A text is a sequence of lower-case words and a final end token; a start mark stands
+before it.  The tree predicts every token from the words before it.  A context, the last few
+words, becomes a state if it is frequent and if the words that follow it diverge enough from those
+that follow the context one word shorter.  A state keeps the shares of its frequent next words,
+each discounted a little, and hands what is left to the next shorter state; the shortest one
+is the plain word frequency.  So each token is predicted by its longest suffix that is a state.
 
-A context and its next byte are one number, a gram.  All distinct grams and their
-probabilities are tables, so the tree grows with the texts it learns from.
+A phrase cannot occur more often than its parts.  Phrases are therefore counted length by
+length, and a longer one only where both phrases one word shorter are frequent.  Words and phrases
+are known by 64-bit hashes.  All counts and states are tables, so the tree grows with the texts
+it learns from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payerlens.llm.shared import stored, texts_as_bytes
 
-DEPTH = 6
-LEAST_USES = 10  # how often a state must occur in the training texts
-LEAST_GAIN = 0.02  # nats by which a state must diverge from its shorter one
-SMOOTHING = 2.0
-ALPHABET = 251  # bytes that words are made of, and the space that ends a word
+MOST_WORDS = 4  # words in the longest contexts that are tried
+LEAST_USES = 5  # how often a context and its next word must occur together to be kept
+LEAST_GAIN = 3.0  # nats a state must save on the training texts for each next word it keeps
+DISCOUNT = 0.75
 PART_TOKENS = 2_000_000
-CHUNK_BYTES = 4_000_000
-
-_ENCODED = pa.schema([
-    ("part", pa.int64()), ("doc_id", pa.int64()), ("train", pa.bool_()), ("tokens", pa.binary()),
-    ("word", pa.binary()), ("number", pa.int32()), ("gram", pa.int64()), ("uses", pa.int64()),
-])
-
-
-def _chunks(texts: Iterable[list[bytes]]):
-    """Consecutive texts, given as words, as bytes in lists of about ``CHUNK_BYTES``."""
-    chunk, size = [], 0
-    for words in texts:
-        chunk.append(b" ".join(words) + b" ")
-        size += len(chunk[-1])
-        if size >= CHUNK_BYTES:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
-
-
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the ``DEPTH`` bytes before it as one number, and the index of its text."""
-    flat = np.frombuffer(b"".join(b" " * DEPTH + t for t in texts), np.uint8)
-    grams = np.zeros(len(flat) - DEPTH, np.int64)
-    for k in range(DEPTH + 1):
-        grams = (grams << 8) | flat[k : len(grams) + k]
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    return grams[np.arange(len(owner)) + DEPTH * owner], owner
-
-
-def _gram_uses(texts: Iterable[list[bytes]], train: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of the texts, and how often each occurs in those for training."""
-    grams, uses, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for chunk in _chunks(texts):
-        own, owner = _grams(chunk)
-        codes = np.sort((own << 1) | np.array(train[done : done + len(chunk)], np.int64)[owner])
-        first = np.flatnonzero(np.diff(codes, prepend=-1))
-        grams.append(codes[first] >> 1)
-        uses.append(np.diff(first, append=len(codes)) * (codes[first] & 1))
-        done += len(chunk)
-    every, n = np.concatenate(grams), np.concatenate(uses)
-    order = np.argsort(every)
-    first = np.flatnonzero(np.diff(every[order], prepend=-1))
-    return every[order][first], np.add.reduceat(n[order], first)
+FILTER_BITS = 2**27
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_START = np.uint64(xxhash.xxh64_intdigest(b" "))  # no word holds a space
+_PARTS = "part long, doc_ids array<long>, train array<boolean>, sizes array<long>, tokens binary, words binary"
+_COUNTS = "gram long, as_context long, context long, shorter long, n long"
 
 
 def _encoded(docs: DataFrame, training: Column) -> DataFrame:
-    """Texts as word numbers, in parts that have a vocabulary and grams of their own, with the training uses of each word and gram.
+    """Texts in parts of about ``PART_TOKENS`` tokens: each part's token numbers, and the hashes of its distinct words."""
 
-    The end token is the empty word.
-    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, serial = TaskContext.get().partitionId(), count()
+        numbers, texts, size = defaultdict(count().__next__), [], 0
 
-    def batch(n: int, **columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _ENCODED], schema=_ENCODED)
-
-    def encode(batches):
-        task, serial = TaskContext.get().partitionId(), 0
-        numbers, texts, size = {}, [], 0
-
-        def part():
-            key = (task << 24) + serial
-            uses = np.zeros(len(numbers), np.int64)
-            for _, train, ids in texts:
-                if train:
-                    uses += np.bincount(ids, minlength=len(numbers))
-            n, m, words = len(texts), len(numbers), list(numbers)
-            yield batch(n, part=[key] * n, doc_id=[t[0] for t in texts], train=[t[1] for t in texts], tokens=[t[2].tobytes() for t in texts])
-            yield batch(m, part=[key] * m, word=words, number=np.arange(m, dtype=np.int32), uses=uses)
-            grams, uses = _gram_uses(([words[i] for i in t[2].tolist()] for t in texts), [bool(t[1]) for t in texts])
-            for i in range(0, len(grams), 200_000):
-                some = grams[i : i + 200_000]
-                yield batch(len(some), part=np.full(len(some), key), gram=some, uses=uses[i : i + 200_000])
+        def part() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            ids, train, tokens = zip(*texts)
+            columns = [
+                pa.array([(task << 24) + next(serial)], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([train], pa.list_(pa.bool_())),
+                pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())), pa.array([np.concatenate(tokens).tobytes()], pa.binary()),
+                pa.array([hashes.tobytes()], pa.binary()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, ["part", "doc_ids", "train", "sizes", "tokens", "words"])
 
         for rows in batches:
             for doc, train, text in zip(rows[0].to_pylist(), rows[1].to_pylist(), texts_as_bytes(rows[2])):
                 words = text.lower().split()
                 words.append(b"")
-                texts.append((doc, train, np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))))
+                texts.append((doc, train, np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))))
                 size += len(words)
                 if size >= PART_TOKENS:
-                    yield from part()
-                    numbers, texts, size, serial = {}, [], 0, serial + 1
+                    yield part()
+                    numbers, texts, size = defaultdict(count().__next__), [], 0
         if texts:
-            yield from part()
-
-    schema = "part long, doc_id long, train boolean, tokens binary, word binary, number int, gram long, uses long"
-    return stored(docs.select(F.col("doc_id").cast("long"), training, "text").mapInArrow(encode, schema), "encoded-texts")
-
-
-def learn(grams: DataFrame) -> DataFrame:
-    """The probability ``p`` of the last byte of every ``gram`` after the others, learned from the grams' training ``uses``."""
-    shortened = lambda k: F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
-    levels = [stored(grams.groupBy("gram").agg(F.sum("uses").alias("n")), "gram-uses")]
-    for k in reversed(range(DEPTH)):
-        levels.insert(0, stored(levels[0].groupBy(shortened(k).alias("gram")).agg(F.sum("n").alias("n")), "gram-uses"))
-    context = Window.partitionBy(F.shiftright("gram", 8))
-    shorter = None
-    for k, level in enumerate(levels):
-        rows = level.withColumn("total", F.sum("n").over(context)).withColumn("share", F.col("n") / F.nullif("total", F.lit(0)))
-        if shorter is None:
-            rows = rows.withColumn("below", F.lit(1 / ALPHABET)).withColumn("state", F.lit(True))
-        else:
-            rows = rows.withColumn("_shorter", shortened(k - 1)).join(shorter, "_shorter")
-            gain = F.sum(F.when(F.col("n") > 0, F.col("share") * F.log(F.col("share") / F.col("shorter_share")))).over(context)
-            rows = rows.withColumn("state", (F.col("total") >= LEAST_USES) & (gain >= LEAST_GAIN))
-        p = F.when(F.col("state"), (F.col("n") + SMOOTHING * F.col("below")) / (F.col("total") + SMOOTHING)).otherwise(F.col("below"))
-        shorter = rows.select(F.col("gram").alias("_shorter"), F.col("share").alias("shorter_share"), p.alias("below"))
-    return shorter.select(F.col("_shorter").alias("gram"), F.col("below").alias("p"))
+            yield part()
+
+    return stored(docs.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)), "text").mapInArrow(encode, _PARTS), "encoded-texts")
+
+
+class _Part:
+    """The tokens of a part in a row, each text behind a start mark."""
+
+    def __init__(self, row: dict):
+        sizes = np.array(row["sizes"])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        self.owner = np.repeat(np.arange(len(sizes)), sizes + 1)
+        self.since = np.arange(len(self.owner)) - starts[self.owner]  # tokens since the start mark
+        self.train = np.array(row["train"], bool)[self.owner]
+        self.words = np.full(len(self.owner), _START)
+        self.words[self.since > 0] = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.int32)]
+
+    def grams(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For contexts of 1 to ``most`` words: each token with its context, the context, and the token with the context one word shorter."""
+        grams = self.words
+        for _ in range(most):
+            contexts = np.append(np.uint64(0), grams[:-1] * _MIX)
+            shorter, grams = grams, self.words + contexts
+            yield grams, contexts, shorter
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts the keys of one bucket together, and where each bucket then is."""
+    bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    present, starts = np.unique(bucket[order], return_index=True)
+    return order, [(int(b), slice(a, z)) for b, a, z in zip(present, starts, np.append(starts[1:], len(keys)))]
+
+
+def _among(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slots = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
+
+
+def _filter_bits(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size that holds every ``key``; the fuller it is, the more others pass as well."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    slots = keys.select(F.pmod("key", F.lit(FILTER_BITS)).alias("slot"))
+    pieces = slots.groupBy(F.floor(F.col("slot") / 32768).alias("piece")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    for row in pieces.toLocalIterator():
+        bits[row.piece * 4096 : (row.piece + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    return bits
+
+
+def _counts(encoded: DataFrame, size: int, bits: np.ndarray | None, buckets: int, least: int) -> DataFrame:
+    """Training uses of every token with the ``size`` words before it, if at least ``least``."""
+
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in map(_Part, _rows(batches)):
+            chosen = np.flatnonzero(part.train & (part.since >= size))
+            columns = [part.words[chosen]]
+            if size:
+                *_, last = part.grams(size)
+                chosen = chosen[_among(last[1][chosen], bits) & _among(last[2][chosen], bits)]
+                columns = [c[chosen] for c in last[: 2 if size == 1 else 3]]
+            order = np.argsort(columns[0])
+            first = np.flatnonzero(np.diff(columns[0][order], prepend=~columns[0][order[:1]]))
+            columns = [c[order[first]] for c in columns] + [np.diff(first, append=len(order)).astype(np.uint32)]
+            order, places = _dealt(columns[0], buckets)
+            columns = [c[order] for c in columns]
+            for at in range(0, len(places), 100):
+                some = places[at : at + 100]
+                packed = [pa.array([c[s].tobytes() for _, s in some], pa.binary()) for c in columns]
+                grams, contexts, shorter = (*packed[:-1], *[pa.nulls(len(some), pa.binary())] * 2)[:3]
+                yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in some], pa.int64()), grams, contexts, shorter, packed[-1]], ["bucket", "gram", "context", "shorter", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        grams = joined("gram", np.uint64)
+        order = np.argsort(grams)
+        first = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
+        n = np.add.reduceat(joined("n", np.uint32)[order].astype(np.int64), first)
+        first, n = order[first[n >= least]], n[n >= least]
+        grams = grams[first]
+        contexts = joined("context", np.uint64)[first] if size else np.zeros_like(grams)
+        shorter = joined("shorter", np.uint64)[first] if size > 1 else grams - contexts
+        return pa.table({"gram": grams.view(np.int64), "as_context": (grams * _MIX).view(np.int64), "context": contexts.view(np.int64), "shorter": shorter.view(np.int64), "n": n})
+
+    parts = encoded.mapInArrow(count_parts, "bucket long, gram binary, context binary, shorter binary, n binary")
+    return stored(parts.groupBy("bucket").applyInArrow(add, _COUNTS), "phrase-uses")
+
+
+def learn(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFrame | None:
+    """The states of the tree, learned from ``words`` with their probabilities ``p`` and from longer phrases.
+
+    Each row has a ``key`` and a ``value``: for a state the share it leaves to the next shorter one, for a
+    state with a next word the discounted share of that word.  Without any state the result is None.
+    """
+    learned = None
+    shorter = words.where(F.col("n") >= LEAST_USES)
+    for size in range(1, MOST_WORDS + 1):
+        bits = _filter_bits(shorter.select(F.col("gram").alias("key")).unionByName(shorter.select(F.col("as_context").alias("key"))))
+        rows = _counts(encoded, size, bits, buckets, LEAST_USES)
+        totals = shorter.select(F.col("as_context").alias("context"), F.col("n").alias("total"))
+        below = shorter.select(F.col("gram").alias("shorter"), F.col("p").alias("below"))
+        rows = rows.join(totals, "context").join(below, "shorter")
+        other = 1 - F.sum("n") / F.first("total")
+        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("below"))) + F.when(
+            other > 0, F.first("total") * other * F.log(other / F.greatest(1 - F.sum("below"), F.lit(1e-9)))).otherwise(0)
+        states = rows.groupBy("context").agg((1 - F.sum((F.col("n") - DISCOUNT) / F.col("total"))).alias("left"), (gain / F.count("*")).alias("gain"))
+        states = states.where(F.col("gain") >= LEAST_GAIN).drop("gain")
+        share = (F.col("n") - DISCOUNT) / F.col("total")
+        p = F.coalesce(share + F.col("left") * F.col("below"), "below")
+        shorter = stored(rows.join(states, "context", "left").select("gram", "as_context", "context", "n", "left", share.alias("share"), p.alias("p")), "states")
+        own = shorter.where("left is not null")
+        if own.isEmpty():
+            break
+        found = own.select(F.col("gram").alias("key"), F.col("share").alias("value")).unionByName(
+            own.groupBy(F.col("context").alias("key")).agg(F.first("left").alias("value")))
+        learned = found if learned is None else learned.unionByName(found)
+    return learned
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -150,36 +200,81 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     empty text is the end token alone.  Without training rows all words are new.
     """
     encoded = _encoded(docs, training)
-    vocabulary = encoded.where("word IS NOT NULL")
-    words = stored(vocabulary.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
-    tokens, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
+    sizes = encoded.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    buckets = 1 + sizes // (4 * PART_TOKENS)  # they grow in number with the texts, not in size
+    counted = _counts(encoded, 0, None, buckets, 1)
+    tokens, distinct = counted.where(F.col("gram") != int(_START.view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     smoothed = tokens + 0.5 * (distinct + 1)
-    grams = encoded.where("gram IS NOT NULL").select("part", "gram", "uses")
-    scored = grams.select("part", "gram").join(learn(grams), "gram").select("part", "gram", F.log10("p").alias("score"))
-    values = vocabulary.select("part", "word", "number").join(words, "word").unionByName(scored, allowMissingColumns=True)
-    texts = encoded.where("tokens IS NOT NULL").select(F.col("part").alias("text_part"), "doc_id", "train", "tokens")
-
-    def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        known = values.filter(pc.is_valid(values["number"])).select(["number", "word", "uses"]).sort_by("number")
-        vocabulary, uses = known["word"].to_pylist(), known["uses"].to_numpy()
-        tree = values.filter(pc.is_valid(values["gram"])).select(["gram", "score"])
-        order = np.argsort(tree["gram"].to_numpy())
-        grams, log10 = tree["gram"].to_numpy()[order], tree["score"].to_numpy()[order]
-        base = np.log10((uses + 0.5) / smoothed)
-        rows = [np.frombuffer(t, np.int32) for t in texts["tokens"].to_pylist()]
-        score = [np.zeros(0)]
-        for chunk in _chunks([vocabulary[i] for i in r.tolist()] for r in rows):
-            own, owner = _grams(chunk)
-            order = np.argsort(own)  # neighbours are found faster
-            score.append(np.bincount(owner[order], log10[np.searchsorted(grams, own[order])], len(chunk)))
+    learned = learn(encoded, counted.withColumn("p", (F.col("n") + 0.5) / smoothed), buckets)
+    values = counted.select(F.col("gram").alias("key"), F.col("n").cast("double").alias("value"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    if learned is not None:
+        values, bits = values.unionByName(learned), _filter_bits(learned)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            part, keys = _Part(row), [np.frombuffer(row["words"], np.uint64)]
+            for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
+                inside = part.since >= size
+                known = inside & _among(contexts, bits)
+                keys += [np.unique(contexts[known]), np.unique(grams[known & _among(grams, bits)])]
+            keys = np.unique(np.concatenate(keys))
+            order, places = _dealt(keys, buckets)
+            packed = [keys[order[s]].tobytes() for _, s in places]
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in places], pa.int64()), pa.array([row["part"]] * len(places)), pa.array(packed, pa.binary())], ["bucket", "asking", "keys"])
+
+    def answer(asked: pa.Table, values: pa.Table) -> pa.Table:
+        keys, value = values["key"].to_numpy().view(np.uint64), values["value"].to_numpy()
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        places = [_places(np.frombuffer(k, np.uint64), keys)[1] for k in asked["keys"].to_pylist()]
+        packed = lambda column: pa.array([column[at].tobytes() for at in places], pa.binary())
+        return pa.table({"asking": asked["asking"], "keys": packed(keys), "found": packed(value)})
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        part = _Part(row)
+        keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
+        value = np.frombuffer(b"".join(answers["found"].to_pylist()), np.float64)
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        vocabulary = _value_of(np.frombuffer(row["words"], np.uint64), keys, value, 0.0)
+        real = part.since > 0
+        uses = np.zeros(len(real))
+        uses[real] = vocabulary[np.frombuffer(row["tokens"], np.int32)]
+        base = (uses + 0.5) / smoothed
+        p = base.copy()
+        for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
+            at = np.flatnonzero((part.since >= size) & _among(contexts, bits))
+            left = _value_of(contexts[at], keys, value, np.nan)
+            at, left = at[~np.isnan(left)], left[~np.isnan(left)]
+            p[at] = _value_of(grams[at], keys, value, 0.0) + left * p[at]
+        add = lambda x: np.bincount(part.owner[real], x[real], len(row["sizes"]))
         return pa.table({
-            "doc_id": texts["doc_id"], "train": texts["train"],
-            "n_tokens": pa.array([len(r) for r in rows], pa.int64()),
-            "n_known": pa.array([int((uses[r] > 0).sum()) for r in rows], pa.int64()),
-            "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
-            "base_score": pa.array([float(base[r].sum()) for r in rows], pa.float64()),
-            "score": pa.array(np.concatenate(score), pa.float64()),
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "train": pa.array(row["train"], pa.bool_()),
+            "n_tokens": pa.array(row["sizes"], pa.int64()), "n_known": pa.array(add(uses > 0).astype(np.int64)),
+            "train_tokens": pa.array([tokens] * len(row["sizes"]), pa.int64()),
+            "base_score": pa.array(add(np.log10(base))), "score": pa.array(add(np.log10(p))),
         })
 
+    bucket = F.pmod(F.shiftrightunsigned("key", 40), F.lit(buckets)).alias("in_bucket")
+    asked = encoded.mapInArrow(ask, "bucket long, asking long, keys binary")
+    answers = asked.groupBy("bucket").cogroup(values.select(bucket, "key", "value").groupBy("in_bucket")).applyInArrow(answer, "asking long, keys binary, found binary")
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("text_part").cogroup(values.groupBy("part")).applyInArrow(add_up, schema)
+    return encoded.groupBy("part").cogroup(answers.groupBy("asking")).applyInArrow(add_up, schema)
+
+
+def _places(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``keys``, and where those are."""
+    at = np.searchsorted(keys, wanted)
+    hit = at < len(keys)
+    hit[hit] = keys[at[hit]] == wanted[hit]
+    return hit, at[hit]
+
+
+def _value_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
+    """The value of each of ``wanted`` in the sorted ``keys``, or ``missing``."""
+    out = np.full(len(wanted), missing)
+    hit, at = _places(wanted, keys)
+    out[hit] = values[at]
+    return out

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small texts made up for these tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -217,35 +218,60 @@ def tree_scores(spark, train, others):
 
 
 def test_suffix_tree_is_a_distribution(spark):
-    short = ["", *"abz", *(a + b for a in "ab" for b in "ab"), *(a + b + c for a in "ab" for b in "ab" for c in "ab")]
-    scores = tree_scores(spark, ["ab"] * 50 + ["aab"] * 20 + ["b"] * 30 + [""] * 40, short)
-    assert 0.85 < sum(10**x for x in scores.values()) <= 1 + 1e-9 and scores["ab"] > scores["ba"]
+    short = [" ".join(words) for n in range(5) for words in itertools.product("ab", repeat=n)]
+    scores = tree_scores(spark, ["a b"] * 50 + ["a a b"] * 20 + ["b"] * 30 + [""] * 40, short)
+    assert 0.9 < sum(10**x for x in scores.values()) <= 1 + 1e-9 and scores["a b"] > scores["b a"]
+
+
+def plain_tree(train):
+    """Chance of a word after others, by the rules of the suffix tree in plain Python."""
+    counts = Counter()
+    for text in train:
+        words = ["<start>", *text.lower().split(), "<end>"]
+        counts.update(tuple(words[i:j]) for i in range(len(words)) for j in range(i + 1, min(len(words), i + 5) + 1))
+    single = {p[0]: n for p, n in counts.items() if len(p) == 1 and p != ("<start>",)}
+    smoothed = sum(single.values()) + 0.5 * (len(single) + 1)
+    states = {}
+
+    def chance(context, word):
+        if not context:
+            return (single.get(word, 0) + 0.5) / smoothed
+        below = chance(context[1:], word)
+        if context not in states:
+            return below
+        left, shares = states[context]
+        return shares.get(word, 0) + left * below
+
+    for size in range(1, 5):
+        after = defaultdict(dict)
+        for phrase, n in counts.items():
+            if len(phrase) == size + 1 and n >= 5:
+                after[phrase[:-1]][phrase[-1]] = n
+        new = {}
+        for context, own in after.items():
+            total, below = counts[context], {w: chance(context[1:], w) for w in own}
+            other = total - sum(own.values())
+            gain = sum(n * np.log(n / total / below[w]) for w, n in own.items())
+            gain += other * np.log(other / total / (1 - sum(below.values()))) if other else 0
+            if gain >= 3 * len(own):
+                new[context] = (1 - sum((n - 0.75) / total for n in own.values()), {w: (n - 0.75) / total for w, n in own.items()})
+        if not new:
+            break
+        states.update(new)
+    return chance, states
 
 
 def test_suffix_tree_equals_plain_python_and_learns_rare_contexts_and_word_order(spark):
     rng = random.Random(9)
-    train = [sentence(rng, 4000) for _ in range(60)] + ["xylem jumps"] * 15
-    others = ["xylem jumps", "jumps xylem", "melyx jumps", "the cat", "", "new\tWords"]
-    counts = defaultdict(Counter)
-    frame = lambda t: " " * 6 + " ".join([*t.lower().split(), ""]) + " "
-    for text in map(frame, train):
-        for i in range(6, len(text)):
-            for k in range(7):
-                counts[text[i - k : i]][text[i]] += 1
-
-    def chance(context, byte):
-        own = counts[context]
-        total = sum(own.values())
-        if not context:
-            return (own[byte] + 2 / 251) / (total + 2)
-        below, shorter = chance(context[1:], byte), counts[context[1:]]
-        gain = sum(n / total * np.log(n / total * sum(shorter.values()) / shorter[b]) for b, n in own.items() if n)
-        return (own[byte] + 2 * below) / (total + 2) if total >= 10 and gain >= 0.02 else below
-
-    want = {t: sum(np.log10(chance(f[i - 6 : i], f[i])) for i in range(6, len(f))) for t in others for f in [frame(t)]}
+    train = [sentence(rng, 400) for _ in range(60)] + ["xylem jumps over red stones", "xylem jumps over", "old jumps over green stones"] * 15
+    others = ["xylem jumps over red stones", "jumps xylem over", "old jumps over green stones", "the cat", "", "new\tWords", "Xylem  jumps"]
+    chance, states = plain_tree(train)
+    assert {len(context) for context in states} >= {1, 2, 3}
+    frames = {t: ["<start>", *t.lower().split(), "<end>"] for t in others}
+    want = {t: sum(np.log10(chance(tuple(f[max(0, i - 4) : i]), f[i])) for i in range(1, len(f))) for t, f in frames.items()}
     got = tree_scores(spark, train, others)
     assert got == pytest.approx(want)
-    assert got["xylem jumps"] > got["jumps xylem"] + 3 and got["xylem jumps"] > got["melyx jumps"] + 3
+    assert got["Xylem  jumps"] > got["jumps xylem over"] + 2
 
 
 def test_toxicity_finds_inserted_characters():
