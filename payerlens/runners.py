@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import answers, benefits, cost_cube, enrollment, formulary, generation, loading, model, outreach, quality, refresh, reports, search, weight
+from payerlens.plans import answers, benefits, cost_cube, drug_review, enrollment, formulary, generation, loading, model, outreach, profile, quality, refresh, reports, search, weight
 from payerlens.sources.csv_feed import accepted_rows, rejected_lines
 from payerlens.session import output_dir
 from payerlens.sources.tables import PAYER_TABLES, Tables
@@ -411,3 +411,22 @@ def prior_auth_turnaround(spark: SparkSession, base: str) -> DataFrame:
 def pharmacy_adherence_by_class(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return formulary.pharmacy_adherence_by_class(t.pharmacy_claims, t.formulary, YEAR)
+
+
+def therapy_persistence(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return drug_review.therapy_persistence(t.pharmacy_claims, t.formulary, AS_OF)
+
+
+def formulary_tier_impact(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return drug_review.formulary_tier_impact(t.pharmacy_claims, t.formulary, YEAR)
+
+
+def prior_auth_renewals(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return drug_review.prior_auth_renewals(t.pharmacy_claims, t.formulary, t.prior_auths, AS_OF)
+
+
+def dimension_sample_values(spark: SparkSession, base: str) -> DataFrame:
+    return profile.dimension_sample_values(_payer_tables(Tables(spark, base)))
