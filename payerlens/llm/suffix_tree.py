@@ -8,8 +8,9 @@ each discounted a little, and hands what is left to the next shorter state; the
 is the plain word frequency.  So each token is predicted by its longest suffix that is a state.
 
 A phrase cannot occur more often than its parts.  Phrases are therefore counted length by
-length, and a longer one only where both phrases one word shorter are frequent.  Words and phrases
-are known by 64-bit hashes.  All counts and states are tables, so the tree grows with the texts
+length, and a longer one only where both phrases one word shorter are frequent.  Where a context always
+has the same next word, longer ones have it too and can't become states; they are counted, as
+they may be contexts of other words, but not looked at.  Words and phrases are known by 64-bit hashes.  All counts and states are tables, so the tree grows with the texts
 it learns from.
 """
 
@@ -35,9 +36,10 @@ DISCOUNT = 0.75
 PART_TOKENS = 2_000_000
 FILTER_BITS = 2**27
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_ROLE = np.uint64(0x5851F42D4C957F2D)  # added to the hash of a phrase where it has a second meaning
 _START = np.uint64(xxhash.xxh64_intdigest(b" "))  # no word holds a space
 _PARTS = "part long, doc_ids array<long>, train array<boolean>, sizes array<long>, tokens binary, words binary"
-_COUNTS = "gram long, as_context long, context long, shorter long, n long"
+_COUNTS = "gram long, context long, shorter long, n long"
 
 
 def _encoded(docs: DataFrame, training: Column) -> DataFrame:
@@ -88,8 +90,8 @@ class _Part:
         """For contexts of 1 to ``most`` words: each token with its context, the context, and the token with the context one word shorter."""
         grams = self.words
         for _ in range(most):
-            contexts = np.append(np.uint64(0), grams[:-1] * _MIX)
-            shorter, grams = grams, self.words + contexts
+            contexts = np.append(np.uint64(0), grams[:-1])
+            shorter, grams = grams, self.words + contexts * _MIX
             yield grams, contexts, shorter
 
 
@@ -107,6 +109,10 @@ def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int,
     return order, [(int(b), slice(a, z)) for b, a, z in zip(present, starts, np.append(starts[1:], len(keys)))]
 
 
+def _second(column: str) -> Column:
+    return F.col(column).bitwiseXOR(F.lit(int(_ROLE.view(np.int64))))
+
+
 def _among(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     slots = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
     return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
@@ -123,38 +129,53 @@ def _filter_bits(keys: DataFrame) -> np.ndarray:
 
 
 def _counts(encoded: DataFrame, size: int, bits: np.ndarray | None, buckets: int, least: int) -> DataFrame:
-    """Training uses of every token with the ``size`` words before it, if at least ``least``."""
+    """Training uses of every token with the ``size`` words before it, if at least ``least``.
+
+    ``bits`` holds the frequent phrases one word shorter, and in their second role those that don't always follow
+    their context.  Only what is longer than one of these comes with its ``context`` and ``shorter`` phrase.
+    """
+
+    def packed(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Distinct grams, the first column, with their counts; sorted by context, as equal numbers in a row take little room."""
+        order = np.argsort(columns[0])
+        first = np.flatnonzero(np.diff(columns[0][order], prepend=~columns[0][order[:1]]))
+        columns = [c[order[first]] for c in columns] + [np.diff(first, append=len(order)).astype(np.uint32)]
+        if len(columns) > 2:
+            order = np.argsort(columns[1])
+            columns = [c[order] for c in columns]
+        order, places = _dealt(columns[0], buckets)
+        columns = [c[order] for c in columns]
+        for at in range(0, len(places), 100):
+            some = places[at : at + 100]
+            binary = [pa.array([c[s].tobytes() for _, s in some], pa.binary()) for c in columns]
+            grams, contexts, shorter = (*binary[:-1], *[pa.nulls(len(some), pa.binary())] * 2)[:3]
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in some], pa.int64()), grams, contexts, shorter, binary[-1]], ["bucket", "gram", "context", "shorter", "n"])
 
     def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in map(_Part, _rows(batches)):
             chosen = np.flatnonzero(part.train & (part.since >= size))
-            columns = [part.words[chosen]]
-            if size:
-                *_, last = part.grams(size)
-                chosen = chosen[_among(last[1][chosen], bits) & _among(last[2][chosen], bits)]
-                columns = [c[chosen] for c in last[: 2 if size == 1 else 3]]
-            order = np.argsort(columns[0])
-            first = np.flatnonzero(np.diff(columns[0][order], prepend=~columns[0][order[:1]]))
-            columns = [c[order[first]] for c in columns] + [np.diff(first, append=len(order)).astype(np.uint32)]
-            order, places = _dealt(columns[0], buckets)
-            columns = [c[order] for c in columns]
-            for at in range(0, len(places), 100):
-                some = places[at : at + 100]
-                packed = [pa.array([c[s].tobytes() for _, s in some], pa.binary()) for c in columns]
-                grams, contexts, shorter = (*packed[:-1], *[pa.nulls(len(some), pa.binary())] * 2)[:3]
-                yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in some], pa.int64()), grams, contexts, shorter, packed[-1]], ["bucket", "gram", "context", "shorter", "n"])
+            if not size:
+                yield from packed([part.words[chosen]])
+                continue
+            *_, (grams, contexts, shorter) = part.grams(size)
+            chosen = chosen[_among(contexts[chosen], bits) & _among(shorter[chosen], bits)]
+            free = _among(shorter[chosen] ^ _ROLE, bits)
+            # A single word is what its pair leaves without the context.
+            yield from packed([c[chosen[free]] for c in (grams, contexts, shorter)[: 2 if size == 1 else 3]])
+            yield from packed([grams[chosen[~free]]])
 
     def add(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        grams = joined("gram", np.uint64)
+        rows = table.to_pylist()
+        joined = lambda name: np.frombuffer(b"".join(r[name] or bytes(len(r["gram"])) for r in rows), np.uint64)
+        grams = joined("gram")
         order = np.argsort(grams)
         first = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
-        n = np.add.reduceat(joined("n", np.uint32)[order].astype(np.int64), first)
+        n = np.add.reduceat(np.frombuffer(b"".join(r["n"] for r in rows), np.uint32)[order].astype(np.int64), first)
         first, n = order[first[n >= least]], n[n >= least]
-        grams = grams[first]
-        contexts = joined("context", np.uint64)[first] if size else np.zeros_like(grams)
-        shorter = joined("shorter", np.uint64)[first] if size > 1 else grams - contexts
-        return pa.table({"gram": grams.view(np.int64), "as_context": (grams * _MIX).view(np.int64), "context": contexts.view(np.int64), "shorter": shorter.view(np.int64), "n": n})
+        grams, contexts = grams[first], joined("context")[first]
+        shorter = grams - contexts * _MIX if size == 1 else joined("shorter")[first]
+        signed = lambda column: pa.array(column.view(np.int64), mask=contexts == 0)
+        return pa.table({"gram": grams.view(np.int64), "context": signed(contexts), "shorter": signed(shorter), "n": n})
 
     parts = encoded.mapInArrow(count_parts, "bucket long, gram binary, context binary, shorter binary, n binary")
     return stored(parts.groupBy("bucket").applyInArrow(add, _COUNTS), "phrase-uses")
@@ -167,13 +188,14 @@ def learn(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFrame | Non
     state with a next word the discounted share of that word.  Without any state the result is None.
     """
     learned = None
-    shorter = words.where(F.col("n") >= LEAST_USES)
+    phrases = words.where(F.col("n") >= LEAST_USES)
+    free = phrases
     for size in range(1, MOST_WORDS + 1):
-        bits = _filter_bits(shorter.select(F.col("gram").alias("key")).unionByName(shorter.select(F.col("as_context").alias("key"))))
-        rows = _counts(encoded, size, bits, buckets, LEAST_USES)
-        totals = shorter.select(F.col("as_context").alias("context"), F.col("n").alias("total"))
-        below = shorter.select(F.col("gram").alias("shorter"), F.col("p").alias("below"))
-        rows = rows.join(totals, "context").join(below, "shorter")
+        bits = _filter_bits(phrases.select(F.col("gram").alias("key")).unionByName(free.select(_second("gram").alias("key"))))
+        totals = phrases.select(F.col("gram").alias("context"), F.col("n").alias("total"))
+        below = free.select(F.col("gram").alias("shorter"), F.col("p").alias("below"))
+        phrases = _counts(encoded, size, bits, buckets, LEAST_USES)
+        rows = phrases.where("shorter is not null").join(below, "shorter").join(totals, "context")
         other = 1 - F.sum("n") / F.first("total")
         gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("below"))) + F.when(
             other > 0, F.first("total") * other * F.log(other / F.greatest(1 - F.sum("below"), F.lit(1e-9)))).otherwise(0)
@@ -181,12 +203,12 @@ def learn(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFrame | Non
         states = states.where(F.col("gain") >= LEAST_GAIN).drop("gain")
         share = (F.col("n") - DISCOUNT) / F.col("total")
         p = F.coalesce(share + F.col("left") * F.col("below"), "below")
-        shorter = stored(rows.join(states, "context", "left").select("gram", "as_context", "context", "n", "left", share.alias("share"), p.alias("p")), "states")
-        own = shorter.where("left is not null")
+        seen = stored(rows.join(states, "context", "left").select("gram", "context", "left", share.alias("share"), p.alias("p"), (F.col("n") < F.col("total")).alias("free")), "states")
+        free, own = seen.where("free"), seen.where("left is not null")
         if own.isEmpty():
             break
         found = own.select(F.col("gram").alias("key"), F.col("share").alias("value")).unionByName(
-            own.groupBy(F.col("context").alias("key")).agg(F.first("left").alias("value")))
+            own.groupBy(_second("context").alias("key")).agg(F.first("left").alias("value")))
         learned = found if learned is None else learned.unionByName(found)
     return learned
 
@@ -215,9 +237,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for row in _rows(batches):
             part, keys = _Part(row), [np.frombuffer(row["words"], np.uint64)]
             for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
-                inside = part.since >= size
-                known = inside & _among(contexts, bits)
-                keys += [np.unique(contexts[known]), np.unique(grams[known & _among(grams, bits)])]
+                known = (part.since >= size) & _among(contexts ^ _ROLE, bits)
+                keys += [np.unique(contexts[known]) ^ _ROLE, np.unique(grams[known & _among(grams, bits)])]
             keys = np.unique(np.concatenate(keys))
             order, places = _dealt(keys, buckets)
             packed = [keys[order[s]].tobytes() for _, s in places]
@@ -245,8 +266,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         base = (uses + 0.5) / smoothed
         p = base.copy()
         for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
-            at = np.flatnonzero((part.since >= size) & _among(contexts, bits))
-            left = _value_of(contexts[at], keys, value, np.nan)
+            at = np.flatnonzero((part.since >= size) & _among(contexts ^ _ROLE, bits))
+            left = _value_of(contexts[at] ^ _ROLE, keys, value, np.nan)
             at, left = at[~np.isnan(left)], left[~np.isnan(left)]
             p[at] = _value_of(grams[at], keys, value, 0.0) + left * p[at]
         add = lambda x: np.bincount(part.owner[real], x[real], len(row["sizes"]))
