@@ -19,9 +19,9 @@ def reference_sql(name: str) -> str | None:
     path = resources.files(__package__).joinpath(f"{name}.sql")
     if path.is_file():
         return path.read_text(encoding="utf-8")
-    from payerlens.plans import benefits_sql, drug_review_sql, formulary_sql, quality_sql, search_sql
+    from payerlens.plans import benefits_sql, drug_review_sql, formulary_sql, quality_sql, search_sql, statement_sql
 
-    for module in (quality_sql, formulary_sql, drug_review_sql, benefits_sql, search_sql):
+    for module in (quality_sql, formulary_sql, drug_review_sql, benefits_sql, search_sql, statement_sql):
         sql = getattr(module, name.upper(), None)
         if sql is not None:
             return sql

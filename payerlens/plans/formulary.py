@@ -145,7 +145,9 @@ def with_channel(df: DataFrame) -> DataFrame:
         F.col("days_supply").isNull() | (F.col("days_supply") != MAIL_DAYS)
     )
     staged = df.withColumn("_scope", in_scope).withColumn("_retail", retail_maint)
-    order = [F.col(c) for c in ("fill_date", "rx_id", "days_supply", "paid_amt", "drug_name", "ndc_code", "drug_class", "prescriber_id")]
+    # Of rows of one prescription and day the cheaper one comes first.
+    order = ["fill_date", "rx_id", F.asc_nulls_last("paid_amt"), "days_supply", "drug_name", "ndc_code", "drug_class", "prescriber_id"]
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
     # Fills outside the rule are numbered in groups of their own (the flag is part of the key) and get NULL.
     numbered = balanced_row_number(
         staged, ["member_id", "_ndc", "_retail"], order, "_seq", [F.coalesce(F.trunc("fill_date", "MM"), F.lit("0001-01-01").cast("date"))]

@@ -42,7 +42,7 @@ ch AS (
   SELECT *,
     CASE WHEN retail THEN CAST(row_number() OVER (
       PARTITION BY member_id, nk, retail
-      ORDER BY fill_date NULLS FIRST, rx_id NULLS FIRST, days_supply NULLS FIRST, paid_amt NULLS FIRST, drug_name NULLS FIRST,
+      ORDER BY fill_date NULLS FIRST, rx_id NULLS FIRST, paid_amt NULLS LAST, days_supply NULLS FIRST, drug_name NULLS FIRST,
                ndc_code NULLS FIRST, drug_class NULLS FIRST, prescriber_id NULLS FIRST) AS INTEGER) END AS retail_seq
   FROM pa)"""
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlens.plans import answers, benefits, cost_cube, drug_review, enrollment, formulary, generation, loading, model, outreach, profile, quality, refresh, reports, search, weight
+from payerlens.plans import answers, benefits, cost_cube, drug_review, enrollment, formulary, generation, loading, model, outreach, profile, quality, refresh, reports, search, statement, weight
 from payerlens.sources.csv_feed import accepted_rows, rejected_lines
 from payerlens.session import output_dir
 from payerlens.sources.tables import PAYER_TABLES, Tables
@@ -430,3 +430,8 @@ def prior_auth_renewals(spark: SparkSession, base: str) -> DataFrame:
 
 def dimension_sample_values(spark: SparkSession, base: str) -> DataFrame:
     return profile.dimension_sample_values(_payer_tables(Tables(spark, base)))
+
+
+def member_cost_statement(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return statement.member_cost_statement(t.medical_claims, t.pharmacy_claims, t.providers, t.formulary, t.code_sets, t.benefit_schedule)
