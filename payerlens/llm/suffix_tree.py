@@ -42,6 +42,11 @@ _PARTS = "part long, doc_ids array<long>, train array<boolean>, sizes array<long
 _COUNTS = "gram long, context long, shorter long, n long"
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their first, second, third and fourth bytes together."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
 def _encoded(docs: DataFrame, training: Column) -> DataFrame:
     """Texts in parts of about ``PART_TOKENS`` tokens: each part's token numbers, and the hashes of its distinct words."""
 
@@ -54,7 +59,7 @@ def _encoded(docs: DataFrame, training: Column) -> DataFrame:
             ids, train, tokens = zip(*texts)
             columns = [
                 pa.array([(task << 24) + next(serial)], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([train], pa.list_(pa.bool_())),
-                pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())), pa.array([np.concatenate(tokens).tobytes()], pa.binary()),
+                pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())), pa.array([_compressed(np.concatenate(tokens))], pa.binary()),
                 pa.array([hashes.tobytes()], pa.binary()),
             ]
             return pa.RecordBatch.from_arrays(columns, ["part", "doc_ids", "train", "sizes", "tokens", "words"])
@@ -84,7 +89,10 @@ class _Part:
         self.since = np.arange(len(self.owner)) - starts[self.owner]  # tokens since the start mark
         self.train = np.array(row["train"], bool)[self.owner]
         self.words = np.full(len(self.owner), _START)
-        self.words[self.since > 0] = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.int32)]
+        raw = pa.decompress(row["tokens"], 4 * int(sizes.sum()), "zstd", asbytes=True)
+        self.tokens = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
+        self.vocabulary = np.frombuffer(row["words"], np.uint64)
+        self.words[self.since > 0] = self.vocabulary[self.tokens]
 
     def grams(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For contexts of 1 to ``most`` words: each token with its context, the context, and the token with the context one word shorter."""
@@ -222,8 +230,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     empty text is the end token alone.  Without training rows all words are new.
     """
     encoded = _encoded(docs, training)
-    sizes = encoded.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
-    buckets = 1 + sizes // (4 * PART_TOKENS)  # they grow in number with the texts, not in size
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, one: total + one)
+    buckets = 1 + (encoded.agg(F.sum(size)).first()[0] or 0) // PART_TOKENS  # they grow in number with the texts, not in size
     counted = _counts(encoded, 0, None, buckets, 1)
     tokens, distinct = counted.where(F.col("gram") != int(_START.view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     smoothed = tokens + 0.5 * (distinct + 1)
@@ -233,43 +241,47 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     if learned is not None:
         values, bits = values.unionByName(learned), _filter_bits(learned)
 
+    def wanted(part: _Part) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """All keys that the texts of a part need, and where those of each bucket are."""
+        keys = [part.vocabulary]
+        for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
+            known = (part.since >= size) & _among(contexts ^ _ROLE, bits)
+            keys += [np.unique(contexts[known]) ^ _ROLE, np.unique(grams[known & _among(grams, bits)])]
+        keys = np.unique(np.concatenate(keys))
+        order, places = _dealt(keys, buckets)
+        return keys[order], places
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            part, keys = _Part(row), [np.frombuffer(row["words"], np.uint64)]
-            for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
-                known = (part.since >= size) & _among(contexts ^ _ROLE, bits)
-                keys += [np.unique(contexts[known]) ^ _ROLE, np.unique(grams[known & _among(grams, bits)])]
-            keys = np.unique(np.concatenate(keys))
-            order, places = _dealt(keys, buckets)
-            packed = [keys[order[s]].tobytes() for _, s in places]
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in places], pa.int64()), pa.array([row["part"]] * len(places)), pa.array(packed, pa.binary())], ["bucket", "asking", "keys"])
+            keys, places = wanted(_Part(row))
+            packed = pa.array([keys[s].tobytes() for _, s in places], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in places], pa.int64()), pa.array([row["part"]] * len(places)), packed], ["bucket", "asking", "keys"])
 
     def answer(asked: pa.Table, values: pa.Table) -> pa.Table:
+        """The values of the keys in their order, NaN where there is none."""
         keys, value = values["key"].to_numpy().view(np.uint64), values["value"].to_numpy()
         order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        places = [_places(np.frombuffer(k, np.uint64), keys)[1] for k in asked["keys"].to_pylist()]
-        packed = lambda column: pa.array([column[at].tobytes() for at in places], pa.binary())
-        return pa.table({"asking": asked["asking"], "keys": packed(keys), "found": packed(value)})
+        found = [_value_of(np.frombuffer(k, np.uint64), keys[order], value[order], np.nan).tobytes() for k in asked["keys"].to_pylist()]
+        return pa.table({"asking": asked["asking"], "answered": asked["bucket"], "found": pa.array(found, pa.binary())})
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
         part = _Part(row)
-        keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
-        value = np.frombuffer(b"".join(answers["found"].to_pylist()), np.float64)
+        keys, _ = wanted(part)
+        value = np.frombuffer(b"".join(answers.sort_by("answered")["found"].to_pylist()), np.float64)
         order = np.argsort(keys)
         keys, value = keys[order], value[order]
-        vocabulary = _value_of(np.frombuffer(row["words"], np.uint64), keys, value, 0.0)
+        vocabulary = np.nan_to_num(_value_of(part.vocabulary, keys, value, 0.0))
         real = part.since > 0
         uses = np.zeros(len(real))
-        uses[real] = vocabulary[np.frombuffer(row["tokens"], np.int32)]
+        uses[real] = vocabulary[part.tokens]
         base = (uses + 0.5) / smoothed
         p = base.copy()
         for size, (grams, contexts, _) in enumerate(part.grams(MOST_WORDS), 1):
             at = np.flatnonzero((part.since >= size) & _among(contexts ^ _ROLE, bits))
             left = _value_of(contexts[at] ^ _ROLE, keys, value, np.nan)
             at, left = at[~np.isnan(left)], left[~np.isnan(left)]
-            p[at] = _value_of(grams[at], keys, value, 0.0) + left * p[at]
+            p[at] = np.nan_to_num(_value_of(grams[at], keys, value, 0.0)) + left * p[at]
         add = lambda x: np.bincount(part.owner[real], x[real], len(row["sizes"]))
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "train": pa.array(row["train"], pa.bool_()),
@@ -280,22 +292,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     bucket = F.pmod(F.shiftrightunsigned("key", 40), F.lit(buckets)).alias("in_bucket")
     asked = encoded.mapInArrow(ask, "bucket long, asking long, keys binary")
-    answers = asked.groupBy("bucket").cogroup(values.select(bucket, "key", "value").groupBy("in_bucket")).applyInArrow(answer, "asking long, keys binary, found binary")
+    answers = asked.groupBy("bucket").cogroup(values.select(bucket, "key", "value").groupBy("in_bucket")).applyInArrow(answer, "asking long, answered long, found binary")
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return encoded.groupBy("part").cogroup(answers.groupBy("asking")).applyInArrow(add_up, schema)
 
 
-def _places(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are in the sorted ``keys``, and where those are."""
-    at = np.searchsorted(keys, wanted)
-    hit = at < len(keys)
-    hit[hit] = keys[at[hit]] == wanted[hit]
-    return hit, at[hit]
-
-
 def _value_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
     """The value of each of ``wanted`` in the sorted ``keys``, or ``missing``."""
     out = np.full(len(wanted), missing)
-    hit, at = _places(wanted, keys)
-    out[hit] = values[at]
+    at = np.searchsorted(keys, wanted)
+    hit = at < len(keys)
+    hit[hit] = keys[at[hit]] == wanted[hit]
+    out[hit] = values[at[hit]]
     return out
