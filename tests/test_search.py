@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 
 from payerlens import runners
@@ -46,6 +48,27 @@ def test_unknown_terms_give_no_answer_and_ties_break_by_passage(spark):
     assert [(q, r, p) for q, r, p, _, _ in got] == [(2, 1, "a#1"), (2, 2, "b#1")]
 
 
+def test_blocks_and_slices_do_not_change_the_best_passages(spark, monkeypatch):
+    words = ["copay", "visit", "referral", "generic", "brand", "therapy", "screening"]
+    lines = _lines(spark, {f"d{i}": ["H", "---", " ".join(words[i % 5 : i % 5 + 1 + i % 3])] for i in range(30)})
+    passages, postings = search.build_index(lines)
+    # Questions below are made up for the test.
+    questions = spark.createDataFrame([(i, " ".join(words[i % 7 :])) for i in range(14)], "question_id bigint, text string")
+    ranked = lambda index: sorted(tuple(r) for r in search.best_passages(questions, index).collect())
+    whole = ranked(search.scored_index(passages, postings))
+    monkeypatch.setattr(search, "SLICE_QUERIES", 2)
+    assert ranked(search.scored_index(passages, postings, block_passages=4)) == whole
+
+    weight = {(r.term, r.passage_id): r.w for r in search.bm25_weights(passages, postings).collect()}
+    ids = {p for _, p in weight}
+    for i in range(14):
+        score = dict.fromkeys(ids, 0.0)
+        for t, p in itertools.product(sorted(words[i % 7 :]), ids):
+            score[p] += weight.get((t, p), 0.0)
+        best = sorted((p for p in ids if score[p] > 0), key=lambda p: (-score[p], p))[:3]
+        assert [(r, p, s) for q, r, p, _, s in whole if q == i] == [(n, p, score[p]) for n, p in enumerate(best, 1)]
+
+
 def test_tagging_ignores_case_and_spacing_and_reports_ambiguity(spark):
     # Questions below are made up for the test.
     q = spark.createDataFrame(
