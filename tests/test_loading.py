@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payerlens.plans import loading
 from payerlens.sources.csv_feed import classified_lines, csv_fields, field_values, rejected_lines
 from payerlens.sources.tables import PAYER_COLUMNS, PAYER_TABLES, Tables
+from payerlens.streaming import feed_load
 
 TRUE = {"true", "t", "yes", "y", "on", "1"}
 FALSE = {"false", "f", "no", "n", "off", "0"}
@@ -143,3 +144,14 @@ def test_unclosed_quote_keeps_the_rest_in_one_field(spark):
         expected = _split(row.line)
         assert row.bad == (len(expected) != 3), row.line
         assert row.bad or row.f == expected, row.line
+
+
+def test_many_small_files_load_in_one_batch(spark, tmp_path):
+    # Extract lines made up for the test.
+    rows = [(f"providers_202501{day:02}_b000000.csv", n, line) for day in range(1, 13) for n, line in ((1, "header"), (2, f"PRV{day},Ann,Surgery,1,In-Network,X,5.00"))]
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    spark.createDataFrame(rows, feed_load.FEED_SCHEMA).withColumn("arrival", F.col("file_name")).write.partitionBy("arrival").parquet(landing)
+    feed_load.start_feed_load(spark, f"{landing}/*/*.parquet", target, str(tmp_path / "checkpoint"), bytes_per_batch=1 << 20).awaitTermination()
+    ledger = loading.loaded_files(spark, target).collect()
+    assert sorted((r.file_name, r.rows_loaded, r.rows_rejected) for r in ledger) == sorted((f, 1, 0) for f in {r[0] for r in rows})
+    assert len({r.load_id for r in ledger}) == 1
