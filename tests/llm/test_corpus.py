@@ -294,6 +294,24 @@ def test_quality_ranking_separates_and_survives_one_label():
     assert (quality_ranking.fit_pairs(rows[:5], np.ones(5, int)).score(rows) >= 0.5).all()
 
 
+def test_quality_ranking_learns_from_every_labelled_row(spark):
+    rng = random.Random(8)
+    # Texts made up for the test; marks make a text bad.
+    texts = [sentence(rng, 30 + i % 9) if i % 3 else " ".join(w + "#" * (i % 2 + 1) for w in sentence(rng, 20).split()) for i in range(300)]
+    labelled = spark.createDataFrame([(i, t, int(i % 3 > 0)) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    rows = np.array([quality_ranking.text_features(t.encode()) for t in texts])
+    labels = np.array([int(i % 3 > 0) for i in range(300)])
+    whole = quality_ranking.fit_pairs(rows, labels)  # 20,000 pairs: all are compared
+    good, bad = ((rows[labels == v] - whole.mean) / whole.scale for v in (1, 0))
+    chance = 1 / (1 + np.exp((good @ whole.weights)[:, None] - bad @ whole.weights))
+    slope = np.einsum("gb,gbf->f", chance, bad - good[:, None]) / chance.size
+    assert np.abs(slope + quality_ranking.RIDGE * whole.weights).max() < 1e-6
+    spread = quality_ranking.fit(labelled.drop("label"), labelled.drop("text"))
+    assert np.allclose(spread.weights, whole.weights, atol=1e-5) and abs(spread.cut - whole.cut) < 1e-5
+    dealt = quality_ranking.fit(labelled.drop("label"), labelled.drop("text"), pairs=500)
+    assert (((dealt.score(rows) >= 0.5) == (labels == 1)).mean()) > 0.98
+
+
 def test_secrets_are_found_and_masked(spark):
     # All credentials are made up for this test.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
