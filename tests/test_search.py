@@ -38,6 +38,12 @@ def test_chunking_headings_and_long_sections(spark):
     assert len(got) == 5
 
 
+def test_index_cuts_the_lines_once(spark):
+    tables = search.build_index(_lines(spark, {"a": ["H", "---", "copay specialist"]}))
+    # Sections are found with windows, so an index that still has one in its plan would cut the lines again on every read.
+    assert not any("Window" in t._jdf.queryExecution().optimizedPlan().toString() for t in tables)
+
+
 def test_unknown_terms_give_no_answer_and_ties_break_by_passage(spark):
     lines = _lines(spark, {"a": ["H", "---", "copay specialist"], "b": ["H", "---", "copay specialist"]})
     passages, postings = search.build_index(lines)
