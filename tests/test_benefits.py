@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -112,3 +113,24 @@ def test_preventive_frequency_looks_at_other_claims_only(spark):
         ("C1", day(1, 1)): True, ("C3", day(3, 1)): False, ("C3", day(4, 1)): False, ("C4", dt.date(2025, 1, 1)): True,
         ("C5", day(1, 1)): None, ("C6", day(2, 1)): None, ("C7", None): None,
     }
+
+
+SCHEDULE = "category string, copay decimal(10,2), coinsurance_pct int, after_deductible boolean, visit_limit int, auth_after_visits int"
+
+
+def _distinct_by_all_columns(df):
+    """Whether whole claim rows are shuffled by all their columns, which no later step can use."""
+    return re.search(r"hashpartitioning\(claim_id#\d+L?, member_id#", df._jdf.queryExecution().executedPlan().toString()) is not None
+
+
+def _rule_tables(spark):
+    row = ("C1", "M1", dt.date(2024, 1, 5), "P2", "I10", "99213", "90.00", "Approved", "Office Visit")
+    schedule = spark.createDataFrame([("specialist", Decimal("40.00"), None, False, None, None)], SCHEDULE)
+    code_sets = spark.createDataFrame([("cpap", "procedure_code", "E0601", False, 0)], CODES)
+    return _claims(spark, [row, row]), _providers(spark), code_sets, schedule
+
+
+def test_applied_costs_deal_claims_out_by_member_and_month(spark):
+    out = benefits.out_of_pocket(*_rule_tables(spark))
+    assert not _distinct_by_all_columns(out)
+    assert [r["applied_cost"] for r in out.collect()] == [Decimal("40.00")]
