@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -57,3 +58,9 @@ def test_reason_uses_the_start_of_spans_that_end_before_they_start(spark):
     fills = spark.createDataFrame([], "rx_id string, member_id string, fill_date date")
     got = {r["claim_id"]: r["reason"] for r in enrollment.claims_outside_enrollment(members, claims, fills).collect()}
     assert got == {"C1": "before_enrollment", "C2": "outside_span", "C4": "outside_span", "C5": "no_member"}
+
+
+def test_only_uncovered_claims_are_reduced_to_distinct_rows(spark):
+    members, medical, pharmacy = (spark.createDataFrame([], payer_schema(t)) for t in ("members", "medical_claims", "pharmacy_claims"))
+    plan = enrollment.claims_outside_enrollment(members, medical, pharmacy)._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"Deduplicate|Distinct", plan).start() < plan.index("Join")
