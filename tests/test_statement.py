@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 from payerlens import runners
@@ -26,3 +27,8 @@ def _undated(spark, base):
     t = runners.Tables(spark, base)
     fills = t.pharmacy_claims.where("fill_date is null and member_id is not null")
     return runners.formulary.pharmacy_cost_share(fills, t.formulary).selectExpr("coalesce(sum(member_cost), 0)").first()[0]
+
+
+def test_claims_are_not_shuffled_by_all_their_columns(spark, sf0001):
+    plan = runners.member_cost_statement(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(claim_id#\d+L?, member_id#", plan)
