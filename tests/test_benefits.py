@@ -134,3 +134,11 @@ def test_applied_costs_deal_claims_out_by_member_and_month(spark):
     out = benefits.out_of_pocket(*_rule_tables(spark))
     assert not _distinct_by_all_columns(out)
     assert [r["applied_cost"] for r in out.collect()] == [Decimal("40.00")]
+
+
+def test_audit_deals_claims_out_by_member_and_month(spark):
+    claims, providers, code_sets, schedule = _rule_tables(spark)
+    members = spark.createDataFrame([], payer_schema("members"))
+    out = benefits.medical_claim_audit(claims, members, providers, code_sets, schedule)
+    assert not _distinct_by_all_columns(out)
+    assert [(r["applied_cost"], r["needs_referral"], r["needs_auth"]) for r in out.collect()] == [(Decimal("40.00"), None, False)]
