@@ -56,3 +56,14 @@ def test_numbers_have_no_gaps(spark):
     rows = dense_index(df, [F.col("y"), -F.col("x")], "n").collect()
     assert sorted((r.n, r.x) for r in rows) == [(i, 999 - i) for i in range(1000)]
     assert dense_index(df.where("x < 0"), [F.col("x")], "n").count() == 0
+
+
+def test_donors_are_found_in_one_shuffle(spark):
+    donors = spark.range(5000, numPartitions=3).select(F.col("id").alias("key"), (F.col("id") * 7).alias("value"))
+    places = spark.range(20000, numPartitions=3).select(F.col("id").alias("number"), (F.col("id") * 13 % 5000).alias("donor"))
+    drawn = generation.with_donors(places, donors, ["key"])
+    order = [r.value for r in donors.orderBy(F.xxhash64("key")).collect()]
+    assert sorted((r.number, r.value) for r in drawn.collect()) == [(n, order[n * 13 % 5000]) for n in range(20000)]
+    plan = drawn._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning(_slice") == 2  # of the rows, and of the slices' sizes
+    assert "SortMergeJoin" not in plan
