@@ -45,3 +45,15 @@ def test_a_batch_reads_only_its_buckets(spark, tmp_path):
     assert folders <= {"3", "4"}
     pruned = some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
     assert pruned.startswith("[bucket")
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(4000).select(F.concat(F.lit("M"), "id").alias("member_id"), F.lit(1).alias("bucket"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        care_gaps._write_buckets(rows, f"{tmp_path}/store", "batch_id", 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{tmp_path}/store")
+    assert stored.count() == 4000
+    assert stored.select("_metadata.file_path").distinct().count() > 1
