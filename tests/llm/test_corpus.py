@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from re import _constants as parts
@@ -274,6 +275,31 @@ def test_suffix_tree_equals_plain_python_and_learns_rare_contexts_and_word_order
     assert got["Xylem  jumps"] > got["jumps xylem over"] + 2
 
 
+def test_suffix_tree_reads_long_parts_in_blocks(monkeypatch):
+    sizes = np.random.default_rng(3).integers(1, 2_000, 400)
+    tokens = np.random.default_rng(4).integers(0, 5_000, sizes.sum(), np.int32)
+    words = np.random.default_rng(5).integers(1, 2**63, 5_000, np.uint64)
+    part = suffix_tree._Part({"sizes": sizes.tolist(), "train": [True] * 400, "tokens": suffix_tree._compressed(tokens), "words": words.tobytes()})
+
+    def phrases(size):
+        """All phrases that lie within a text, and the most memory that one block took."""
+        found, most = [], 0
+        for block in part.blocks():
+            tracemalloc.start()
+            *_, (grams, contexts, shorter) = part.grams(size, block)
+            most = max(most, tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            found.append(np.stack([grams, contexts, shorter])[:, part.since[block] >= size])
+        return np.concatenate(found, axis=1), most
+
+    monkeypatch.setattr(suffix_tree, "BLOCK_TOKENS", len(part.words))
+    whole = [phrases(size) for size in (1, 2, 4)]
+    monkeypatch.setattr(suffix_tree, "BLOCK_TOKENS", 10_007)
+    for size, (want, memory) in zip((1, 2, 4), whole):
+        got, less = phrases(size)
+        assert (got == want).all() and less < memory / 20
+
+
 def test_toxicity_finds_inserted_characters():
     # The insult is made up for this test.
     rng = random.Random(5)
